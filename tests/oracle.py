@@ -32,12 +32,8 @@ def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,12 +45,28 @@ def _norm(v):
     return v
 
 
-def _key(row):
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """(exact part, float part) of a normalized row."""
+    exact = tuple(("f",) if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _sort_key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) and math.isnan(y):
+            continue
+        if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+            return False
+    return True
+
+
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -73,8 +85,24 @@ def compare(df, sql: str, folder: str, ordered_by: list[str] | None = None) -> l
     a, b = normalized(s_rows), normalized(d_rows)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
-    only_a = [r for r in a if r not in set(b)] if len(a) < 200000 else []
-    only_b = [r for r in b if r not in set(a)] if len(b) < 200000 else []
+    groups_a: dict = {}
+    groups_b: dict = {}
+    for rows, groups in ((a, groups_a), (b, groups_b)):
+        for r in rows:
+            exact, floats = _split(r)
+            groups.setdefault(exact, []).append(floats)
+    only_a, only_b = [], []
+    for exact in set(groups_a) | set(groups_b):
+        fa = sorted(groups_a.get(exact, []), key=_sort_key)
+        fb = sorted(groups_b.get(exact, []), key=_sort_key)
+        unmatched_b = list(fb)
+        for floats in fa:
+            hit = next((i for i, other in enumerate(unmatched_b) if _close(floats, other)), None)
+            if hit is None:
+                only_a.append((exact, floats))
+            else:
+                unmatched_b.pop(hit)
+        only_b.extend((exact, floats) for floats in unmatched_b)
     if only_a or only_b:
         problems.append(f"{len(only_a)} rows only in spark, e.g. {only_a[:3]}; "
                         f"{len(only_b)} rows only in sql, e.g. {only_b[:3]}")
