@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ def _at(mmss: str) -> dt.datetime:
     return T0 + dt.timedelta(minutes=int(m), seconds=int(s))
 
 
-def _feed_rows(batches):
-    rows, offset = [], 0
+def _feed_rows(batches, first_offset=0):
+    rows, offset = [], first_offset
     for hour, batch in enumerate(batches):
         for name, runs, when in batch:
             value = json.dumps({"player_name": name, "runs": runs, "balls": 1,
@@ -48,9 +49,9 @@ def _feed_rows(batches):
     return rows
 
 
-def write_batches(spark, folder, batches, first_index=0):
+def write_batches(spark, folder, batches, first_index=0, first_offset=0):
     """One Parquet file per micro-batch, modification times in batch order."""
-    rows = _feed_rows(batches)
+    rows = _feed_rows(batches, first_offset)
     start = 0
     for i, batch in enumerate(batches):
         part = rows[start:start + len(batch)]
@@ -136,12 +137,11 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
     write_batches(spark, f"{scratch}/twice", BATCHES[:2])
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
                                      f"{scratch}/ck2", seed=seed, validated=True))
-    write_batches(spark, f"{scratch}/twice", BATCHES[2:], first_index=2)
+    write_batches(spark, f"{scratch}/twice", BATCHES[2:], first_index=2, first_offset=5)
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
                                      f"{scratch}/ck2", seed=seed, validated=True))
     resumed = _store_rows(read_table(spark, f"{scratch}/t2"))
     assert resumed == uninterrupted
-    from decimal import Decimal
     assert uninterrupted == [("00:00", "A", 7, 3, Decimal("233.33")),
                              ("00:15", "B", 6, 1, Decimal("600.00")),
                              ("00:30", "B", 2, 1, Decimal("200.00")),
@@ -186,7 +186,7 @@ def test_latest_offsets_skip_messages_present_at_start(spark, scratch):
         jobs.run(jobs.raw_topic_copy(stream, f"{scratch}/out", f"{scratch}/ck"))
 
     run_copy()
-    write_batches(spark, f"{scratch}/src", BATCHES[1:2], first_index=1)
+    write_batches(spark, f"{scratch}/src", BATCHES[1:2], first_index=1, first_offset=3)
     run_copy()
     offsets = sorted(r.msg_offset for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert offsets == [0, 1]  # offsets restart per file written by the test
+    assert offsets == [3, 4]
