@@ -40,85 +40,70 @@ def _position(feed: DataFrame) -> list:
     return [c for c in FEED_POSITION if c in feed.columns]
 
 
+def parse_payload(feed: DataFrame, payload, keep: list[str]) -> DataFrame:
+    """Parse ``value`` once against ``payload``; its fields become columns.
+
+    The parse sits in a generator (``inline`` of a one-element array), which
+    filters on the parsed fields cannot be pushed below, so each message is
+    parsed exactly once however many fields later steps test.  A NULL or
+    unparsable value gives a row of NULL fields; no message is lost.
+    """
+    return feed.select(*keep, F.inline(F.array(F.from_json(F.col("value"), payload))))
+
+
 def decode_batting(feed: DataFrame, keep_value: bool = False) -> DataFrame:
     """Batting messages of either layout to typed events.
 
     ``balls`` is taken from ``balls`` and, when that is absent or NULL, from
     the older ``balls_faced`` field.
     """
-    p = F.from_json(F.col("value"), BATTING_PAYLOAD)
-    rows = of_topic(feed, BATTING_TOPIC).select(*_position(feed), "value", p.alias("p"))
-    cols = [
-        *_position(feed),
-        F.col("p.player_name").alias("player_name"),
-        F.col("p.runs").alias("runs"),
-        F.coalesce(F.col("p.balls"), F.col("p.balls_faced")).alias("balls"),
-        F.col("p.match_id").alias("match_id"),
-        epoch_seconds_to_timestamp(F.col("p.timestamp")).alias("event_time"),
-        F.col("p.event_type").alias("event_type"),
-    ]
-    if keep_value:
-        cols.append("value")
-    return rows.select(*cols)
+    keep = _position(feed) + (["value"] if keep_value else [])
+    rows = parse_payload(of_topic(feed, BATTING_TOPIC), BATTING_PAYLOAD, keep)
+    return rows.select(
+        *_position(feed), "player_name", "runs",
+        F.coalesce(F.col("balls"), F.col("balls_faced")).alias("balls"),
+        "match_id", epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
+        "event_type", *(["value"] if keep_value else []))
 
 
 def decode_bowling(feed: DataFrame, keep_value: bool = False) -> DataFrame:
     """Bowling messages to typed events."""
-    p = F.from_json(F.col("value"), BOWLING_PAYLOAD)
-    rows = of_topic(feed, BOWLING_TOPIC).select(*_position(feed), "value", p.alias("p"))
-    cols = [
-        *_position(feed),
-        F.col("p.bowler_name").alias("bowler_name"),
-        F.col("p.wickets").alias("wickets"),
-        F.col("p.runs_conceded").alias("runs_conceded"),
-        F.col("p.match_id").alias("match_id"),
-        epoch_seconds_to_timestamp(F.col("p.timestamp")).alias("event_time"),
-        F.col("p.event_type").alias("event_type"),
-    ]
-    if keep_value:
-        cols.append("value")
-    return rows.select(*cols)
+    keep = _position(feed) + (["value"] if keep_value else [])
+    rows = parse_payload(of_topic(feed, BOWLING_TOPIC), BOWLING_PAYLOAD, keep)
+    return rows.select(
+        *_position(feed), "bowler_name", "wickets", "runs_conceded", "match_id",
+        epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
+        "event_type", *(["value"] if keep_value else []))
 
 
 def decode_match_stats(feed: DataFrame) -> DataFrame:
     """Match-state snapshots to typed rows."""
-    p = F.from_json(F.col("value"), MATCH_STATS_PAYLOAD)
-    return of_topic(feed, MATCH_STATS_TOPIC).select(*_position(feed), p.alias("p")).select(
-        *_position(feed),
-        F.col("p.match_id").alias("match_id"),
-        F.col("p.total_score").alias("total_score"),
-        F.col("p.run_rate").alias("run_rate"),
-        F.col("p.overs_completed").alias("overs_completed"),
-        epoch_seconds_to_timestamp(F.col("p.timestamp")).alias("event_time"),
-    )
+    rows = parse_payload(of_topic(feed, MATCH_STATS_TOPIC), MATCH_STATS_PAYLOAD, _position(feed))
+    return rows.select(*_position(feed), "match_id", "total_score", "run_rate", "overs_completed",
+                       epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"))
 
 
 def decode_match_summaries(feed: DataFrame) -> DataFrame:
     """Match summaries to typed rows; ``date`` only from ``YYYY-MM-DD`` text."""
-    p = F.from_json(F.col("value"), SUMMARY_PAYLOAD)
-    date_text = F.col("p.date")
-    date = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(date_text, "yyyy-MM-dd"))
-    return of_topic(feed, SUMMARY_TOPIC).select(*_position(feed), p.alias("p")).select(
-        *_position(feed),
-        F.col("p.match_id").alias("match_id"),
-        date.alias("date"),
-        *[F.col(f"p.{c}").alias(c) for c in
-          ("venue", "team1", "team2", "toss_winner", "match_winner", "result_type", "umpires")],
-    )
+    rows = parse_payload(of_topic(feed, SUMMARY_TOPIC), SUMMARY_PAYLOAD, _position(feed))
+    date = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                  F.try_to_date(F.col("date"), "yyyy-MM-dd"))
+    return rows.select(*_position(feed), "match_id", date.alias("date"), "venue", "team1",
+                       "team2", "toss_winner", "match_winner", "result_type", "umpires")
 
 
 # Reasons a ball message is quarantined, in the order they are tested.
 QUARANTINE_REASONS = ["not_object", "no_name", "no_time", "no_runs", "no_balls"]
 
 
-def split_ball_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split batting and bowling messages into (usable events, quarantine).
+def tag_ball_messages(feed: DataFrame) -> DataFrame:
+    """Batting and bowling messages decoded, with ``reason`` set to the first
+    failing test for an unusable message (NULL for a usable one).
 
-    A message is quarantined with the first failing reason: its value is not
-    a JSON object, the name is NULL, the event time is NULL, runs (batting)
-    or runs conceded (bowling) is NULL, or batting balls is NULL.  The
-    quarantine keeps the raw value unchanged.
+    The tests, in order: the value is not a JSON object (``not_object``),
+    the name is NULL (``no_name``), the event time is NULL (``no_time``),
+    runs (batting) or runs conceded (bowling) is NULL (``no_runs``), batting
+    balls is NULL (``no_balls``).
     """
     is_object = F.json_object_keys(F.col("value")).isNotNull()
     bat = decode_batting(feed, keep_value=True).select(
@@ -128,16 +113,25 @@ def split_ball_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "topic", "partition_no", "msg_offset", "value",
         F.col("bowler_name").alias("name"), F.col("runs_conceded").alias("runs"),
         F.lit(1).alias("balls"), "event_time", "match_id")
-    balls = bat.unionByName(bowl)
     reason = (F.when(~is_object, F.lit("not_object"))
               .when(F.col("name").isNull(), F.lit("no_name"))
               .when(F.col("event_time").isNull(), F.lit("no_time"))
               .when(F.col("runs").isNull(), F.lit("no_runs"))
               .when(F.col("balls").isNull(), F.lit("no_balls")))
-    tagged = balls.withColumn("reason", reason)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(
-        "topic", "partition_no", "msg_offset", "reason", "value")
-    usable = tagged.where(F.col("reason").isNull()).drop("reason", "value")
+    return bat.unionByName(bowl).withColumn("reason", reason)
+
+
+QUARANTINE_COLUMNS = ["topic", "partition_no", "msg_offset", "reason", "value"]
+USABLE_COLUMNS = ["topic", "partition_no", "msg_offset", "name", "runs", "balls", "event_time",
+                  "match_id"]
+
+
+def split_ball_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split batting and bowling messages into (usable events, quarantine);
+    the quarantine keeps the raw value unchanged."""
+    tagged = tag_ball_messages(feed)
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    usable = tagged.where(F.col("reason").isNull()).select(*USABLE_COLUMNS)
     return usable, quarantine
 
 

@@ -21,36 +21,76 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import hour_start, utc_date
 from crease.operators.decode import VALIDATED_ROWS_CTE
+from crease.session import checkpoint_root
 
 DELAY_SECONDS = 15 * 60
 WINDOW_SECONDS = 15 * 60
 
 
-def watermark_by_batch(validated: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """(batch_start, watermark) for every hourly batch; NULL for the first."""
-    hourly = (validated.withColumn("batch_start", hour_start("received_at"))
-              .groupBy("batch_start").agg(F.max("event_time").alias("_max_event")))
+def _window_start(ts, window_seconds: int = WINDOW_SECONDS):
+    secs = F.unix_seconds(ts)
+    return F.timestamp_seconds(F.floor(secs / window_seconds) * window_seconds)
+
+
+def _watermarks(hourly: DataFrame, delay_seconds: int) -> DataFrame:
+    """(batch_start, watermark) from per-batch greatest event times."""
     earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     high = F.max("_max_event").over(earlier)
     return hourly.select("batch_start", F.timestamp_seconds(
         F.unix_seconds(high) - F.lit(delay_seconds)).alias("watermark"))
 
 
+def watermark_by_batch(validated: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """(batch_start, watermark) for every hourly batch; NULL for the first."""
+    hourly = (validated.withColumn("batch_start", hour_start("received_at"))
+              .groupBy("batch_start").agg(F.max("event_time").alias("_max_event")))
+    return _watermarks(hourly, delay_seconds)
+
+
+def _late(window_start: F.Column, watermark: F.Column, window_seconds: int) -> F.Column:
+    window_end = F.unix_seconds(window_start) + F.lit(window_seconds)
+    return F.coalesce(window_end <= F.unix_seconds(watermark), F.lit(False))
+
+
 def judge_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
                     window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Validated rows with batch_start, window_start, the watermark in force
     and ``accepted`` (false when the watermark drops the row).  Rows without
     an event time are in no window and are neither accepted nor dropped."""
     marks = watermark_by_batch(validated, delay_seconds)
-    secs = F.unix_seconds("event_time")
-    rows = validated.withColumn("batch_start", hour_start("received_at")).withColumn(
-        "window_start", F.timestamp_seconds(F.floor(secs / window_seconds) * window_seconds))
+    rows = (validated.withColumn("batch_start", hour_start("received_at"))
+            .withColumn("window_start", _window_start("event_time", window_seconds)))
     rows = rows.join(F.broadcast(marks), "batch_start", "left")
-    window_end = F.unix_seconds("window_start") + F.lit(window_seconds)
-    late = F.coalesce(window_end <= F.unix_seconds("watermark"), F.lit(False))
+    late = _late(F.col("window_start"), F.col("watermark"), window_seconds)
     return rows.withColumn("accepted", F.col("event_time").isNotNull() & ~late)
 
 
+def judge_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
+                       window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The same judgement on whole cells of (batch, window, player).
+
+    All rows of a player's window that arrive in one batch share its fate,
+    so the feed is parsed and aggregated once (partial aggregation before
+    the shuffle) into cells with their runs, balls, row count and greatest
+    event time.  The cells, far fewer and narrower than the raw messages,
+    are checkpointed to the shared checkpoint folder; the watermarks and the
+    judgement both read them, so the feed is not parsed a second time.
+    """
+    timed = validated.where(F.col("event_time").isNotNull())
+    cells = timed.groupBy(hour_start("received_at").alias("batch_start"),
+                          _window_start("event_time", window_seconds).alias("window_start"),
+                          "player_name").agg(
+        F.sum("runs").alias("runs"), F.sum("balls").alias("balls"),
+        F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("_max_event"))
+    checkpoint_root(validated.sparkSession)
+    cells = cells.checkpoint(eager=True)
+    hourly = cells.groupBy("batch_start").agg(F.max("_max_event").alias("_max_event"))
+    marks = _watermarks(hourly, delay_seconds)
+    judged = cells.drop("_max_event").join(F.broadcast(marks), "batch_start", "left")
+    return judged.withColumn("accepted",
+                             ~_late(F.col("window_start"), F.col("watermark"), window_seconds))
+
+
 def dropped_late_rows(validated: DataFrame) -> DataFrame:
     """One row per message occurrence the watermark drops."""
     judged = judge_late_rows(validated)
@@ -61,42 +101,38 @@ def dropped_late_rows(validated: DataFrame) -> DataFrame:
 def window_updates(validated: DataFrame) -> DataFrame:
     """Update-mode output per hourly batch: the cumulative totals of the
     windows that received accepted rows in that batch."""
-    accepted = judge_late_rows(validated).where(F.col("accepted"))
-    per_batch = accepted.groupBy("batch_start", "window_start", "player_name").agg(
-        F.sum("runs").alias("_runs"), F.sum("balls").alias("_balls"))
+    accepted = judge_window_cells(validated).where(F.col("accepted"))
     so_far = Window.partitionBy("window_start", "player_name").orderBy("batch_start") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select("batch_start", "window_start", "player_name",
-                            F.sum("_runs").over(so_far).alias("total_runs"),
-                            F.sum("_balls").over(so_far).alias("balls_faced"))
+    return accepted.select("batch_start", "window_start", "player_name",
+                           F.sum("runs").over(so_far).alias("total_runs"),
+                           F.sum("balls").over(so_far).alias("balls_faced"))
 
 
 def stream_batch_agreement(validated: DataFrame) -> DataFrame:
     """Windows where the watermarked stream's final totals differ from a batch
     run over the same rows.  Both sides come from one aggregation, so no
     join is needed; the stream side is absent when no row was accepted."""
-    judged = judge_late_rows(validated).where(F.col("event_time").isNotNull())
     acc = F.col("accepted")
-    agg = judged.groupBy("window_start", "player_name").agg(
+    agg = judge_window_cells(validated).groupBy("window_start", "player_name").agg(
         F.sum(F.when(acc, F.col("runs"))).alias("stream_runs"),
         F.sum(F.when(acc, F.col("balls"))).alias("stream_balls"),
-        F.count_if(acc).alias("_accepted"),
+        F.sum(F.when(acc, F.col("rows"))).alias("_accepted"),
         F.sum("runs").alias("batch_runs"), F.sum("balls").alias("batch_balls"),
-        F.count(F.lit(1)).alias("_all"))
-    differs = (F.col("_accepted") != F.col("_all"))
-    return agg.where(differs).select(
-        "window_start", "player_name",
-        F.when(F.col("_accepted") > 0, F.col("stream_runs")).alias("stream_runs"),
-        F.when(F.col("_accepted") > 0, F.col("stream_balls")).alias("stream_balls"),
-        "batch_runs", "batch_balls")
+        F.sum("rows").alias("_all"))
+    differs = F.coalesce(F.col("_accepted"), F.lit(0)) != F.col("_all")
+    return agg.where(differs).select("window_start", "player_name", "stream_runs",
+                                     "stream_balls", "batch_runs", "batch_balls")
 
 
 def window_completeness(validated: DataFrame) -> DataFrame:
     """Per UTC event date: validated rows, rows the stream counts, and the
-    share counted."""
-    judged = judge_late_rows(validated).where(F.col("event_time").isNotNull())
-    agg = judged.groupBy(utc_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("accepted")).alias("accepted_rows"))
+    share counted.  A 15-minute window lies within one UTC day, so the date
+    of its start is the date of its rows."""
+    acc = F.col("accepted")
+    agg = judge_window_cells(validated).groupBy(utc_date("window_start").alias("event_date")).agg(
+        F.sum("rows").alias("total_rows"),
+        F.coalesce(F.sum(F.when(acc, F.col("rows"))), F.lit(0)).alias("accepted_rows"))
     return agg.withColumn("completeness",
                           F.col("accepted_rows").cast("double") / F.col("total_rows").cast("double"))
 

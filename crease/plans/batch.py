@@ -25,7 +25,9 @@ from crease.operators.decode import (
     decode_bowling,
     decode_match_stats,
     decode_match_summaries,
-    split_ball_messages,
+    QUARANTINE_COLUMNS,
+    tag_ball_messages,
+    USABLE_COLUMNS,
 )
 from crease.operators.careers import (
     _CAREER_BATTING_SELECT,
@@ -108,14 +110,25 @@ def clamp_batting_values_job(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Split ball messages into usable events and a quarantine with reasons.
 
-    Both are written (``quarantine`` and ``usable_events`` under the run
-    folder); the quarantine is returned.
+    One pass over the feed writes one table with a folder per outcome
+    (``outcome=quarantine`` holds the raw messages and their reasons,
+    ``outcome=usable`` the decoded events passed on); the quarantine is
+    returned.
     """
     work = scratch_dir(spark, "quarantine_bad_messages")
-    usable, quarantine = split_ball_messages(feed(spark, folder))
-    publish(quarantine, f"{work}/quarantine")
-    publish(usable, f"{work}/usable_events")
-    return read_table(spark, f"{work}/quarantine")
+    tagged = tag_ball_messages(feed(spark, folder))
+    bad = F.col("reason").isNotNull()
+    laid = (tagged.withColumn("outcome", F.when(bad, F.lit("quarantine")).otherwise(F.lit("usable")))
+            .withColumn("value", F.when(bad, F.col("value"))))
+    publish(laid, f"{work}/ball_messages", partition_by=["outcome"])
+    return ball_messages(spark, f"{work}/ball_messages", "quarantine")
+
+
+def ball_messages(spark: SparkSession, table_dir: str, outcome: str) -> DataFrame:
+    """One outcome of a quarantine run: ``quarantine`` (raw messages with
+    their reason) or ``usable`` (the decoded events passed on)."""
+    rows = read_table(spark, table_dir).where(F.col("outcome") == F.lit(outcome))
+    return rows.select(*(QUARANTINE_COLUMNS if outcome == "quarantine" else USABLE_COLUMNS))
 
 
 # --- Windows ----------------------------------------------------------------
@@ -214,12 +227,17 @@ def sink_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_store_replay_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert validated feed windows into the stored statistics twice; the
-    second application leaves the table unchanged."""
+    """Upsert one micro-batch of validated feed windows into the stored
+    statistics twice; the second application leaves the table unchanged.
+
+    The micro-batch is written once as its own table, so both applications
+    read the same rows and the feed is decoded only once.
+    """
     work = scratch_dir(spark, "window_store_replay_upsert")
     store = f"{work}/window_batting_store"
     seed = table_path(folder, "window_batting_store")
-    updates = win.batting_windows_validated(_validated(spark, folder))
+    publish(win.batting_windows_validated(_validated(spark, folder)), f"{work}/micro_batch")
+    updates = read_table(spark, f"{work}/micro_batch")
     for _ in range(2):
         current = read_table(spark, store, seed)
         publish(upsert(current, updates, BATTING_STATS_KEY), store)
@@ -231,8 +249,11 @@ def feed_to_careers(spark: SparkSession, folder: str) -> DataFrame:
     recompute batting careers from the merged table and publish both."""
     work = scratch_dir(spark, "feed_to_careers")
     store = f"{work}/window_batting_store"
-    merged = upsert(table(spark, folder, "window_batting_store"),
-                    win.batting_windows_validated(_validated(spark, folder)), BATTING_STATS_KEY)
+    # One row per (window, player) by construction of the aggregate, so the
+    # updates need no separate uniqueness pass over the feed.
+    updates = win.batting_windows_validated(_validated(spark, folder))
+    merged = upsert(table(spark, folder, "window_batting_store"), updates, BATTING_STATS_KEY,
+                    check_keys=False)
     publish(merged, store)
     publish(car.career_batting(read_table(spark, store)), f"{work}/batch_batting_analysis")
     return read_table(spark, f"{work}/batch_batting_analysis")
@@ -280,7 +301,8 @@ def _import(spark: SparkSession, folder: str, discipline: str) -> tuple[DataFram
             "bowler_name", "career_wickets", "avg_economy", "total_runs_conceded",
             "best_bowling_figures", "spells_bowled")
         key = "bowler_name"
-    return card, upsert(stored, fresh, [key]), key
+    # Careers are grouped by name, so the updates are unique by construction.
+    return card, upsert(stored, fresh, [key], check_keys=False), key
 
 
 def _audit_row(card: DataFrame, merged: DataFrame, key: str, discipline: str) -> DataFrame:

@@ -84,15 +84,21 @@ def has_tag(spark: SparkSession, table_dir: str, tag: str) -> bool:
     return any(t == tag and done for _, t, done in versions(spark, table_dir))
 
 
-def publish(df: DataFrame, table_dir: str, tag: str | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, tag: str | None = None,
+            partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table and return its path.
 
     The write replaces the table as a whole for readers: they see either the
-    previous version or this one, never a mixture.
+    previous version or this one, never a mixture.  ``partition_by`` lays
+    the version out in folders per value, so readers filtering on those
+    columns skip the other folders.
     """
     spark = df.sparkSession
     existing = versions(spark, table_dir)
     number = (existing[-1][0] + 1) if existing else 1
     path = _version_path(table_dir, number, tag)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path

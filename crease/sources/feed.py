@@ -20,8 +20,19 @@ from crease.sinks.tables import path_exists
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The whole feed archive as a batch DataFrame."""
-    return spark.read.schema(FEED).parquet(path)
+    """The whole feed archive as a batch DataFrame.
+
+    Parsing JSON is the costly step of every feed job and runs in the scan's
+    tasks.  An archive stored as a few large row groups gives fewer scan
+    tasks than the cluster has cores; such a scan is spread round-robin over
+    the default parallelism first.  A large archive splits into far more
+    tasks than that and is read as it is.
+    """
+    feed = spark.read.schema(FEED).parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < parallelism:
+        feed = feed.repartition(parallelism)
+    return feed
 
 
 def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
