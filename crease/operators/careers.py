@@ -92,7 +92,7 @@ def career_bowling_from_cards_balls(card: DataFrame) -> DataFrame:
                       economy.alias("avg_economy"), "spells_bowled")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 _CAREER_BATTING_SELECT = (
     "SELECT player_name, CAST(SUM(total_runs) AS BIGINT) AS career_runs, "

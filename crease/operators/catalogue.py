@@ -91,7 +91,7 @@ def select_players(selections: DataFrame, catalogue: DataFrame) -> DataFrame:
                            "player_name", "role")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 ROLES_CTE = (
     "bat_names AS (SELECT DISTINCT player_name FROM career_batting_store WHERE player_name IS NOT NULL),\n"

@@ -135,7 +135,7 @@ def split_ball_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 def _int_field(name: str, sql_type: str = "INTEGER") -> str:
     return (f"CASE WHEN json_type(j, '$.{name}') IN ('BIGINT', 'UBIGINT') "

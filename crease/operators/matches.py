@@ -41,7 +41,7 @@ def current_match_state(snapshots: DataFrame) -> DataFrame:
                          "s.overs_completed")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 MATCH_RESULT_LINES_SQL = (
     "WITH " + MATCH_SUMMARY_ROWS_CTE + "\n"

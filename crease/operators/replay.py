@@ -5,7 +5,7 @@ The feed is cut into micro-batches of one UTC hour of ``received_at``.  The
 watermark in force for a batch is the greatest event time of the validated
 rows of all earlier batches minus the delay; a row is dropped when the end
 of its window is at or before that watermark.  This is the rule Spark's
-stateful aggregation applies (late rows are judged against the previous
+stateful aggregation applies (late rows are classified against the previous
 batch's watermark), so these results match a real replay with one file per
 hour; the tests check that against Structured Streaming.
 
@@ -52,7 +52,7 @@ def _late(window_start: F.Column, watermark: F.Column, window_seconds: int) -> F
     return F.coalesce(window_end <= F.unix_seconds(watermark), F.lit(False))
 
 
-def judge_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
+def classify_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
                     window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Validated rows with batch_start, window_start, the watermark in force
     and ``accepted`` (false when the watermark drops the row).  Rows without
@@ -65,16 +65,16 @@ def judge_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
     return rows.withColumn("accepted", F.col("event_time").isNotNull() & ~late)
 
 
-def judge_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
+def classify_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
                        window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The same judgement on whole cells of (batch, window, player).
+    """The same classification on whole cells of (batch, window, player).
 
     All rows of a player's window that arrive in one batch share its fate,
     so the feed is parsed and aggregated once (partial aggregation before
     the shuffle) into cells with their runs, balls, row count and greatest
     event time.  The cells, far fewer and narrower than the raw messages,
     are checkpointed to the shared checkpoint folder; the watermarks and the
-    judgement both read them, so the feed is not parsed a second time.
+    classification both read them, so the feed is not parsed a second time.
     """
     timed = validated.where(F.col("event_time").isNotNull())
     cells = timed.groupBy(hour_start("received_at").alias("batch_start"),
@@ -86,22 +86,22 @@ def judge_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
     cells = cells.checkpoint(eager=True)
     hourly = cells.groupBy("batch_start").agg(F.max("_max_event").alias("_max_event"))
     marks = _watermarks(hourly, delay_seconds)
-    judged = cells.drop("_max_event").join(F.broadcast(marks), "batch_start", "left")
-    return judged.withColumn("accepted",
+    classified = cells.drop("_max_event").join(F.broadcast(marks), "batch_start", "left")
+    return classified.withColumn("accepted",
                              ~_late(F.col("window_start"), F.col("watermark"), window_seconds))
 
 
 def dropped_late_rows(validated: DataFrame) -> DataFrame:
     """One row per message occurrence the watermark drops."""
-    judged = judge_late_rows(validated)
-    return judged.where(F.col("event_time").isNotNull() & ~F.col("accepted")).select(
+    classified = classify_late_rows(validated)
+    return classified.where(F.col("event_time").isNotNull() & ~F.col("accepted")).select(
         "partition_no", "msg_offset", "event_time", "window_start", "watermark")
 
 
 def window_updates(validated: DataFrame) -> DataFrame:
     """Update-mode output per hourly batch: the cumulative totals of the
     windows that received accepted rows in that batch."""
-    accepted = judge_window_cells(validated).where(F.col("accepted"))
+    accepted = classify_window_cells(validated).where(F.col("accepted"))
     so_far = Window.partitionBy("window_start", "player_name").orderBy("batch_start") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return accepted.select("batch_start", "window_start", "player_name",
@@ -114,7 +114,7 @@ def stream_batch_agreement(validated: DataFrame) -> DataFrame:
     run over the same rows.  Both sides come from one aggregation, so no
     join is needed; the stream side is absent when no row was accepted."""
     acc = F.col("accepted")
-    agg = judge_window_cells(validated).groupBy("window_start", "player_name").agg(
+    agg = classify_window_cells(validated).groupBy("window_start", "player_name").agg(
         F.sum(F.when(acc, F.col("runs"))).alias("stream_runs"),
         F.sum(F.when(acc, F.col("balls"))).alias("stream_balls"),
         F.sum(F.when(acc, F.col("rows"))).alias("_accepted"),
@@ -130,35 +130,35 @@ def window_completeness(validated: DataFrame) -> DataFrame:
     share counted.  A 15-minute window lies within one UTC day, so the date
     of its start is the date of its rows."""
     acc = F.col("accepted")
-    agg = judge_window_cells(validated).groupBy(utc_date("window_start").alias("event_date")).agg(
+    agg = classify_window_cells(validated).groupBy(utc_date("window_start").alias("event_date")).agg(
         F.sum("rows").alias("total_rows"),
         F.coalesce(F.sum(F.when(acc, F.col("rows"))), F.lit(0)).alias("accepted_rows"))
     return agg.withColumn("completeness",
                           F.col("accepted_rows").cast("double") / F.col("total_rows").cast("double"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
-JUDGED_ROWS_CTE = (
+CLASSIFIED_ROWS_CTE = (
     VALIDATED_ROWS_CTE + ",\n"
     "vb AS (SELECT *, time_bucket(INTERVAL 1 HOUR, received_at) AS batch_start FROM validated_rows),\n"
     "hourly AS (SELECT batch_start, MAX(event_time) AS max_event FROM vb GROUP BY batch_start),\n"
     "marks AS (SELECT batch_start, MAX(max_event) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED "
     "PRECEDING AND 1 PRECEDING) - INTERVAL 15 MINUTE AS watermark FROM hourly),\n"
-    "judged AS (SELECT vb.*, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start, m.watermark, "
+    "classified AS (SELECT vb.*, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start, m.watermark, "
     "event_time IS NOT NULL AND NOT COALESCE(time_bucket(INTERVAL 15 MINUTE, event_time) "
     "+ INTERVAL 15 MINUTE <= m.watermark, false) AS accepted FROM vb JOIN marks m USING (batch_start))"
 )
 
 STREAM_LATE_DATA_SQL = (
-    "WITH " + JUDGED_ROWS_CTE + "\n"
-    "SELECT partition_no, msg_offset, event_time, window_start, watermark FROM judged "
+    "WITH " + CLASSIFIED_ROWS_CTE + "\n"
+    "SELECT partition_no, msg_offset, event_time, window_start, watermark FROM classified "
     "WHERE event_time IS NOT NULL AND NOT accepted"
 )
 
 STREAM_WINDOW_UPDATES_SQL = (
-    "WITH " + JUDGED_ROWS_CTE + ",\n"
-    "pb AS (SELECT batch_start, window_start, player_name, SUM(runs) AS r, SUM(balls) AS b FROM judged "
+    "WITH " + CLASSIFIED_ROWS_CTE + ",\n"
+    "pb AS (SELECT batch_start, window_start, player_name, SUM(runs) AS r, SUM(balls) AS b FROM classified "
     "WHERE accepted GROUP BY ALL)\n"
     "SELECT batch_start, window_start, player_name, CAST(SUM(r) OVER w AS BIGINT) AS total_runs, "
     "CAST(SUM(b) OVER w AS BIGINT) AS balls_faced FROM pb WINDOW w AS (PARTITION BY window_start, "
@@ -166,20 +166,20 @@ STREAM_WINDOW_UPDATES_SQL = (
 )
 
 STREAM_BATCH_AGREEMENT_SQL = (
-    "WITH " + JUDGED_ROWS_CTE + ",\n"
+    "WITH " + CLASSIFIED_ROWS_CTE + ",\n"
     "a AS (SELECT window_start, player_name, CAST(SUM(runs) FILTER (WHERE accepted) AS BIGINT) AS stream_runs, "
     "CAST(SUM(balls) FILTER (WHERE accepted) AS BIGINT) AS stream_balls, "
     "COUNT(*) FILTER (WHERE accepted) AS n_acc, CAST(SUM(runs) AS BIGINT) AS batch_runs, "
-    "CAST(SUM(balls) AS BIGINT) AS batch_balls, COUNT(*) AS n FROM judged WHERE event_time IS NOT NULL "
+    "CAST(SUM(balls) AS BIGINT) AS batch_balls, COUNT(*) AS n FROM classified WHERE event_time IS NOT NULL "
     "GROUP BY ALL)\n"
     "SELECT window_start, player_name, stream_runs, stream_balls, batch_runs, batch_balls FROM a "
     "WHERE n_acc <> n"
 )
 
 WINDOW_COMPLETENESS_SQL = (
-    "WITH " + JUDGED_ROWS_CTE + "\n"
+    "WITH " + CLASSIFIED_ROWS_CTE + "\n"
     "SELECT CAST(event_time AS DATE) AS event_date, COUNT(*) AS total_rows, "
     "COUNT(*) FILTER (WHERE accepted) AS accepted_rows, "
     "CAST(COUNT(*) FILTER (WHERE accepted) AS DOUBLE) / COUNT(*) AS completeness "
-    "FROM judged WHERE event_time IS NOT NULL GROUP BY 1"
+    "FROM classified WHERE event_time IS NOT NULL GROUP BY 1"
 )

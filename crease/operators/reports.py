@@ -148,7 +148,7 @@ def scout_bowling_report(selections: DataFrame, catalogue: DataFrame, careers: D
     return rows.select("selection_id", "position", *bowling_report_columns(rows)), unknown
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 def _top_sql(table: str, measure: str, name: str, k: int = TOP_K) -> str:
     return (f"top AS (SELECT *, CAST(row_number() OVER (ORDER BY {measure} DESC NULLS LAST, "

@@ -100,7 +100,7 @@ def bowling_effectiveness(card: DataFrame) -> DataFrame:
                       ratio("balls", "wickets").alias("balls_per_wicket"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 RUNNING_STRIKE_RATE_SQL = (
     "WITH " + WINDOW_BATTING_STORE_CTE + ",\n"

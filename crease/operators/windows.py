@@ -138,7 +138,7 @@ def batting_rollup(stats: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
                       "window_strike_rate")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 def half_up_sql(num: str, den: str, scale: int = 100) -> str:
     """DuckDB text of ``num * scale / den`` rounded half up to DECIMAL(10,2)."""

@@ -520,7 +520,7 @@ def window_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return replay.window_completeness(_validated_all(spark, folder))
 
 
-# --- Reference SQL (DuckDB) for the composite jobs ---------------------------
+# --- Result SQL (DuckDB) for the composite jobs ------------------------------
 
 def store_merge_sql(updates_sql: str, store: str = "window_batting_store",
                     name: str = "player_name",

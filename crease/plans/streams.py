@@ -145,7 +145,7 @@ def timed_trigger_batting_stream(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{work}/changes")
 
 
-# --- Reference SQL (DuckDB) for the stream jobs -----------------------------
+# --- Result SQL (DuckDB) for the stream jobs --------------------------------
 
 LIVE_BATTING_STATS_SQL = store_merge_sql(
     _batting_windows_sql(BATTING_ROWS_CTE, "batting_rows", rounded=True))

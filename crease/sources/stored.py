@@ -59,7 +59,7 @@ def read_stored_table_jdbc(spark: SparkSession, url: str, table: str, properties
                            properties=properties)
 
 
-# Reference SQL (DuckDB): the stored table exactly as it is.
+# Result SQL (DuckDB): the stored table exactly as it is.
 READ_STORED_TABLE_SQL = (
     "SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end, "
     "player_name, total_runs, balls_faced, strike_rate FROM window_batting_store"

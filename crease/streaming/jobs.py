@@ -62,6 +62,14 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows the stateful operators of ``query`` dropped, summed over the
+    progress reports Spark keeps for the query."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress
+               for op in progress.get("stateOperators", []))
+
+
 def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str, stream_name: str,
                    seed: str | None = None, trigger: dict = AVAILABLE_NOW,
                    quarantine_dir: str | None = None) -> StreamingQuery:
@@ -156,5 +164,5 @@ __all__ = [
     "AVAILABLE_NOW", "append_closed_windows", "batting_window_stream",
     "bowling_window_stream", "changed_windows_per_trigger", "live_batting_stats",
     "live_bowling_stats", "match_result_feed", "match_state_stream", "raw_topic_copy",
-    "replace_with_complete", "run", "upsert_windows",
+    "replace_with_complete", "rows_dropped_by_watermark", "run", "upsert_windows",
 ]

@@ -95,6 +95,13 @@ def test_update_mode_emits_cumulative_totals_of_changed_windows(spark, scratch):
     assert _emitted(spark, f"{scratch}/src", f"{scratch}/ck") == EXPECTED_UPDATES
 
 
+def test_stream_reports_the_rows_its_watermark_dropped(spark, scratch):
+    write_batches(spark, f"{scratch}/src", BATCHES)
+    query = jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/src"), f"{scratch}/t",
+                                             f"{scratch}/ck", validated=True))
+    assert jobs.rows_dropped_by_watermark(query) == 2
+
+
 def test_replay_model_matches_the_stream(spark, scratch):
     feed = spark.createDataFrame(_feed_rows(BATCHES), FEED)
     validated = validated_batting(decode_batting(feed))
