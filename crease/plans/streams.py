@@ -34,7 +34,8 @@ from crease.streaming import jobs
 def _stream(spark: SparkSession, folder: str, topic: str, starting: str = "earliest",
             marker: str | None = None) -> DataFrame:
     return read_feed_stream(spark, folder, topic=topic, file_glob=feed_file_glob(),
-                            starting_offsets=starting, start_marker=marker)
+                            starting_offsets=starting, start_marker=marker,
+                            min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _batting_upsert(spark: SparkSession, folder: str, job: str, validated: bool,

@@ -38,7 +38,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
                      starting_offsets: str = "earliest",
-                     start_marker: str | None = None) -> DataFrame:
+                     start_marker: str | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """Replay a feed archive folder as a stream.
 
     ``file_glob`` restricts the files read (for example one table file in a
@@ -46,7 +47,9 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
     added after the first start: the highest offset of every (topic,
     partition) present at that moment is stored at ``start_marker`` (keep it
     beside the query's checkpoint) and later starts reuse it, so a restart
-    neither skips nor repeats messages.
+    neither skips nor repeats messages.  ``min_partitions`` spreads each
+    micro-batch over at least that many tasks before the messages are
+    parsed (a micro-batch of a few files would otherwise parse in a few tasks).
     """
     reader = spark.readStream.schema(FEED)
     if file_glob:
@@ -56,6 +59,8 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
     stream = reader.parquet(folder)
     if topic:
         stream = stream.where(F.col("topic") == F.lit(topic))
+    if min_partitions:
+        stream = stream.repartition(min_partitions)
     if starting_offsets == "earliest":
         return stream
     if starting_offsets != "latest":
@@ -79,16 +84,21 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                      starting_offsets: str = "latest", **options: str) -> DataFrame:
+                      starting_offsets: str = "latest", min_partitions: int | None = None,
+                      **options: str) -> DataFrame:
     """Subscribe to one Kafka topic and deliver the feed columns.
 
-    Needs the ``spark-sql-kafka-0-10`` connector matching the Spark version
-    on the classpath.
+    ``min_partitions`` splits the topic's partitions into at least that many
+    Spark tasks without a shuffle, so a topic with few partitions is still
+    parsed in parallel.  Needs the ``spark-sql-kafka-0-10`` connector
+    matching the Spark version on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in options.items():
         reader = reader.option(key, value)
     raw = reader.load()

@@ -45,13 +45,27 @@ def bowling_window_stream(feed: DataFrame, rounded: bool = True,
     return bowling_totals(decode_bowling(feed), watermark=watermark, rounded=rounded)
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _start(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict,
            name: str | None = None) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(writer).trigger(**trigger))
     if name:
         w = w.queryName(name)
-    return w.start()
+    if mode != "update":
+        return w.start()
+    # In update mode a batch without new data emits nothing; it would only
+    # evict expired state, which the next data batch does anyway.  The query
+    # keeps the setting it was started with, so the session's is restored.
+    conf = df.sparkSession.conf
+    before = conf.get(NO_DATA_BATCHES, "true")
+    conf.set(NO_DATA_BATCHES, "false")
+    try:
+        return w.start()
+    finally:
+        conf.set(NO_DATA_BATCHES, before)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
