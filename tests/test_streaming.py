@@ -197,3 +197,18 @@ def test_latest_offsets_skip_messages_present_at_start(spark, scratch):
     run_copy()
     offsets = sorted(r.msg_offset for r in spark.read.parquet(f"{scratch}/out").collect())
     assert offsets == [3, 4]
+
+
+def test_resumed_batch_runs_under_the_watermark_recorded_before_the_stop(spark, scratch):
+    # First run: one micro-batch whose latest event is 00:50.  After the
+    # restart, a ball at 00:05 arrives; the checkpoint holds the watermark the
+    # first batch ran under (none), so the ball is counted, as it would be in
+    # one run over both files.
+    write_batches(spark, f"{scratch}/src", [[("A", 4, "01:00"), ("B", 6, "50:00")]])
+    run = lambda: jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/src"),
+                                                   f"{scratch}/t", f"{scratch}/ck", validated=True))
+    run()
+    write_batches(spark, f"{scratch}/src", [[("A", 2, "05:00")]], first_index=1, first_offset=2)
+    run()
+    rows = _store_rows(read_table(spark, f"{scratch}/t"))
+    assert rows == [("00:00", "A", 6, 2, Decimal("300.00")), ("00:45", "B", 6, 1, Decimal("600.00"))]
