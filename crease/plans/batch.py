@@ -496,28 +496,24 @@ def player_match_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Watermark replay -------------------------------------------------------
 
-def _validated_all(spark: SparkSession, folder: str) -> DataFrame:
-    return validated_batting(decode_batting(feed(spark, folder)))
-
-
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Messages an hourly replay with a 15-minute watermark drops as late."""
-    return replay.dropped_late_rows(_validated_all(spark, folder))
+    return replay.dropped_late_rows(_validated(spark, folder))
 
 
 def stream_window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Update-mode emissions of an hourly replay of the batting stream."""
-    return replay.window_updates(_validated_all(spark, folder))
+    return replay.window_updates(_validated(spark, folder))
 
 
 def stream_batch_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Windows where the replayed stream and a batch run disagree."""
-    return replay.stream_batch_agreement(_validated_all(spark, folder))
+    return replay.stream_batch_agreement(_validated(spark, folder))
 
 
 def window_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Share of valid balls per event day that the watermarked stream counts."""
-    return replay.window_completeness(_validated_all(spark, folder))
+    return replay.window_completeness(_validated(spark, folder))
 
 
 # --- Result SQL (DuckDB) for the composite jobs ------------------------------

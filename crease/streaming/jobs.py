@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crease.operators.decode import decode_batting, decode_bowling, decode_match_stats, \
-    decode_match_summaries
+from crease.operators.decode import (
+    decode_batting,
+    decode_bowling,
+    decode_match_stats,
+    decode_match_summaries,
+)
 from crease.operators.matches import current_match_state, result_line
 from crease.operators.validate import validated_batting
 from crease.operators.windows import WATERMARK, batting_totals, bowling_totals
@@ -27,6 +31,7 @@ from crease.streaming.writers import (
     tolerant,
     upsert_writer,
 )
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
