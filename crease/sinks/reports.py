@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV dialect of the reports: RFC 4180 quoting (a quote inside a value is
-# doubled), NULL as an empty cell.
+# doubled), NULL as an empty cell, values written exactly (names keep their
+# leading and trailing spaces).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""', "lineSep": "\n"}
+               "emptyValue": '""', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def with_headers(report: DataFrame, columns: Sequence[str], headers: Sequence[str]) -> DataFrame:

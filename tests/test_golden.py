@@ -287,3 +287,30 @@ def test_running_strike_rate_matches_a_single_window(spark):
     assert sorted((tuple(r)[:6] for r in got.collect()), key=key) == \
         sorted((tuple(r) for r in brute.collect()), key=key)
     assert T.LongType() == got.schema["cum_runs"].dataType
+
+
+@pytest.mark.parametrize("parts", [1, 2, 3, 7])
+def test_range_reads_return_every_row_once(spark, scratch, parts):
+    from crease.sources.stored import read_stored_table
+    rows = [(UTC0 + dt.timedelta(minutes=15 * i), None if i % 5 == 0 else f"P{i % 3}", i)
+            for i in range(40)] + [(None, "late", 1), (UTC0 + dt.timedelta(days=9), "far", 2)]
+    spark.createDataFrame(rows * 2, "window_start timestamp, player_name string, total_runs long") \
+        .write.parquet(f"{scratch}/store")
+    got = read_stored_table(spark, f"{scratch}/store", "window_start", parts,
+                            UTC0, UTC0 + dt.timedelta(hours=10))
+    assert sorted(map(str, got.collect())) == sorted(
+        map(str, spark.read.parquet(f"{scratch}/store").collect()))
+
+
+def test_report_csv_quotes_and_blank_cells(spark, scratch):
+    from crease.sinks.reports import read_text_lines, with_headers, write_report_csv
+    # Player names made up for the test, with a comma and a quote.
+    report = spark.createDataFrame(
+        [(1, 'Smith, J', 30, None), (2, 'O"Neil', 20, 1.5), (3, " Lee ", 10, 120.0)],
+        "position int, player string, career_runs long, avg_strike_rate double")
+    shown = with_headers(report, ["position", "player", "career_runs", "avg_strike_rate"],
+                         ["position", "Player", "Career Runs", "Avg Strike Rate"])
+    write_report_csv(shown, f"{scratch}/r", ["position"])
+    lines = [r.line for r in read_text_lines(spark, f"{scratch}/r").orderBy("line_no").collect()]
+    assert lines == ["Player,Career Runs,Avg Strike Rate", '"Smith, J",30,', '"O""Neil",20,1.5',
+                     " Lee ,10,120.0"]
