@@ -23,8 +23,8 @@ from crease.streaming.writers import tolerant, upsert_writer
 T0 = dt.datetime(2024, 1, 1)
 
 # A feed made up for the test.  Batches of (player, runs, minutes:seconds
-# after T0): a late row that is
-# still accepted in batch 1, two rows dropped by the watermark in batch 3.
+# after T0): a late row that is still accepted in batch 1, two rows dropped
+# by the watermark in batch 3.
 BATCHES = [
     [("A", 4, "01:00"), ("A", 1, "14:59"), ("B", 6, "15:00")],
     [("A", 2, "05:00"), ("B", 0, "45:00")],
