@@ -1,0 +1,21 @@
+"""Broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crease.session import checkpoint_root
+
+# Rows a small dimension may hold and still be shipped to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` materialized once (reliable checkpoint in the shared folder)
+    and marked for broadcast when it holds at most ``max_rows`` rows; beyond
+    that it is left to Spark's size-checked join choice (a shuffle join
+    unless AQE finds it small at run time)."""
+    checkpoint_root(small.sparkSession)
+    kept = small.checkpoint(eager=True)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

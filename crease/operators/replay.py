@@ -9,9 +9,10 @@ stateful aggregation applies (late rows are classified against the previous
 batch's watermark), so these results match a real replay with one file per
 hour; the tests check that against Structured Streaming.
 
-The per-hour table has one row per hour that holds messages, so it is
-bounded by the time the feed spans rather than by its volume; the running
-maximum over it is a single small window and the result is broadcast back.
+The per-hour table has one row per hour that holds messages, so it grows
+with the time the feed spans rather than with its volume; the running
+maximum over it is a single small window, and the result is broadcast back
+after a check of its size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import hour_start, utc_date
+from crease.functions.sizing import broadcast_if_small
 from crease.operators.decode import VALIDATED_ROWS_CTE
 from crease.session import checkpoint_root
 
@@ -60,7 +62,7 @@ def classify_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
     marks = watermark_by_batch(validated, delay_seconds)
     rows = (validated.withColumn("batch_start", hour_start("received_at"))
             .withColumn("window_start", _window_start("event_time", window_seconds)))
-    rows = rows.join(F.broadcast(marks), "batch_start", "left")
+    rows = rows.join(broadcast_if_small(marks), "batch_start", "left")
     late = _late(F.col("window_start"), F.col("watermark"), window_seconds)
     return rows.withColumn("accepted", F.col("event_time").isNotNull() & ~late)
 
@@ -86,7 +88,7 @@ def classify_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECON
     cells = cells.checkpoint(eager=True)
     hourly = cells.groupBy("batch_start").agg(F.max("_max_event").alias("_max_event"))
     marks = _watermarks(hourly, delay_seconds)
-    classified = cells.drop("_max_event").join(F.broadcast(marks), "batch_start", "left")
+    classified = cells.drop("_max_event").join(broadcast_if_small(marks), "batch_start", "left")
     return classified.withColumn("accepted",
                              ~_late(F.col("window_start"), F.col("watermark"), window_seconds))
 

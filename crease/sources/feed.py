@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions.sizing import BROADCAST_ROW_LIMIT
 from crease.schemas import FEED
 from crease.sinks.tables import path_exists
 
@@ -76,9 +77,10 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
             batch = batch.where(F.col("topic") == F.lit(topic))
         (batch.groupBy("topic", "partition_no").agg(F.max("msg_offset").alias("start_offset"))
          .write.mode("errorifexists").parquet(start_marker))
-    # One row per (topic, partition): bounded by the partition count.
+    # One row per (topic, partition) of the broker.
     marks = spark.read.parquet(start_marker)
-    joined = stream.join(F.broadcast(marks), ["topic", "partition_no"], "left")
+    joined = stream.join(F.broadcast(marks) if marks.count() <= BROADCAST_ROW_LIMIT else marks,
+                         ["topic", "partition_no"], "left")
     return joined.where(F.col("start_offset").isNull()
                         | (F.col("msg_offset") > F.col("start_offset"))).drop("start_offset")
 
