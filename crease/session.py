@@ -43,7 +43,7 @@ def build_session(master: str | None = None, app_name: str = "crease",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and work tables."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
