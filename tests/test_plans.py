@@ -48,3 +48,11 @@ def test_no_python_udf_in_plan(spark, folder, job):
 def test_card_careers_read_only_needed_columns(spark, folder):
     text = plan(batch.career_batting_from_cards(spark, folder))
     assert "ReadSchema: struct<name:string,runs:int,ballsFaced:int>" in text
+
+
+def test_small_scan_is_spread_after_the_topic_filter(spark, folder):
+    text = batch.batting_windows(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    spread = text.index("Repartition")
+    topic_filter = text.index("(topic#")
+    assert spread < topic_filter  # the filter sits below the shuffle in the printed tree
+    assert "Generate inline(array(from_json" in text and text.count("from_json") == 1
