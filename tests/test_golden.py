@@ -314,3 +314,20 @@ def test_report_csv_quotes_and_blank_cells(spark, scratch):
     lines = [r.line for r in read_text_lines(spark, f"{scratch}/r").orderBy("line_no").collect()]
     assert lines == ["Player,Career Runs,Avg Strike Rate", '"Smith, J",30,', '"O""Neil",20,1.5',
                      " Lee ,10,120.0"]
+
+
+def test_merge_statements_for_a_database_table():
+    from crease.sinks.jdbc import merge_statement
+    std = merge_statement("career_batting", "stage", ["player_name"],
+                          ["player_name", "career_runs", "innings_count"])
+    assert std == (
+        "MERGE INTO career_batting t USING stage s ON ((t.player_name = s.player_name OR "
+        "(t.player_name IS NULL AND s.player_name IS NULL))) WHEN MATCHED THEN UPDATE SET "
+        "career_runs = s.career_runs, innings_count = s.innings_count WHEN NOT MATCHED THEN "
+        "INSERT (player_name, career_runs, innings_count) VALUES (s.player_name, s.career_runs, "
+        "s.innings_count)")
+    pg = merge_statement("career_batting", "stage", ["player_name"],
+                         ["player_name", "career_runs"], dialect="postgresql")
+    assert pg == ("INSERT INTO career_batting (player_name, career_runs) SELECT player_name, "
+                  "career_runs FROM stage ON CONFLICT (player_name) DO UPDATE SET "
+                  "career_runs = EXCLUDED.career_runs")
