@@ -4,10 +4,15 @@ arrival order, computed as batch analytics.
 The feed is cut into micro-batches of one UTC hour of ``received_at``.  The
 watermark in force for a batch is the greatest event time of the validated
 rows of all earlier batches minus the delay; a row is dropped when the end
-of its window is at or before that watermark.  This is the rule Spark's
-stateful aggregation applies (late rows are classified against the previous
-batch's watermark), so these results match a real replay with one file per
-hour; the tests check that against Structured Streaming.
+of its window is at or before that watermark.
+
+Spark's stateful operators (3.4 and later) test late rows against the
+watermark of the previous micro-batch, so in a replay whose data batches
+follow each other with no idle trigger in between, rows are dropped one
+batch later than this rule says.  ``lag_batches=1`` models that case (every
+micro-batch then needs a timed row); the tests check it against Structured
+Streaming.  With idle triggers between data batches, Spark's drops approach
+the default rule.
 
 The per-hour table has one row per hour that holds messages, so it grows
 with the time the feed spans rather than with its volume; the running
@@ -34,19 +39,22 @@ def _window_start(ts, window_seconds: int = WINDOW_SECONDS):
     return F.timestamp_seconds(F.floor(secs / window_seconds) * window_seconds)
 
 
-def _watermarks(hourly: DataFrame, delay_seconds: int) -> DataFrame:
-    """(batch_start, watermark) from per-batch greatest event times."""
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+def _watermarks(hourly: DataFrame, delay_seconds: int, lag_batches: int = 0) -> DataFrame:
+    """(batch_start, watermark) from per-batch greatest event times: the
+    batches before this one (and before the ``lag_batches`` just before it)."""
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding,
+                                                        -1 - lag_batches)
     high = F.max("_max_event").over(earlier)
     return hourly.select("batch_start", F.timestamp_seconds(
         F.unix_seconds(high) - F.lit(delay_seconds)).alias("watermark"))
 
 
-def watermark_by_batch(validated: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+def watermark_by_batch(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
+                       lag_batches: int = 0) -> DataFrame:
     """(batch_start, watermark) for every hourly batch; NULL for the first."""
     hourly = (validated.withColumn("batch_start", hour_start("received_at"))
               .groupBy("batch_start").agg(F.max("event_time").alias("_max_event")))
-    return _watermarks(hourly, delay_seconds)
+    return _watermarks(hourly, delay_seconds, lag_batches)
 
 
 def _late(window_start: F.Column, watermark: F.Column, window_seconds: int) -> F.Column:
@@ -55,11 +63,11 @@ def _late(window_start: F.Column, watermark: F.Column, window_seconds: int) -> F
 
 
 def classify_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
-                    window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+                       window_seconds: int = WINDOW_SECONDS, lag_batches: int = 0) -> DataFrame:
     """Validated rows with batch_start, window_start, the watermark in force
     and ``accepted`` (false when the watermark drops the row).  Rows without
     an event time are in no window and are neither accepted nor dropped."""
-    marks = watermark_by_batch(validated, delay_seconds)
+    marks = watermark_by_batch(validated, delay_seconds, lag_batches)
     rows = (validated.withColumn("batch_start", hour_start("received_at"))
             .withColumn("window_start", _window_start("event_time", window_seconds)))
     rows = rows.join(broadcast_if_small(marks), "batch_start", "left")
@@ -68,7 +76,8 @@ def classify_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
 
 
 def classify_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
-                       window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+                          window_seconds: int = WINDOW_SECONDS,
+                          lag_batches: int = 0) -> DataFrame:
     """The same classification on whole cells of (batch, window, player).
 
     All rows of a player's window that arrive in one batch share its fate,
@@ -87,7 +96,7 @@ def classify_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECON
     checkpoint_root(validated.sparkSession)
     cells = cells.checkpoint(eager=True)
     hourly = cells.groupBy("batch_start").agg(F.max("_max_event").alias("_max_event"))
-    marks = _watermarks(hourly, delay_seconds)
+    marks = _watermarks(hourly, delay_seconds, lag_batches)
     classified = cells.drop("_max_event").join(broadcast_if_small(marks), "batch_start", "left")
     return classified.withColumn("accepted",
                              ~_late(F.col("window_start"), F.col("watermark"), window_seconds))
@@ -100,10 +109,10 @@ def dropped_late_rows(validated: DataFrame) -> DataFrame:
         "partition_no", "msg_offset", "event_time", "window_start", "watermark")
 
 
-def window_updates(validated: DataFrame) -> DataFrame:
+def window_updates(validated: DataFrame, lag_batches: int = 0) -> DataFrame:
     """Update-mode output per hourly batch: the cumulative totals of the
     windows that received accepted rows in that batch."""
-    accepted = classify_window_cells(validated).where(F.col("accepted"))
+    accepted = classify_window_cells(validated, lag_batches=lag_batches).where(F.col("accepted"))
     so_far = Window.partitionBy("window_start", "player_name").orderBy("batch_start") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return accepted.select("batch_start", "window_start", "player_name",

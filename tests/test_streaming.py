@@ -213,3 +213,31 @@ def test_resumed_batch_runs_under_the_watermark_recorded_before_the_stop(spark,
     run()
     rows = _store_rows(read_table(spark, f"{scratch}/t"))
     assert rows == [("00:00", "A", 6, 2, Decimal("300.00")), ("00:45", "B", 6, 1, Decimal("600.00"))]
+
+
+def test_replay_model_matches_random_streams(spark, scratch):
+    """Spark tests late rows against the previous micro-batch's watermark;
+    with data batches back to back that is the model with lag_batches=1."""
+    from hypothesis import HealthCheck, Phase, given, settings
+    from hypothesis import strategies as st
+
+    ball = st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 6),
+                     st.integers(0, 179).map(lambda m: f"{m}:00"))
+    feeds = st.lists(st.lists(ball, min_size=1, max_size=5), min_size=2, max_size=4)
+    runs = iter(range(1000))
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
+              phases=[Phase.explicit, Phase.generate])
+    @given(batches=feeds)
+    def check(batches):
+        folder = f"{scratch}/r{next(runs)}"
+        write_batches(spark, f"{folder}/src", batches)
+        streamed = _emitted(spark, f"{folder}/src", f"{folder}/ck")
+        feed = spark.createDataFrame(_feed_rows(batches), FEED)
+        model: dict = {}
+        for r in window_updates(validated_batting(decode_batting(feed)), lag_batches=1).collect():
+            model.setdefault(r.batch_start, []).append(
+                (r.window_start.strftime("%H:%M"), r.player_name, r.total_runs, r.balls_faced))
+        assert [sorted(v) for _, v in sorted(model.items())] == streamed
+
+    check()
