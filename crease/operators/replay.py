@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import hour_start, utc_date
 from crease.functions.sizing import broadcast_if_small
-from crease.operators.decode import VALIDATED_ROWS_CTE
+from crease.operators.decode import BOWLING_ROWS_CTE, VALIDATED_ROWS_CTE
 from crease.session import checkpoint_root
 
 DELAY_SECONDS = 15 * 60
@@ -194,3 +194,15 @@ WINDOW_COMPLETENESS_SQL = (
     "CAST(COUNT(*) FILTER (WHERE accepted) AS DOUBLE) / COUNT(*) AS completeness "
     "FROM classified WHERE event_time IS NOT NULL GROUP BY 1"
 )
+
+STREAM_BOWLING_LATE_DATA_SQL = (
+    "WITH " + BOWLING_ROWS_CTE + ",\n"
+    "vb AS (SELECT *, time_bucket(INTERVAL 1 HOUR, received_at) AS batch_start FROM bowling_rows),\n"
+    "hourly AS (SELECT batch_start, MAX(event_time) AS max_event FROM vb GROUP BY batch_start),\n"
+    "marks AS (SELECT batch_start, MAX(max_event) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND 1 PRECEDING) - INTERVAL 15 MINUTE AS watermark FROM hourly)\n"
+    "SELECT partition_no, msg_offset, event_time, time_bucket(INTERVAL 15 MINUTE, event_time) "
+    "AS window_start, m.watermark FROM vb JOIN marks m USING (batch_start) "
+    "WHERE event_time IS NOT NULL AND time_bucket(INTERVAL 15 MINUTE, event_time) "
+    "+ INTERVAL 15 MINUTE <= m.watermark"
+)

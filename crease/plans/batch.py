@@ -501,6 +501,12 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return replay.dropped_late_rows(_validated(spark, folder))
 
 
+def stream_bowling_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Bowling messages an hourly replay of the (unvalidated) bowling stream
+    with a 15-minute watermark drops as late."""
+    return replay.dropped_late_rows(decode_bowling(feed(spark, folder)))
+
+
 def stream_window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Update-mode emissions of an hourly replay of the batting stream."""
     return replay.window_updates(_validated(spark, folder))

@@ -66,6 +66,7 @@ JOBS = [
     (batch.current_match_state_batch, matches.CURRENT_MATCH_STATE_SQL),
     (batch.player_match_trend, trends.PLAYER_MATCH_TREND_SQL),
     (batch.stream_late_data, replay.STREAM_LATE_DATA_SQL),
+    (batch.stream_bowling_late_data, replay.STREAM_BOWLING_LATE_DATA_SQL),
     (batch.stream_window_updates, replay.STREAM_WINDOW_UPDATES_SQL),
     (batch.stream_batch_agreement, replay.STREAM_BATCH_AGREEMENT_SQL),
     (batch.window_completeness, replay.WINDOW_COMPLETENESS_SQL),
