@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.operators.decode import MATCH_SUMMARY_ROWS_CTE, _objects, _str_field, _int_field, _EVENT_TIME
-from crease.schemas import MATCH_STATS_TOPIC
+from crease.operators.decode import (
+    _EVENT_TIME,
+    MATCH_SUMMARY_ROWS_CTE,
+    _int_field,
+    _objects,
+    _str_field,
+    of_topic,
+    parse_payload,
+)
+from crease.schemas import MATCH_STATS_TOPIC, SUMMARY_PAYLOAD, SUMMARY_TOPIC
 
 RESULT_FIELDS = ["match_id", "team1", "team2", "venue", "match_winner", "result_type"]
 
@@ -26,6 +34,20 @@ def match_result_lines(summaries: DataFrame) -> DataFrame:
     return summaries.select("match_id", result_line().alias("line"))
 
 
+def summary_quarantine(feed: DataFrame) -> DataFrame:
+    """Summary messages that cannot give a result line, with the reason: the
+    value is not a JSON object (``not_object``), else the first of the six
+    line fields that is absent or NULL (``no_match_id``, ``no_team1``, ...).
+    The raw value is kept unchanged."""
+    rows = parse_payload(of_topic(feed, SUMMARY_TOPIC), SUMMARY_PAYLOAD,
+                         ["topic", "partition_no", "msg_offset", "value"])
+    reason = F.when(F.json_object_keys(F.col("value")).isNull(), F.lit("not_object"))
+    for field in RESULT_FIELDS:
+        reason = reason.when(F.col(field).isNull(), F.lit(f"no_{field}"))
+    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("topic", "partition_no", "msg_offset", "reason", "value"))
+
+
 def current_match_state(snapshots: DataFrame) -> DataFrame:
     """Latest snapshot per match: greatest event time, ties to more overs,
     then higher score, then higher run rate (NULLs lose).
@@ -67,3 +89,11 @@ MATCH_RESULT_FEED_SQL = (
     "team2 || ' at ' || venue || ' | Winner: ' || match_winner || ' (' || result_type || ')' AS line "
     "FROM summary_rows"
 )
+
+MATCH_SUMMARY_QUARANTINE_SQL = (
+    "WITH " + MATCH_SUMMARY_ROWS_CTE + "\n"
+    "SELECT topic, partition_no, msg_offset, CASE WHEN json_valid(value) IS NOT TRUE "
+    "OR json_type(CASE WHEN json_valid(value) THEN value END) <> 'OBJECT' THEN 'not_object' "
+    + " ".join(f"WHEN {f} IS NULL THEN 'no_{f}'" for f in RESULT_FIELDS)
+    + " END AS reason, value FROM summary_rows WHERE " + " OR ".join(f"{f} IS NULL" for f in RESULT_FIELDS)
+)

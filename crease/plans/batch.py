@@ -36,7 +36,7 @@ from crease.operators.careers import (
     CAREER_BATTING_SQL,
 )
 from crease.operators.catalogue import PICKS_CTE, ROLES_CTE
-from crease.operators.matches import current_match_state, match_result_lines
+from crease.operators.matches import current_match_state, match_result_lines, summary_quarantine
 from crease.operators.windows import BATTING_WINDOWS_VALIDATED_SQL
 from crease.operators.validate import (
     clamp_batting_values,
@@ -484,6 +484,11 @@ def match_result_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return match_result_lines(decode_match_summaries(feed(spark, folder)))
 
 
+def match_summary_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary messages that cannot give a result line, with the reason."""
+    return summary_quarantine(feed(spark, folder))
+
+
 def current_match_state_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Latest snapshot per match, computed in one batch aggregate."""
     return current_match_state(decode_match_stats(feed(spark, folder)))

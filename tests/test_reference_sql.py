@@ -63,6 +63,7 @@ JOBS = [
     (batch.scout_bowling_report, batch.SCOUT_BOWLING_REPORT_SQL),
     (batch.sink_report_csv, batch.SINK_REPORT_CSV_SQL),
     (batch.match_result_lines_job, matches.MATCH_RESULT_LINES_SQL),
+    (batch.match_summary_quarantine, matches.MATCH_SUMMARY_QUARANTINE_SQL),
     (batch.current_match_state_batch, matches.CURRENT_MATCH_STATE_SQL),
     (batch.player_match_trend, trends.PLAYER_MATCH_TREND_SQL),
     (batch.stream_late_data, replay.STREAM_LATE_DATA_SQL),
