@@ -26,6 +26,8 @@ _LOW = np.uint64((1 << SHINGLE_BITS) - 1)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character but letters and digits.
+NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,9 +70,11 @@ def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and where each text's words begin in them."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and where each text's words begin in them.
+    ``between`` tells which bytes part words."""
+    inside = ~between[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -81,11 +85,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+                ) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin in them."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    start, end, firsts = word_spans(data, offsets)
+    start, end, firsts = word_spans(data, offsets, between)
     power, inverse = _powers(max(BLOCK_BYTES, 1 << (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:len(data)], out=sums[1:])
