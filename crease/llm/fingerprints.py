@@ -106,9 +106,6 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .otherwise(F.array(F.struct(F.col("cell"), F.lit(False).alias("again")),
                            F.struct(F.col("before").alias("cell"), F.lit(True).alias("again")))))
         .alias("at")).select("id", "text", "key", "at.*")
-    return both.withColumn("next_text", F.lead("text").over(following()))
-
-
-def following() -> W:
-    """The order in which ``with_next`` lays rows out."""
-    return W.partitionBy("cell").orderBy("again", "key", "text")
+    order = W.partitionBy("cell").orderBy("again", "key", "text")
+    return (both.withColumn("next_text", F.lead("text").over(order)).where(~F.col("again"))
+            .select("id", "text", "next_text"))

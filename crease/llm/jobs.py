@@ -68,17 +68,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half),
                       F.substring(F.col("next_text"), F.lit(1), half))
     rows = fingerprints.with_next(docs, "doc_id", "text").withColumn("edited", edited)
-    rows = rows.select(
-        "*", fingerprints.sketch(F.col("text")).alias("own"),
-        fingerprints.sketch(F.col("edited")).alias("changed"))
-    rows = rows.withColumn("following", F.lead("own").over(fingerprints.following()))
-    return rows.where(~F.col("again")).select(
+    rows = rows.select("*", *(fingerprints.sketch(F.col(c)).alias(f"{c}_sketch")
+                              for c in ("text", "edited", "next_text")))
+    own, changed, following = (F.col(f"{c}_sketch") for c in ("text", "edited", "next_text"))
+    return rows.select(
         F.col("id").alias("doc_id"), n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.encoded(F.col("own")).alias("fingerprint"),
-        fingerprints.encoded(F.col("changed")).alias("edited_fingerprint"),
-        fingerprints.resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
-        fingerprints.resemblance(F.col("own"), F.col("following")).alias("near_next"))
+        fingerprints.encoded(own).alias("fingerprint"),
+        fingerprints.encoded(changed).alias("edited_fingerprint"),
+        fingerprints.resemblance(own, changed).alias("near_edited"),
+        fingerprints.resemblance(own, following).alias("near_next"))
 
 
 def mixed(docs: DataFrame) -> tuple[DataFrame, dict]:
