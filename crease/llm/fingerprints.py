@@ -101,7 +101,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     .collect())
     ends = docs.sparkSession.createDataFrame(
         [(key, firsts[i - 1][1]) for i, (key, _) in enumerate(firsts)], "key long, before int")
-    both = rows.join(ends, "key", "left").select("id", "text", "key", F.explode(F.when(
+    # One row of two numbers for each range of texts, so it can be broadcast.
+    both = rows.join(F.broadcast(ends), "key", "left").select("id", "text", "key", F.explode(F.when(
         F.col("before").isNull(), F.array(F.struct(F.col("cell"), F.lit(False).alias("again"))))
         .otherwise(F.array(F.struct(F.col("cell"), F.lit(False).alias("again")),
                            F.struct(F.col("before").alias("cell"), F.lit(True).alias("again")))))
