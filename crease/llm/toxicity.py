@@ -57,6 +57,7 @@ def fit(x: np.ndarray, y: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndar
     """Weights and intercept for the 0/1 features ``x``.  ``groups`` lists the
     columns of interchangeable words."""
     n, d = x.shape
+    every = x.sum(axis=0, dtype=float)
     rate = (y.sum() + 0.5) / (n + 1)
     weights, base = np.zeros(d), float(np.log(rate / (1 - rate)))
     if not 0 < y.sum() < n:
@@ -67,13 +68,18 @@ def fit(x: np.ndarray, y: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndar
         seen = 1 + float((x[:, columns].sum(axis=1) > 0).sum())
         swaps.append((columns, SWAP_PENALTY * seen))
         scale[columns[0]] *= 1000  # the neutral word carries no weight of its own
+    # Few texts hold any of the words, so equal rows are fitted as one.
+    _, first, place = np.unique(np.packbits(x > 0, axis=1), axis=0, return_index=True,
+                                return_inverse=True)
+    times, y = np.bincount(place.ravel()), np.bincount(place.ravel(), y)
+    x = x[first].astype(float)
     row = x.sum(axis=1).max(initial=0) + 1
-    curve = 0.25 * row * np.maximum(x.sum(axis=0), 1) + scale
+    curve = 0.25 * row * np.maximum(every, 1) + scale
     for columns, penalty in swaps:
         curve[columns] += 2 * penalty
     back, back_base, speed = weights.copy(), base, 1.0
     for _ in range(STEPS):
-        error = 1 / (1 + np.exp(-(x @ back + back_base))) - y
+        error = times / (1 + np.exp(-(x @ back + back_base))) - y
         slope = x.T @ error + scale * back
         for columns, penalty in swaps:
             slope[columns] += penalty * (back[columns] - back[columns].mean())
