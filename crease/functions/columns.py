@@ -44,8 +44,10 @@ def rate_hundredths(numerator: Column | str, denominator: Column | str,
     sign = F.signum(n) * F.signum(d)
     # hundredths = floor((|n| * scale * 100 * 2 + |d|) / (2 * |d|))
     num2 = F.abs(n) * F.lit(scale * 200) + F.abs(d)
-    hundredths = (num2.cast("decimal(38,0)") / (F.abs(d) * 2).cast("decimal(38,0)"))
-    hundredths = F.floor(hundredths).cast("decimal(38,0)") * sign.cast("decimal(38,0)")
+    # The remainder goes first: a decimal division would round the quotient.
+    den = F.nullif(F.abs(d) * 2, F.lit(0))
+    hundredths = (num2 - num2 % den).cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    hundredths = hundredths.cast("decimal(38,0)") * sign.cast("decimal(38,0)")
     value = (hundredths / F.lit(100)).try_cast(RATE)
     return F.when(d != 0, value)
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE
+from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, decode_match_stats
+from crease.operators.matches import current_match_state as current_state
 from crease.operators.windows import (
     BATTING_WINDOWS_VALIDATED_SQL,
     _batting_windows_sql,
@@ -34,8 +35,7 @@ from crease.streaming import jobs
 def _stream(spark: SparkSession, folder: str, topic: str, starting: str = "earliest",
             marker: str | None = None) -> DataFrame:
     return read_feed_stream(spark, folder, topic=topic, file_glob=feed_file_glob(),
-                            starting_offsets=starting, start_marker=marker,
-                            min_partitions=spark.sparkContext.defaultParallelism)
+                            starting_offsets=starting, start_marker=marker)
 
 
 def _batting_upsert(spark: SparkSession, folder: str, job: str, validated: bool,
@@ -46,7 +46,9 @@ def _batting_upsert(spark: SparkSession, folder: str, job: str, validated: bool,
         _stream(spark, folder, BATTING_TOPIC), f"{work}/window_batting_store",
         f"{work}/checkpoint", seed=seed, validated=validated,
         quarantine_dir=f"{work}/quarantine" if quarantine else None, stream_name=job))
-    return read_table(spark, f"{work}/window_batting_store", seed)
+    schema = None if seed else jobs.batting_window_stream(
+        _stream(spark, folder, BATTING_TOPIC), validated=validated).schema
+    return read_table(spark, f"{work}/window_batting_store", seed, schema)
 
 
 def live_batting_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +89,7 @@ def stream_bowling_windows(spark: SparkSession, folder: str) -> DataFrame:
     windows = jobs.bowling_window_stream(_stream(spark, folder, BOWLING_TOPIC), rounded=False)
     jobs.run(jobs.upsert_windows(windows, f"{work}/windows", BOWLING_STATS_KEY,
                                  f"{work}/checkpoint", "stream_bowling_windows"))
-    return read_table(spark, f"{work}/windows")
+    return read_table(spark, f"{work}/windows", schema=windows.schema)
 
 
 def sink_stream_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +105,8 @@ def sink_stream_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "sink_stream_overwrite")
     jobs.run(jobs.replace_with_complete(_stream(spark, folder, BATTING_TOPIC),
                                         f"{work}/batting_stats", f"{work}/checkpoint"))
-    return read_table(spark, f"{work}/batting_stats")
+    schema = jobs.batting_window_stream(_stream(spark, folder, BATTING_TOPIC)).schema
+    return read_table(spark, f"{work}/batting_stats", schema=schema)
 
 
 def match_result_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +131,8 @@ def current_match_state(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "current_match_state")
     jobs.run(jobs.match_state_stream(_stream(spark, folder, MATCH_STATS_TOPIC),
                                      f"{work}/match_state", f"{work}/checkpoint"))
-    return read_table(spark, f"{work}/match_state")
+    schema = current_state(decode_match_stats(_stream(spark, folder, MATCH_STATS_TOPIC))).schema
+    return read_table(spark, f"{work}/match_state", schema=schema)
 
 
 def timed_trigger_batting_stream(spark: SparkSession, folder: str,

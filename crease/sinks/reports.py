@@ -20,12 +20,22 @@ def with_headers(report: DataFrame, columns: Sequence[str], headers: Sequence[st
     return report.select(*[F.col(c).alias(h) for c, h in zip(columns, headers)])
 
 
+def plain_numbers(report: DataFrame) -> DataFrame:
+    """Doubles as decimal text without an exponent (0.0005, not 5.0E-4)."""
+    def plain(c: str):
+        text = F.col(c).cast("string")
+        digits = F.regexp_replace(F.col(c).try_cast("decimal(38,18)").cast("string"),
+                                  r"(\.[0-9]+?)0+$", "$1")
+        return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+    return report.withColumns({c: plain(c) for c, kind in report.dtypes if kind == "double"})
+
+
 def write_report_csv(report: DataFrame, path: str, order_by: Sequence[str]) -> str:
     """Write a bounded report (a top-k or one selection) as one headed CSV
     file in ``order_by`` order.  The order columns are not written."""
     body = [c for c in report.columns if c not in order_by]
     single = report.coalesce(1).sortWithinPartitions(*order_by).select(*body)
-    single.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    plain_numbers(single).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -34,7 +44,7 @@ def write_reports_per_key(report: DataFrame, path: str, key: str, order_by: Sequ
     key's rows go to one task; the rows of one key form one bounded report."""
     body = [c for c in report.columns if c not in order_by]
     laid = report.repartition(key).sortWithinPartitions(key, *order_by).select(*body)
-    laid.write.mode("errorifexists").partitionBy(key).options(**CSV_OPTIONS).csv(path)
+    plain_numbers(laid).write.mode("errorifexists").partitionBy(key).options(**CSV_OPTIONS).csv(path)
     return path
 
 

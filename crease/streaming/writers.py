@@ -2,10 +2,10 @@
 
 Update mode emits the whole current totals of every window that changed in
 a micro-batch, so merging a batch into the stored table by key is safe to
-repeat.  Each published version is tagged with the stream's name and the
-micro-batch id; a batch replayed after a failure (Spark's sink guarantee is
-at-least-once) finds its tag and is skipped.  Empty micro-batches write
-nothing.
+repeat.  A batch replayed after a failure (Spark's sink guarantee is
+at-least-once) is merged or replaced again, and appended rows go to a folder
+of their own that a replay overwrites.  Every micro-batch runs to its end,
+because that is what saves its state; only then do empty ones write nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sinks.tables import current_path, has_tag, path_exists, publish
+from crease.sinks.tables import current_path, publish
 from crease.sinks.upsert import upsert
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,9 @@ def upsert_writer(table_dir: str, keys: Sequence[str], stream_name: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{stream_name}-b{batch_id}"
-        if has_tag(spark, table_dir, tag):
-            return
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            if not batch.count():
                 return
             base = current_path(spark, table_dir, seed)
             if base is None:
@@ -53,34 +51,35 @@ def replace_writer(table_dir: str, stream_name: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"{stream_name}-b{batch_id}"
-        if has_tag(spark, table_dir, tag):
-            return
         batch = batch.persist()
         try:
-            if not batch.isEmpty():
+            if batch.count():
                 publish(batch, table_dir, tag)
         finally:
             batch.unpersist()
     return write
 
 
-def _batch_folder(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-
-
-def _write_once(batch: DataFrame, folder: str) -> None:
-    """Write a micro-batch's rows into its own folder unless a previous
-    attempt already committed it (a replayed batch)."""
-    if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
-        return
-    batch.write.mode("append").parquet(folder)
+def _write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a non-empty micro-batch into its own folder, in place of what an
+    earlier attempt of the same batch left there.  The query's id is part of
+    the folder: it stays the same over restarts, and a new checkpoint, whose
+    batches count from 0 again, gets another."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    batch = batch.persist()
+    try:
+        if batch.count():
+            batch.write.mode("overwrite").parquet(
+                f"{table_dir.rstrip('/')}/batch_id={batch_id}/{query}")
+    finally:
+        batch.unpersist()
 
 
 def append_changes_writer(table_dir: str) -> BatchWriter:
     """Append each micro-batch's rows under ``batch_id=<id>``; reading the
     table folder gives ``batch_id`` as a column."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, _batch_folder(table_dir, batch_id))
+        _write_batch(batch, table_dir, batch_id)
     return write
 
 
@@ -94,6 +93,5 @@ def tolerant(writer: BatchWriter, quarantine_dir: str) -> BatchWriter:
         except Exception as exc:
             log.error("micro-batch %s could not be written, quarantined: %s", batch_id, exc)
             text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            _write_once(batch.withColumn("error", F.lit(text)),
-                        _batch_folder(quarantine_dir, batch_id))
+            _write_batch(batch.withColumn("error", F.lit(text)), quarantine_dir, batch_id)
     return write

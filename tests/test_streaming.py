@@ -157,14 +157,15 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
                              ("23:00", "Z", 3, 3, None)]
 
 
-def test_replayed_micro_batch_is_skipped(spark, scratch):
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame([(T0, T0 + dt.timedelta(minutes=15), "A", 4, 2, None)],
                                   BATTING_STATS)
     write = upsert_writer(f"{scratch}/t", BATTING_STATS_KEY, "s")
     write(batch, 0)
     write(batch, 0)
     write(batch.limit(0), 1)
-    assert len(versions(spark, f"{scratch}/t")) == 1
+    assert read_table(spark, f"{scratch}/t").collect() == batch.collect()
+    assert len(versions(spark, f"{scratch}/t")) == 2
     assert read_table(spark, f"{scratch}/t").count() == 1
 
 
