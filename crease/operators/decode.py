@@ -2,8 +2,8 @@
 
 Each payload is parsed once with ``from_json`` against a declared schema.
 Absent, null or mistyped fields (``"runs": "4"``, ``1.5`` for an integer,
-a string timestamp) come out NULL; a value that is not a JSON object gives
-all NULLs.  The feed's position columns are carried through so that rows can
+a number as a name) come out NULL; a value that is not exactly one JSON object
+gives all NULLs.  The feed's position columns are carried through so that rows can
 be traced back to their message.
 
 The ``*_SQL`` constants state the same decoding in DuckDB SQL over a view
@@ -13,8 +13,9 @@ statement of what the operators return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions.columns import epoch_seconds_to_timestamp
 from crease.schemas import (
@@ -40,40 +41,74 @@ def _position(feed: DataFrame) -> list:
     return [c for c in FEED_POSITION if c in feed.columns]
 
 
-def parse_payload(feed: DataFrame, payload, keep: list[str]) -> DataFrame:
-    """Parse ``value`` once against ``payload``; its fields become columns.
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _untyped(kind: T.DataType) -> T.DataType:
+    """Text is read with its JSON type, so that other tokens can be told apart."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_untyped(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, _text)
+    if isinstance(kind, T.StringType):
+        return _text(value)
+    if isinstance(kind, T.DoubleType):  # "NaN" and "Infinity" are text, not numbers
+        return F.when(F.abs(value) < float("inf"), value)
+    return value
+
+
+def parse_payload(feed: DataFrame, payload: T.StructType, keep: list[str]) -> DataFrame:
+    """Parse ``value`` once against ``payload``; its fields become columns,
+    after ``is_object``, which tells whether the value is one JSON object.
+
+    The value is parsed as the first of two elements of an array: text after
+    the object or a second object makes the array malformed or longer.
 
     The parse sits in a generator (``inline`` of a one-element array), which
     filters on the parsed fields cannot be pushed below, so each message is
     parsed exactly once however many fields later steps test.  A NULL or
     unparsable value gives a row of NULL fields; no message is lost.
     """
-    return feed.select(*keep, F.inline(F.array(F.from_json(F.col("value"), payload))))
-
-
-def decode_batting(feed: DataFrame, keep_value: bool = False) -> DataFrame:
+    schema = T.ArrayType(T.StructType([T.StructField(f.name, _untyped(f.dataType))
+                                       for f in payload]))
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(",{}]")), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    objects = F.transform(F.array(parsed), lambda found: F.when(
+        F.size(found) == 2, F.get(found, F.lit(0))))
+    rows = F.transform(objects, lambda found: F.struct(
+        found.isNotNull().alias("is_object"),
+        *(_typed(found[f.name], f.dataType).alias(f.name) for f in payload)))
+    return feed.select(*keep, F.inline(rows))
+
+
+def decode_batting(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Batting messages of either layout to typed events.
 
     ``balls`` is taken from ``balls`` and, when that is absent or NULL, from
     the older ``balls_faced`` field.
     """
-    keep = _position(feed) + (["value"] if keep_value else [])
+    keep = _position(feed) + (["value"] if keep_raw else [])
     rows = parse_payload(of_topic(feed, BATTING_TOPIC), BATTING_PAYLOAD, keep)
     return rows.select(
         *_position(feed), "player_name", "runs",
         F.coalesce(F.col("balls"), F.col("balls_faced")).alias("balls"),
         "match_id", epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
-        "event_type", *(["value"] if keep_value else []))
+        "event_type", *(["is_object", "value"] if keep_raw else []))
 
 
-def decode_bowling(feed: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_bowling(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Bowling messages to typed events."""
-    keep = _position(feed) + (["value"] if keep_value else [])
+    keep = _position(feed) + (["value"] if keep_raw else [])
     rows = parse_payload(of_topic(feed, BOWLING_TOPIC), BOWLING_PAYLOAD, keep)
     return rows.select(
         *_position(feed), "bowler_name", "wickets", "runs_conceded", "match_id",
         epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
-        "event_type", *(["value"] if keep_value else []))
+        "event_type", *(["is_object", "value"] if keep_raw else []))
 
 
 def decode_match_stats(feed: DataFrame) -> DataFrame:
@@ -105,15 +140,14 @@ def tag_ball_messages(feed: DataFrame) -> DataFrame:
     runs (batting) or runs conceded (bowling) is NULL (``no_runs``), batting
     balls is NULL (``no_balls``).
     """
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
-    bat = decode_batting(feed, keep_value=True).select(
-        "topic", "partition_no", "msg_offset", "value",
+    bat = decode_batting(feed, keep_raw=True).select(
+        "topic", "partition_no", "msg_offset", "value", "is_object",
         F.col("player_name").alias("name"), "runs", "balls", "event_time", "match_id")
-    bowl = decode_bowling(feed, keep_value=True).select(
-        "topic", "partition_no", "msg_offset", "value",
+    bowl = decode_bowling(feed, keep_raw=True).select(
+        "topic", "partition_no", "msg_offset", "value", "is_object",
         F.col("bowler_name").alias("name"), F.col("runs_conceded").alias("runs"),
         F.lit(1).alias("balls"), "event_time", "match_id")
-    reason = (F.when(~is_object, F.lit("not_object"))
+    reason = (F.when(~F.col("is_object"), F.lit("not_object"))
               .when(F.col("name").isNull(), F.lit("no_name"))
               .when(F.col("event_time").isNull(), F.lit("no_time"))
               .when(F.col("runs").isNull(), F.lit("no_runs"))

@@ -41,7 +41,7 @@ def summary_quarantine(feed: DataFrame) -> DataFrame:
     The raw value is kept unchanged."""
     rows = parse_payload(of_topic(feed, SUMMARY_TOPIC), SUMMARY_PAYLOAD,
                          ["topic", "partition_no", "msg_offset", "value"])
-    reason = F.when(F.json_object_keys(F.col("value")).isNull(), F.lit("not_object"))
+    reason = F.when(~F.col("is_object"), F.lit("not_object"))
     for field in RESULT_FIELDS:
         reason = reason.when(F.col(field).isNull(), F.lit(f"no_{field}"))
     return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from crease.functions.columns import rate_hundredths
 from crease.functions.ordering import number_rows
 from crease.operators import careers, catalogue, reports, trends, windows
-from crease.operators.decode import decode_batting, decode_match_stats, split_ball_messages
+from crease.operators.decode import decode_batting, decode_bowling, decode_match_stats, split_ball_messages
 from crease.operators.matches import current_match_state, match_result_lines
 from crease.operators.decode import decode_match_summaries
 from crease.operators.validate import validated_batting
@@ -54,6 +54,43 @@ def test_decode_and_validate_cases(spark):
     assert kept[-1].event_time is None
 
 
+# Values made up for the test that are not exactly one JSON object.
+NOT_OBJECTS = ['{"match_id":"m"} and more', '{"match_id":"m"}{"match_id":"n"}',
+               '{"match_id":"m"},{"match_id":"n"}', "{'match_id':'m'}", '{"match_id":"m"}]',
+               '[{"match_id":"m"}]', '{"match_id":"m"', '"m"', '7', 'null', '', '  ', None]
+
+
+@pytest.mark.parametrize("topic, decode, name", [
+    ("batting-balls", decode_batting, "player_name"),
+    ("bowling-balls", decode_bowling, "bowler_name"),
+    ("match-stats", decode_match_stats, "match_id"),
+    ("match-summaries", decode_match_summaries, "venue")])
+def test_only_single_objects_and_text_names_are_decoded(spark, topic, decode, name):
+    names = ['"7"', '7', '{"a":1}', '["x"]', 'true', 'null', r'"\u00c9 \"x\""', '""']
+    values = [f' {{"{name}":{v},"extra":[1]}}\n' for v in names] + NOT_OBJECTS
+    rows = decode(feed_rows(spark, topic, values)).orderBy("msg_offset").collect()
+    assert [r[name] for r in rows[:8]] == ["7", None, None, None, None, None, '\u00c9 "x"', ""]
+    position = ("topic", "partition_no", "msg_offset", "received_at")
+    assert len(rows) == len(values)
+    assert all(v is None for r in rows[8:] for c, v in r.asDict().items() if c not in position)
+
+
+def test_numbers_and_lists_must_have_their_json_type(spark):
+    rates = ['7', '7.25', '"7.25"', '"NaN"', 'NaN', '"Infinity"', 'null', '1e999']
+    rows = decode_match_stats(feed_rows(spark, "match-stats", [
+        f'{{"match_id":"m","run_rate":{v}}}' for v in rates])).orderBy("msg_offset").collect()
+    assert [r.run_rate for r in rows] == [7.0, 7.25] + [None] * 6
+    lists = ['["A","B"]', '[]', '"A"', 'null', '["A",null]']
+    rows = decode_match_summaries(feed_rows(spark, "match-summaries", [
+        f'{{"match_id":"m","umpires":{v}}}' for v in lists])).orderBy("msg_offset").collect()
+    assert [r.umpires for r in rows] == [["A", "B"], [], None, None, ["A", None]]
+
+
+def test_messages_that_are_not_objects_are_quarantined_as_such(spark):
+    _, bad = split_ball_messages(feed_rows(spark, "batting-balls", NOT_OBJECTS))
+    assert [r.reason for r in bad.collect()] == ["not_object"] * len(NOT_OBJECTS)
+
+
 def test_validated_and_raw_windows(spark):
     events = decode_batting(feed_rows(spark, "batting-balls", DECODE_CASES))
     a2 = windows.batting_windows_validated(validated_batting(events)).collect()

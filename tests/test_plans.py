@@ -55,4 +55,4 @@ def test_small_scan_is_spread_after_the_topic_filter(spark, folder):
     spread = text.index("Repartition")
     topic_filter = text.index("(topic#")
     assert spread < topic_filter  # the filter sits below the shuffle in the printed tree
-    assert "Generate inline(array(from_json" in text and text.count("from_json") == 1
+    assert "Generate inline(" in text and text.count("from_json") == 1
