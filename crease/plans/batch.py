@@ -11,6 +11,7 @@ the session's shared checkpoint folder and return what they published.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from crease.operators import careers as car
 from crease.operators import catalogue as cat
 from crease.operators import reports as rep
-from crease.operators import replay, trends
+from crease.operators import replay, season, trends
 from crease.operators import windows as win
 from crease.operators.decode import (
     decode_batting,
@@ -70,6 +71,46 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
     return validated_batting(_batting(spark, folder))
 
 
+# --- The season as a whole ----------------------------------------------------
+
+def combined_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the career table by scorecards and live feed taken together."""
+    careers = season.combined_careers(table(spark, folder, "batting_card"),
+                                      table(spark, folder, "bowling_card"), feed(spark, folder))
+    target = f"{scratch_dir(spark, 'combined_careers')}/careers"
+    publish(careers, target)
+    return read_table(spark, target)
+
+
+def season_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's scorecard figures per season and their change."""
+    return season.season_trends(table(spark, folder, "batting_card"),
+                                table(spark, folder, "bowling_card"))
+
+
+def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The season's table of teams from the match summaries."""
+    return season.team_standings(feed(spark, folder))
+
+
+def match_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Result, last score and leading players of every summarised match."""
+    return season.match_report(feed(spark, folder))
+
+
+def player_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Which spellings in feed, scorecards and stored tables mean one player."""
+    stored = {"batting_card": "name", "bowling_card": "name",
+              "window_batting_store": "player_name", "window_bowling_store": "bowler_name",
+              "career_batting_store": "player_name", "career_bowling_store": "bowler_name"}
+    names = [table(spark, folder, t).select(F.col(c).alias("name")) for t, c in stored.items()]
+    messages = feed(spark, folder)
+    names += [events.dropDuplicates(season.MESSAGE).select(F.col(c).alias("name"))
+              for events, c in ((decode_batting(messages), "player_name"),
+                                (decode_bowling(messages), "bowler_name"))]
+    return season.player_identities(reduce(DataFrame.unionByName, names))
+
+
 # --- Decoding and validation -------------------------------------------------
 
 def decode_batting_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ shared checkpoint folder, and the function returns the job's final table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, decode_match_stats
+from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, VALIDATED_ROWS_CTE, \
+    decode_match_stats
 from crease.operators.matches import current_match_state as current_state
 from crease.operators.windows import (
     BATTING_WINDOWS_VALIDATED_SQL,
@@ -30,6 +32,7 @@ from crease.session import scratch_dir
 from crease.sinks.tables import read_table
 from crease.sources.feed import read_feed_stream
 from crease.streaming import jobs
+from crease.streaming.writers import read_batches
 
 
 def _stream(spark: SparkSession, folder: str, topic: str, starting: str = "earliest",
@@ -92,12 +95,24 @@ def stream_bowling_windows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{work}/windows", schema=windows.schema)
 
 
+def _closed_windows(spark: SparkSession, folder: str, job: str, **settings: str) -> DataFrame:
+    work = scratch_dir(spark, job)
+    feed = _stream(spark, folder, BATTING_TOPIC)
+    jobs.run(jobs.append_closed_windows(feed, f"{work}/batting_stats", f"{work}/checkpoint",
+                                        **settings))
+    return read_batches(spark, f"{work}/batting_stats", jobs.batting_window_stream(feed).schema)
+
+
 def sink_stream_append(spark: SparkSession, folder: str) -> DataFrame:
     """Closed validated batting windows appended once each."""
-    work = scratch_dir(spark, "sink_stream_append")
-    jobs.run(jobs.append_closed_windows(_stream(spark, folder, BATTING_TOPIC),
-                                        f"{work}/batting_stats", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/batting_stats")
+    return _closed_windows(spark, folder, "sink_stream_append")
+
+
+def configured_batting_stream(spark: SparkSession, folder: str, window: str = "5 minutes",
+                              watermark: str = "1 minute") -> DataFrame:
+    """Closed validated batting windows of the given size and watermark."""
+    return _closed_windows(spark, folder, "configured_batting_stream", window=window,
+                           watermark=watermark)
 
 
 def sink_stream_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,14 +155,16 @@ def timed_trigger_batting_stream(spark: SparkSession, folder: str,
     """The validated batting window stream on a processing-time trigger; the
     changed windows of every trigger, tagged with the batch id."""
     work = scratch_dir(spark, "timed_trigger_batting_stream")
-    query = jobs.changed_windows_per_trigger(_stream(spark, folder, BATTING_TOPIC),
-                                             f"{work}/changes", f"{work}/checkpoint",
+    feed = _stream(spark, folder, BATTING_TOPIC)
+    query = jobs.changed_windows_per_trigger(feed, f"{work}/changes", f"{work}/checkpoint",
                                              {"processingTime": interval})
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.parquet(f"{work}/changes")
+    schema = StructType([*jobs.batting_window_stream(feed).schema,
+                         StructField("batch_id", IntegerType())])
+    return read_batches(spark, f"{work}/changes", schema)
 
 
 # --- Result SQL (DuckDB) for the stream jobs --------------------------------
@@ -177,6 +194,13 @@ SINK_STREAM_APPEND_SQL = (
     "SELECT w.* FROM w, v WHERE w.window_end <= v.hi - INTERVAL 15 MINUTE"
 )
 
+CONFIGURED_BATTING_STREAM_SQL = (
+    "WITH w AS (" + _batting_windows_sql(VALIDATED_ROWS_CTE, "validated_rows", rounded=True,
+                                         size_min=5) + "),\n"
+    "v AS (WITH " + VALIDATED_ROWS_CTE + " SELECT MAX(event_time) AS hi FROM validated_rows)\n"
+    "SELECT w.* FROM w, v WHERE w.window_end <= v.hi - INTERVAL 1 MINUTE"
+)
+
 READ_FEED_TOPIC_SQL = (
     "SELECT topic, partition_no, msg_offset, timezone('UTC', received_at) AS received_at, value "
     "FROM feed_messages WHERE topic = 'batting-balls'"

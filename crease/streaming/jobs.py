@@ -12,6 +12,8 @@ stop: replays and catch-up runs) or ``{"processingTime": "5 seconds"}``
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +25,7 @@ from crease.operators.decode import (
 )
 from crease.operators.matches import current_match_state, result_line
 from crease.operators.validate import validated_batting
-from crease.operators.windows import WATERMARK, batting_totals, bowling_totals
+from crease.operators.windows import WATERMARK, WINDOW, batting_totals, bowling_totals
 from crease.schemas import BATTING_STATS_KEY, BOWLING_STATS_KEY
 from crease.streaming.writers import (
     append_changes_writer,
@@ -36,21 +38,23 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def batting_window_stream(feed: DataFrame, validated: bool = True, rounded: bool = True,
-                          watermark: str = WATERMARK) -> DataFrame:
-    """Feed stream to 15-minute batting windows per player (update-able)."""
+                          watermark: str = WATERMARK, window: str = WINDOW) -> DataFrame:
+    """Feed stream to batting windows per player (update-able)."""
     events = decode_batting(feed)
     if validated:
         events = validated_batting(events)
-    return batting_totals(events, watermark=watermark, rounded=rounded)
+    return batting_totals(events, window, watermark=watermark, rounded=rounded)
 
 
-def bowling_window_stream(feed: DataFrame, rounded: bool = True,
-                          watermark: str = WATERMARK) -> DataFrame:
-    """Feed stream to 15-minute bowling windows per bowler (no validation)."""
-    return bowling_totals(decode_bowling(feed), watermark=watermark, rounded=rounded)
+def bowling_window_stream(feed: DataFrame, rounded: bool = True, watermark: str = WATERMARK,
+                          window: str = WINDOW) -> DataFrame:
+    """Feed stream to bowling windows per bowler (no validation).  Economy is
+    over a fixed number of overs, which suits 15-minute windows."""
+    return bowling_totals(decode_bowling(feed), window, watermark=watermark, rounded=rounded)
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = Lock()  # a query starting meanwhile would take the setting over
 
 
 def _start(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict,
@@ -59,18 +63,18 @@ def _start(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict,
          .foreachBatch(writer).trigger(**trigger))
     if name:
         w = w.queryName(name)
-    if mode != "update":
-        return w.start()
     # In update mode a batch without new data emits nothing; it would only
     # evict expired state, which the next data batch does anyway.  The query
     # keeps the setting it was started with, so the session's is restored.
     conf = df.sparkSession.conf
-    before = conf.get(NO_DATA_BATCHES, "true")
-    conf.set(NO_DATA_BATCHES, "false")
-    try:
-        return w.start()
-    finally:
-        conf.set(NO_DATA_BATCHES, before)
+    with _STARTING:
+        before = conf.get(NO_DATA_BATCHES, "true")
+        if mode == "update":
+            conf.set(NO_DATA_BATCHES, "false")
+        try:
+            return w.start()
+        finally:
+            conf.set(NO_DATA_BATCHES, before)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -103,32 +107,33 @@ def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str, st
 def live_batting_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
                        validated: bool = False, trigger: dict = AVAILABLE_NOW,
                        quarantine_dir: str | None = None,
-                       stream_name: str = "batting-stats") -> StreamingQuery:
+                       stream_name: str = "batting-stats", window: str = WINDOW,
+                       watermark: str = WATERMARK) -> StreamingQuery:
     """Batting windows from a feed stream upserted into the batting
     statistics table, with the rate rounded to hundredths."""
-    windows = batting_window_stream(feed, validated=validated, rounded=True)
+    windows = batting_window_stream(feed, validated, True, watermark, window)
     return upsert_windows(windows, table_dir, BATTING_STATS_KEY, checkpoint, stream_name,
                           seed, trigger, quarantine_dir)
 
 
 def live_bowling_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
                        trigger: dict = AVAILABLE_NOW,
-                       stream_name: str = "bowling-stats") -> StreamingQuery:
+                       stream_name: str = "bowling-stats", window: str = WINDOW,
+                       watermark: str = WATERMARK) -> StreamingQuery:
     """Bowling windows from a feed stream upserted into the bowling
     statistics table, with economy rounded to hundredths."""
-    windows = bowling_window_stream(feed, rounded=True)
+    windows = bowling_window_stream(feed, True, watermark, window)
     return upsert_windows(windows, table_dir, BOWLING_STATS_KEY, checkpoint, stream_name,
                           seed, trigger)
 
 
 def append_closed_windows(feed: DataFrame, out_dir: str, checkpoint: str,
-                          trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                          trigger: dict = AVAILABLE_NOW, window: str = WINDOW,
+                          watermark: str = WATERMARK) -> StreamingQuery:
     """Append mode: each validated batting window is written once, when the
-    watermark closes it.  Spark's file sink is exactly-once on its own."""
-    windows = batting_window_stream(feed, validated=True, rounded=True)
-    return (windows.writeStream.outputMode("append").format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    watermark closes it.  Micro-batches that close none write nothing."""
+    windows = batting_window_stream(feed, True, True, watermark, window)
+    return _start(windows, append_changes_writer(out_dir), checkpoint, "append", trigger)
 
 
 def replace_with_complete(feed: DataFrame, table_dir: str, checkpoint: str,

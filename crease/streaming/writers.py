@@ -14,10 +14,11 @@ import logging
 import traceback
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crease.sinks.tables import current_path, publish
+from crease.sinks.tables import current_path, path_exists, publish
 from crease.sinks.upsert import upsert
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,14 @@ def append_changes_writer(table_dir: str) -> BatchWriter:
     return write
 
 
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of all micro-batches written so far; none is an empty table.
+    With a ``batch_id`` in ``schema`` it is read from the folder names."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir).select(schema.names)
+
+
 def tolerant(writer: BatchWriter, quarantine_dir: str) -> BatchWriter:
     """Keep the stream alive when ``writer`` fails: the whole micro-batch goes
     to a quarantine table with the batch id and the error text, and the

@@ -81,6 +81,7 @@ STREAM_JOBS = [
     (streams.stream_batting_windows, streams.STREAM_BATTING_WINDOWS_SQL),
     (streams.stream_bowling_windows, windows.BOWLING_WINDOWS_SQL),
     (streams.sink_stream_append, streams.SINK_STREAM_APPEND_SQL),
+    (streams.configured_batting_stream, streams.CONFIGURED_BATTING_STREAM_SQL),
     (streams.sink_stream_overwrite, streams.SINK_STREAM_OVERWRITE_SQL),
     (streams.match_result_feed, matches.MATCH_RESULT_FEED_SQL),
     (streams.read_feed_topic, streams.READ_FEED_TOPIC_SQL),
