@@ -51,9 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'python -m crease list'")
 
     from crease.session import build_session
-    spark = build_session(args.master)
-    if args.checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    shared = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(args.master, extra_conf=shared)
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -235,14 +235,9 @@ def running_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
     return trends.running_strike_rate(table(spark, folder, "window_batting_store"))
 
 
-def read_stored_table_job(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
-    """The stored batting statistics read whole as ``parts`` range scans of
-    window_start (bounds taken from the table's own range)."""
-    path = table_path(folder, "window_batting_store")
-    bounds = spark.read.parquet(path).agg(F.min("window_start"), F.max("window_start")).first()
-    if bounds[0] is None:
-        return read_stored_table(spark, path)
-    return read_stored_table(spark, path, "window_start", parts, bounds[0], bounds[1])
+def read_stored_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored batting statistics read whole; Spark splits the files."""
+    return read_stored_table(spark, table_path(folder, "window_batting_store"))
 
 
 def career_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:

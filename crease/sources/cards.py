@@ -3,7 +3,8 @@
 Columns are selected by header name, never by position, and every cell is
 read as text first: an explicit CSV schema would bind by position.  Empty
 cells become NULL; names keep their exact text (spaces included); numbers
-that are not integers become NULL.  A missing file is an error.
+that are not integers become NULL.  A missing file is an error.  Every line is
+a row, so a large file is read by many tasks; a cell cannot hold a line break.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "PERMISSIVE"}
 

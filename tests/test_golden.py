@@ -368,3 +368,18 @@ def test_merge_statements_for_a_database_table():
     assert pg == ("INSERT INTO career_batting (player_name, career_runs) SELECT player_name, "
                   "career_runs FROM stage ON CONFLICT (player_name) DO UPDATE SET "
                   "career_runs = EXCLUDED.career_runs")
+
+
+def test_a_large_scorecard_file_is_read_by_many_tasks(spark, scratch):
+    from crease.sources.cards import read_batting_card
+    with open(f"{scratch}/card.csv", "w", encoding="utf-8") as out:
+        out.write("runs,name,ballsFaced\n" + '4,"Bo, ""Al""",3\n' * 50_000 + ",,\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        card = read_batting_card(spark, f"{scratch}/card.csv")
+        assert card.rdd.getNumPartitions() > 4
+        assert sorted(map(tuple, card.groupBy(card.columns).count().collect()), key=str) == [
+            ('Bo, "Al"', 4, 3, 50_000), (None, None, None, 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
