@@ -164,3 +164,26 @@ def player_identities(names: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("uses")).alias("less"), "spelling"))["spelling"]
         .alias("player_name"))
     return uses.join(usual, "plain").select("spelling", "player_name", "uses")
+
+
+# --- Result SQL (DuckDB) ----------------------------------------------------
+
+SEASON_TRENDS_SQL = """
+WITH cards AS (
+  SELECT name, season, runs, ballsFaced AS faced, NULL AS wickets, NULL AS conceded, NULL AS bowled
+  FROM batting_card
+  UNION ALL
+  SELECT name, season, NULL, NULL, wickets, conceded, floor(overs) * 6 + (overs - floor(overs)) * 10
+  FROM bowling_card),
+seasons AS (
+  SELECT name AS player_name, season, count(runs) AS innings,
+    CAST(coalesce(sum(runs), 0) AS BIGINT) AS runs, sum(faced) AS faced,
+    CAST(coalesce(sum(wickets), 0) AS BIGINT) AS wickets, coalesce(sum(conceded), 0) AS conceded,
+    CAST(sum(bowled) AS BIGINT) AS bowled
+  FROM cards WHERE name <> '' AND season IS NOT NULL GROUP BY name, season)
+SELECT player_name, season, innings, runs,
+  CASE WHEN faced > 0 THEN runs * 100.0::DOUBLE / faced ELSE 0 END AS strike_rate, wickets,
+  CASE WHEN bowled > 0 THEN conceded * 6.0::DOUBLE / bowled ELSE 0 END AS economy,
+  runs - lag(runs) OVER career AS runs_change, wickets - lag(wickets) OVER career AS wickets_change
+FROM seasons WINDOW career AS (PARTITION BY player_name ORDER BY season)
+"""

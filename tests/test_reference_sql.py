@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.operators import careers, catalogue, decode, matches, replay, reports, trends, \
+from crease.operators import careers, catalogue, decode, matches, replay, reports, season, trends, \
     validate, windows
 from crease.plans import batch, streams
 from crease.sources import stored
@@ -66,6 +66,7 @@ JOBS = [
     (batch.match_summary_quarantine, matches.MATCH_SUMMARY_QUARANTINE_SQL),
     (batch.current_match_state_batch, matches.CURRENT_MATCH_STATE_SQL),
     (batch.player_match_trend, trends.PLAYER_MATCH_TREND_SQL),
+    (batch.season_trends, season.SEASON_TRENDS_SQL),
     (batch.stream_late_data, replay.STREAM_LATE_DATA_SQL),
     (batch.stream_bowling_late_data, replay.STREAM_BOWLING_LATE_DATA_SQL),
     (batch.stream_window_updates, replay.STREAM_WINDOW_UPDATES_SQL),
