@@ -22,13 +22,17 @@ from crease.operators.windows import (
 from crease.plans.batch import VALIDATED_STORE_MERGE_SQL, store_merge_sql
 from crease.plans.tables import feed_file_glob, table_path
 from crease.schemas import (
+    BATTING_STATS,
+    BATTING_STATS_KEY,
     BATTING_TOPIC,
+    BOWLING_STATS,
     BOWLING_STATS_KEY,
     BOWLING_TOPIC,
     MATCH_STATS_TOPIC,
     SUMMARY_TOPIC,
 )
 from crease.session import scratch_dir
+from crease.sinks.changes import read_current
 from crease.sinks.tables import read_table
 from crease.sources.feed import read_feed_stream
 from crease.streaming import jobs
@@ -48,10 +52,8 @@ def _batting_upsert(spark: SparkSession, folder: str, job: str, validated: bool,
     jobs.run(jobs.live_batting_stats(
         _stream(spark, folder, BATTING_TOPIC), f"{work}/window_batting_store",
         f"{work}/checkpoint", seed=seed, validated=validated,
-        quarantine_dir=f"{work}/quarantine" if quarantine else None, stream_name=job))
-    schema = None if seed else jobs.batting_window_stream(
-        _stream(spark, folder, BATTING_TOPIC), validated=validated).schema
-    return read_table(spark, f"{work}/window_batting_store", seed, schema)
+        quarantine_dir=f"{work}/quarantine" if quarantine else None))
+    return read_current(spark, f"{work}/window_batting_store", BATTING_STATS_KEY, BATTING_STATS, seed)
 
 
 def live_batting_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,7 @@ def live_bowling_stats(spark: SparkSession, folder: str) -> DataFrame:
     seed = table_path(folder, "window_bowling_store")
     jobs.run(jobs.live_bowling_stats(_stream(spark, folder, BOWLING_TOPIC),
                                      f"{work}/window_bowling_store", f"{work}/checkpoint", seed))
-    return read_table(spark, f"{work}/window_bowling_store", seed)
+    return read_current(spark, f"{work}/window_bowling_store", BOWLING_STATS_KEY, BOWLING_STATS, seed)
 
 
 def stream_bowling_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +93,8 @@ def stream_bowling_windows(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "stream_bowling_windows")
     windows = jobs.bowling_window_stream(_stream(spark, folder, BOWLING_TOPIC), rounded=False)
     jobs.run(jobs.upsert_windows(windows, f"{work}/windows", BOWLING_STATS_KEY,
-                                 f"{work}/checkpoint", "stream_bowling_windows"))
-    return read_table(spark, f"{work}/windows", schema=windows.schema)
+                                 f"{work}/checkpoint"))
+    return read_current(spark, f"{work}/windows", BOWLING_STATS_KEY, windows.schema)
 
 
 def _closed_windows(spark: SparkSession, folder: str, job: str, **settings: str) -> DataFrame:
@@ -147,7 +149,7 @@ def current_match_state(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run(jobs.match_state_stream(_stream(spark, folder, MATCH_STATS_TOPIC),
                                      f"{work}/match_state", f"{work}/checkpoint"))
     schema = current_state(decode_match_stats(_stream(spark, folder, MATCH_STATS_TOPIC))).schema
-    return read_table(spark, f"{work}/match_state", schema=schema)
+    return read_current(spark, f"{work}/match_state", ["match_id"], schema)
 
 
 def timed_trigger_batting_stream(spark: SparkSession, folder: str,

@@ -1,15 +1,14 @@
 """Stored tables as immutable versions, published without overwriting a path
 that is being read.
 
-A table is a folder of version folders ``v00000001``, ``v00000002``, ...
-(optionally tagged, ``v00000003-<tag>``).  A version is committed once Spark
-has written its ``_SUCCESS`` marker; readers take the newest committed
-version, or a seed path (the snapshot the table started from) when none
-exists.  Writing a new version never touches the one being read, so a job
-can read a table, merge into it and publish the result in one plan.  A
-writer that races another for the same version number fails instead of
-interleaving files.  Old versions are kept; retention is an operational
-choice outside these jobs.
+A table is a folder of version folders ``v00000001``, ``v00000002``, ...  A
+version is committed once Spark has written its ``_SUCCESS`` marker; readers
+take the newest committed version, or a seed path (the snapshot the table
+started from) when none exists.  Writing a new version never touches the one
+being read, so a job can read a table, merge into it and publish the result in
+one plan.  A writer that races another for the same version number fails
+instead of interleaving files.  Old versions are kept; retention is an
+operational choice outside these jobs.
 
 File-system access goes through the Hadoop FileSystem of the session, so
 the same code works on HDFS, object stores and local disks.
@@ -21,49 +20,41 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})(?:-(.+))?$")
+_VERSION = re.compile(r"v\d{8}")
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str | None, bool]]:
-    """(number, tag, committed) of every version folder, oldest first."""
-    fs, p, jvm = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if not m:
-            continue
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        found.append((int(m.group(1)), m.group(2), bool(done)))
-    return sorted(found)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def _version_path(table_dir: str, number: int, tag: str | None) -> str:
-    return f"{table_dir.rstrip('/')}/v{number:08d}" + (f"-{tag}" if tag else "")
+def versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the version folders, newest first, committed or not."""
+    return sorted(filter(_VERSION.fullmatch, folder_names(spark, table_dir)), reverse=True)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the newest committed version.  Markers are looked up from the
+    newest folder on, so old versions cost no more than their names."""
+    return next((v for v in versions(spark, table_dir)
+                 if path_exists(spark, f"{table_dir}/{v}/_SUCCESS")), None)
 
 
 def current_path(spark: SparkSession, table_dir: str, seed: str | None = None) -> str | None:
     """Path of the newest committed version, else ``seed``."""
-    committed = [v for v in versions(spark, table_dir) if v[2]]
-    if committed:
-        number, tag, _ = committed[-1]
-        return _version_path(table_dir, number, tag)
-    return seed
+    version = current_version(spark, table_dir)
+    return f"{table_dir}/{version}" if version else seed
 
 
 def read_table(spark: SparkSession, table_dir: str, seed: str | None = None,
@@ -78,14 +69,7 @@ def read_table(spark: SparkSession, table_dir: str, seed: str | None = None,
     return reader.parquet(path)
 
 
-def has_tag(spark: SparkSession, table_dir: str, tag: str) -> bool:
-    """Whether a committed version carries ``tag`` (used for idempotent
-    stream writes: the tag names the query and micro-batch)."""
-    return any(t == tag and done for _, t, done in versions(spark, table_dir))
-
-
-def publish(df: DataFrame, table_dir: str, tag: str | None = None,
-            partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table and return its path.
 
     The write replaces the table as a whole for readers: they see either the
@@ -93,10 +77,8 @@ def publish(df: DataFrame, table_dir: str, tag: str | None = None,
     the version out in folders per value, so readers filtering on those
     columns skip the other folders.
     """
-    spark = df.sparkSession
-    existing = versions(spark, table_dir)
-    number = (existing[-1][0] + 1) if existing else 1
-    path = _version_path(table_dir, number, tag)
+    newest = next(iter(versions(df.sparkSession, table_dir)), "v0")
+    path = f"{table_dir}/v{int(newest[1:]) + 1:08d}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

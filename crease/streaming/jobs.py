@@ -93,12 +93,12 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
                for op in progress.get("stateOperators", []))
 
 
-def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str, stream_name: str,
+def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str,
                    seed: str | None = None, trigger: dict = AVAILABLE_NOW,
                    quarantine_dir: str | None = None) -> StreamingQuery:
     """Keep a statistics table current: update mode, each micro-batch merged
     by key (optionally diverting failed writes to ``quarantine_dir``)."""
-    writer = upsert_writer(table_dir, keys, stream_name, seed)
+    writer = upsert_writer(table_dir, keys, seed)
     if quarantine_dir:
         writer = tolerant(writer, quarantine_dir)
     return _start(windows, writer, checkpoint, "update", trigger)
@@ -106,25 +106,23 @@ def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str, st
 
 def live_batting_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
                        validated: bool = False, trigger: dict = AVAILABLE_NOW,
-                       quarantine_dir: str | None = None,
-                       stream_name: str = "batting-stats", window: str = WINDOW,
+                       quarantine_dir: str | None = None, window: str = WINDOW,
                        watermark: str = WATERMARK) -> StreamingQuery:
     """Batting windows from a feed stream upserted into the batting
     statistics table, with the rate rounded to hundredths."""
     windows = batting_window_stream(feed, validated, True, watermark, window)
-    return upsert_windows(windows, table_dir, BATTING_STATS_KEY, checkpoint, stream_name,
-                          seed, trigger, quarantine_dir)
+    return upsert_windows(windows, table_dir, BATTING_STATS_KEY, checkpoint, seed,
+                          trigger, quarantine_dir)
 
 
 def live_bowling_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
-                       trigger: dict = AVAILABLE_NOW,
-                       stream_name: str = "bowling-stats", window: str = WINDOW,
+                       trigger: dict = AVAILABLE_NOW, window: str = WINDOW,
                        watermark: str = WATERMARK) -> StreamingQuery:
     """Bowling windows from a feed stream upserted into the bowling
     statistics table, with economy rounded to hundredths."""
     windows = bowling_window_stream(feed, True, watermark, window)
-    return upsert_windows(windows, table_dir, BOWLING_STATS_KEY, checkpoint, stream_name,
-                          seed, trigger)
+    return upsert_windows(windows, table_dir, BOWLING_STATS_KEY, checkpoint, seed,
+                          trigger)
 
 
 def append_closed_windows(feed: DataFrame, out_dir: str, checkpoint: str,
@@ -137,14 +135,13 @@ def append_closed_windows(feed: DataFrame, out_dir: str, checkpoint: str,
 
 
 def replace_with_complete(feed: DataFrame, table_dir: str, checkpoint: str,
-                          trigger: dict = AVAILABLE_NOW,
-                          stream_name: str = "batting-complete") -> StreamingQuery:
+                          trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Complete mode: each non-empty micro-batch replaces the table with the
     full window aggregate.  (Never paired with update mode, which would keep
     only the last batch's changed windows.)"""
     events = validated_batting(decode_batting(feed))
     windows = batting_totals(events, rounded=True)
-    return _start(windows, replace_writer(table_dir, stream_name), checkpoint, "complete", trigger)
+    return _start(windows, replace_writer(table_dir), checkpoint, "complete", trigger)
 
 
 def changed_windows_per_trigger(feed: DataFrame, out_dir: str, checkpoint: str,
@@ -175,12 +172,11 @@ def raw_topic_copy(feed: DataFrame, out_dir: str, checkpoint: str,
 
 
 def match_state_stream(feed: DataFrame, table_dir: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW,
-                       stream_name: str = "match-state") -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keep the latest snapshot of every match current: streaming state per
     match, each changed match upserted into the table."""
     state = current_match_state(decode_match_stats(feed))
-    return _start(state, upsert_writer(table_dir, ["match_id"], stream_name), checkpoint,
+    return _start(state, upsert_writer(table_dir, ["match_id"]), checkpoint,
                   "update", trigger)
 
 

@@ -1,9 +1,9 @@
 """``foreachBatch`` writers for streaming statistics tables.
 
 Update mode emits the whole current totals of every window that changed in
-a micro-batch, so merging a batch into the stored table by key is safe to
-repeat.  A batch replayed after a failure (Spark's sink guarantee is
-at-least-once) is merged or replaced again, and appended rows go to a folder
+a micro-batch, so putting a batch in place of the stored rows by key is safe
+to repeat.  A batch replayed after a failure (Spark's sink guarantee is
+at-least-once) is put in place again, and appended rows go to a folder
 of their own that a replay overwrites.  Every micro-batch runs to its end,
 because that is what saves its state; only then do empty ones write nothing.
 """
@@ -18,44 +18,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crease.sinks.tables import current_path, path_exists, publish
-from crease.sinks.upsert import upsert
+from crease.sinks.changes import append_changes
+from crease.sinks.tables import path_exists, publish
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def upsert_writer(table_dir: str, keys: Sequence[str], stream_name: str,
-                  seed: str | None = None) -> BatchWriter:
-    """Merge each non-empty micro-batch into the table by ``keys``."""
+def upsert_writer(table_dir: str, keys: Sequence[str], seed: str | None = None) -> BatchWriter:
+    """Put the rows of each non-empty micro-batch in place of those of the
+    same ``keys``; :func:`crease.sinks.changes.read_current` reads the table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"{stream_name}-b{batch_id}"
         batch = batch.persist()
         try:
-            if not batch.count():
-                return
-            base = current_path(spark, table_dir, seed)
-            if base is None:
-                merged = batch
-            else:
-                merged = upsert(spark.read.parquet(base), batch, keys, check_keys=False)
-            publish(merged, table_dir, tag)
+            if batch.count():
+                append_changes(batch, table_dir, keys, seed)
         finally:
             batch.unpersist()
     return write
 
 
-def replace_writer(table_dir: str, stream_name: str) -> BatchWriter:
+def replace_writer(table_dir: str) -> BatchWriter:
     """Replace the whole table with each non-empty micro-batch (complete mode)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"{stream_name}-b{batch_id}"
         batch = batch.persist()
         try:
             if batch.count():
-                publish(batch, table_dir, tag)
+                publish(batch, table_dir)
         finally:
             batch.unpersist()
     return write

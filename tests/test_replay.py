@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from crease.functions.columns import rate_hundredths
-from crease.schemas import BATTING_STATS_KEY, FEED
+from crease.schemas import BATTING_STATS, BATTING_STATS_KEY, FEED
 from crease.sinks.reports import plain_numbers
-from crease.sinks.tables import read_table
+from crease.sinks.changes import append_changes, read_current
+from crease.sinks.tables import versions
 from crease.streaming import jobs
 from crease.streaming.writers import upsert_writer
 
@@ -31,7 +33,7 @@ def stream(spark, folder):
 def test_restart_after_a_failure_between_publishing_and_commit(spark, scratch):
     feed, table, checkpoint = (f"{scratch}/{x}" for x in ("feed", "table", "checkpoint"))
     add_balls(spark, feed, "A", 0)
-    write = upsert_writer(table, BATTING_STATS_KEY, "s")
+    write = upsert_writer(table, BATTING_STATS_KEY)
 
     def failing(batch, batch_id):
         write(batch, batch_id)
@@ -42,8 +44,8 @@ def test_restart_after_a_failure_between_publishing_and_commit(spark, scratch):
                              jobs.AVAILABLE_NOW))
     add_balls(spark, feed, "B", 1)
     for _ in range(2):
-        jobs.run(jobs.upsert_windows(stream(spark, feed), table, BATTING_STATS_KEY, checkpoint, "s"))
-    rows = {(r.player_name, r.total_runs) for r in read_table(spark, table).collect()}
+        jobs.run(jobs.upsert_windows(stream(spark, feed), table, BATTING_STATS_KEY, checkpoint))
+    rows = {(r.player_name, r.total_runs) for r in read_current(spark, table, BATTING_STATS_KEY, BATTING_STATS).collect()}
     assert rows == {("A", 4), ("B", 4)}
 
 
@@ -53,15 +55,45 @@ def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, scratch):
         feed = f"{scratch}/feed{name}"
         add_balls(spark, feed, name, 0)
         jobs.run(jobs.upsert_windows(stream(spark, feed), table, BATTING_STATS_KEY,
-                                     f"{scratch}/c{name}", "s"))
+                                     f"{scratch}/c{name}"))
         jobs.run(jobs.changed_windows_per_trigger(
             spark.readStream.schema(FEED).parquet(feed), changes, f"{scratch}/d{name}",
             jobs.AVAILABLE_NOW))
-    for found in (read_table(spark, table), spark.read.parquet(changes)):
+    for found in (read_current(spark, table, BATTING_STATS_KEY, BATTING_STATS), spark.read.parquet(changes)):
         assert {r.player_name for r in found.collect()} == {"A", "B"}
     assert "batch_id" in spark.read.parquet(changes).columns
 
 
+def files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_changes_leave_stored_files_alone_until_they_are_folded_in(spark, scratch):
+    table, schema = f"{scratch}/table", "name string, runs long"
+    seed = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], schema)
+    seed.write.parquet(f"{scratch}/seed")
+
+    def current():
+        rows = read_current(spark, table, ["name"], seed.schema, f"{scratch}/seed").collect()
+        return sorted((str(r.name), r.runs) for r in rows)
+
+    assert current() == [("A", 1), ("A", 2), ("B", 3), ("None", 4)]
+    expected = {"B": 3}
+    for number, change in enumerate([[("A", 5), (None, 6)], [("A", 7)], [("C", 8)], [("A", 9)]], 1):
+        before = files(scratch)
+        append_changes(spark.createDataFrame(change, schema).coalesce(1), table, ["name"],
+                       f"{scratch}/seed", fold_after=3)
+        assert before.items() <= files(scratch).items()
+        if number != 3:
+            assert len(files(scratch)) - len(before) <= 2
+        expected |= {str(name): runs for name, runs in change}
+        assert current() == sorted(expected.items())
+    assert versions(spark, table) == ["v00000001"]
+    # A version whose writer died has no marker: its table and changes still count.
+    Path(f"{table}/v00000002").mkdir()
+    assert current() == sorted(expected.items())
+
+
 def test_rates_round_from_the_exact_quotient(spark):
     row = spark.range(1).select(rate_hundredths(F.lit(333351), F.lit(1000003)).alias("a"),
                                 rate_hundredths(F.lit(201), F.lit(20000)).alias("b"),

@@ -15,7 +15,7 @@ from crease.operators.replay import dropped_late_rows, window_updates
 from crease.operators.decode import decode_batting
 from crease.operators.validate import validated_batting
 from crease.schemas import BATTING_STATS, BATTING_STATS_KEY, FEED
-from crease.sinks.tables import read_table, versions
+from crease.sinks.changes import read_current
 from crease.sources.feed import read_feed_stream
 from crease.streaming import jobs
 from crease.streaming.writers import tolerant, upsert_writer
@@ -125,6 +125,10 @@ def test_append_mode_writes_closed_windows_once(spark, scratch):
     assert got == [("00:00", "A", 7, 3), ("00:15", "B", 6, 1)]
 
 
+def stats(spark, table, seed=None):
+    return read_current(spark, table, BATTING_STATS_KEY, BATTING_STATS, seed)
+
+
 def _store_rows(df):
     return sorted((r.window_start.strftime("%H:%M"), r.player_name, r.total_runs, r.balls_faced,
                    r.strike_rate) for r in df.collect())
@@ -140,7 +144,7 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
     write_batches(spark, f"{scratch}/once", BATCHES)
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/once"), f"{scratch}/t1",
                                      f"{scratch}/ck1", seed=seed, validated=True))
-    uninterrupted = _store_rows(read_table(spark, f"{scratch}/t1"))
+    uninterrupted = _store_rows(stats(spark, f"{scratch}/t1", seed))
 
     write_batches(spark, f"{scratch}/twice", BATCHES[:2])
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
@@ -148,7 +152,7 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
     write_batches(spark, f"{scratch}/twice", BATCHES[2:], first_index=2, first_offset=5)
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
                                      f"{scratch}/ck2", seed=seed, validated=True))
-    resumed = _store_rows(read_table(spark, f"{scratch}/t2"))
+    resumed = _store_rows(stats(spark, f"{scratch}/t2", seed))
     assert resumed == uninterrupted
     assert uninterrupted == [("00:00", "A", 7, 3, Decimal("233.33")),
                              ("00:15", "B", 6, 1, Decimal("600.00")),
@@ -160,13 +164,11 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame([(T0, T0 + dt.timedelta(minutes=15), "A", 4, 2, None)],
                                   BATTING_STATS)
-    write = upsert_writer(f"{scratch}/t", BATTING_STATS_KEY, "s")
+    write = upsert_writer(f"{scratch}/t", BATTING_STATS_KEY)
     write(batch, 0)
     write(batch, 0)
     write(batch.limit(0), 1)
-    assert read_table(spark, f"{scratch}/t").collect() == batch.collect()
-    assert len(versions(spark, f"{scratch}/t")) == 2
-    assert read_table(spark, f"{scratch}/t").count() == 1
+    assert stats(spark, f"{scratch}/t").collect() == batch.collect()
 
 
 def test_failed_writes_are_quarantined_and_the_stream_goes_on(spark, scratch):
@@ -212,7 +214,7 @@ def test_resumed_batch_runs_under_the_watermark_recorded_before_the_stop(spark,
     run()
     write_batches(spark, f"{scratch}/src", [[("A", 2, "05:00")]], first_index=1, first_offset=2)
     run()
-    rows = _store_rows(read_table(spark, f"{scratch}/t"))
+    rows = _store_rows(stats(spark, f"{scratch}/t"))
     assert rows == [("00:00", "A", 6, 2, Decimal("300.00")), ("00:45", "B", 6, 1, Decimal("600.00"))]
 
 
