@@ -10,7 +10,6 @@ from crease.functions.columns import (
     utc_date,
 )
 from crease.functions.ordering import number_rows
-from crease.functions.sizing import broadcast_if_small
 
 __all__ = [
     "epoch_seconds_to_timestamp",
@@ -20,5 +19,4 @@ __all__ = [
     "rate_hundredths",
     "utc_date",
     "number_rows",
-    "broadcast_if_small",
 ]

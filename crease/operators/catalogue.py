@@ -66,15 +66,27 @@ def filter_players_by_role(roles: DataFrame) -> DataFrame:
     return roles.select(F.explode(disciplines).alias("discipline"), "player_name", "role")
 
 
-def parse_picks(selections: DataFrame) -> DataFrame:
-    """Typed pick lists to (selection_id, pick_no): split on commas, trim
-    spaces, keep items made of digits only, count each number once."""
+def _numbers(selections: DataFrame) -> DataFrame:
+    """(selection_id, item, pick_no) of every typed item made of digits only."""
     items = selections.select("selection_id", F.explode(F.split(F.coalesce(
         F.col("picks"), F.lit("")), ",")).alias("item"))
     items = items.select("selection_id", F.trim(F.col("item")).alias("item"))
-    numbers = items.where(F.col("item").rlike("^[0-9]+$")).select(
-        "selection_id", F.col("item").try_cast("long").alias("pick_no"))
-    return numbers.where(F.col("pick_no").isNotNull()).distinct()
+    return items.where(F.col("item").rlike("^[0-9]+$")).withColumn(
+        "pick_no", F.col("item").try_cast("long"))
+
+
+def parse_picks(selections: DataFrame) -> DataFrame:
+    """Typed pick lists to (selection_id, pick_no): split on commas, trim
+    spaces, keep items made of digits only, count each number once."""
+    return _numbers(selections).where(F.col("pick_no").isNotNull()).select(
+        "selection_id", "pick_no").distinct()
+
+
+def oversized_picks(selections: DataFrame) -> DataFrame:
+    """(selection_id, pick) of the numbers too large for a catalogue number,
+    as typed."""
+    return _numbers(selections).where(F.col("pick_no").isNull()).select(
+        "selection_id", F.col("item").alias("pick")).distinct()
 
 
 def select_players(selections: DataFrame, catalogue: DataFrame) -> DataFrame:

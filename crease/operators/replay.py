@@ -16,8 +16,8 @@ the default rule.
 
 The per-hour table has one row per hour that holds messages, so it grows
 with the time the feed spans rather than with its volume; the running
-maximum over it is a single small window, and the result is broadcast back
-after a check of its size.
+maximum over it is a single small window, and Spark picks the join that
+brings the result back by its size.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import hour_start, utc_date
-from crease.functions.sizing import broadcast_if_small
 from crease.operators.decode import BOWLING_ROWS_CTE, VALIDATED_ROWS_CTE
 from crease.session import checkpoint_root
 
@@ -70,7 +69,7 @@ def classify_late_rows(validated: DataFrame, delay_seconds: int = DELAY_SECONDS,
     marks = watermark_by_batch(validated, delay_seconds, lag_batches)
     rows = (validated.withColumn("batch_start", hour_start("received_at"))
             .withColumn("window_start", _window_start("event_time", window_seconds)))
-    rows = rows.join(broadcast_if_small(marks), "batch_start", "left")
+    rows = rows.join(marks, "batch_start", "left")
     late = _late(F.col("window_start"), F.col("watermark"), window_seconds)
     return rows.withColumn("accepted", F.col("event_time").isNotNull() & ~late)
 
@@ -97,14 +96,18 @@ def classify_window_cells(validated: DataFrame, delay_seconds: int = DELAY_SECON
     cells = cells.checkpoint(eager=True)
     hourly = cells.groupBy("batch_start").agg(F.max("_max_event").alias("_max_event"))
     marks = _watermarks(hourly, delay_seconds, lag_batches)
-    classified = cells.drop("_max_event").join(broadcast_if_small(marks), "batch_start", "left")
+    classified = cells.drop("_max_event").join(marks, "batch_start", "left")
     return classified.withColumn("accepted",
                              ~_late(F.col("window_start"), F.col("watermark"), window_seconds))
 
 
 def dropped_late_rows(validated: DataFrame) -> DataFrame:
-    """One row per message occurrence the watermark drops."""
-    classified = classify_late_rows(validated)
+    """One row per message occurrence the watermark drops.  The watermarks and
+    the rows both read the decoded positions and times, which are checkpointed,
+    so each message is parsed once."""
+    checkpoint_root(validated.sparkSession)
+    times = validated.select("partition_no", "msg_offset", "received_at", "event_time").checkpoint()
+    classified = classify_late_rows(times)
     return classified.where(F.col("event_time").isNotNull() & ~F.col("accepted")).select(
         "partition_no", "msg_offset", "event_time", "window_start", "watermark")
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.catalogue import ELIGIBLE, select_players
+from crease.operators.catalogue import ELIGIBLE, oversized_picks, select_players
+from crease.session import checkpoint_root
 
 TOP_K = 10
 
@@ -101,15 +102,20 @@ def wicket_efficiency_baseline(careers: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _selection_report(selections: DataFrame, catalogue: DataFrame, careers: DataFrame,
                       discipline: str, name: str, measure: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """Rows (selection_id, <career row>) per selection plus the unknown picks.
+    """Rows (selection_id, <career row>) per selection plus the unknown picks
+    (selection_id, pick) as text.
 
     A selection without any known pick (empty input or only unknown numbers)
     gets the k leaders instead; one with known picks but nobody eligible gets
-    no rows.
+    no rows.  The picks are resolved once and kept in the session's checkpoint
+    folder, since three steps read them.
     """
     chosen = selections.where(F.col("discipline") == F.lit(discipline))
-    resolved = select_players(chosen, catalogue)
-    unknown = resolved.where(~F.col("known")).select("selection_id", "pick_no")
+    checkpoint_root(selections.sparkSession)
+    resolved = select_players(chosen, catalogue).checkpoint()
+    unknown = resolved.where(~F.col("known")).select(
+        "selection_id", F.col("pick_no").cast("string").alias("pick")).unionByName(
+        oversized_picks(chosen))
     with_known = resolved.groupBy("selection_id").agg(F.max("known").alias("_any_known"))
     defaults = (chosen.select("selection_id").distinct()
                 .join(with_known, "selection_id", "left")
@@ -117,12 +123,14 @@ def _selection_report(selections: DataFrame, catalogue: DataFrame, careers: Data
                 .select("selection_id"))
     leaders = careers.orderBy(F.col(measure).desc_nulls_last(),
                               F.col(name).asc_nulls_last()).limit(k)
-    # The k leaders travel as one bounded array per default selection.
-    leader_list = leaders.select(F.collect_list(F.col(name)).alias("names")).scalar()
-    default_rows = defaults.select("selection_id", F.explode(leader_list).alias(name))
+    # The k leaders' rows travel as one bounded array, so that the many
+    # default selections don't all join the careers on the same few names.
+    leader_rows = leaders.select(F.collect_list(F.struct(*careers.columns))).scalar()
+    default_rows = defaults.select("selection_id", F.explode(leader_rows).alias("leader")).select(
+        "selection_id", "leader.*")
     picked = (resolved.where(F.col("known") & F.col("role").isin(*ELIGIBLE[discipline]))
               .select("selection_id", F.col("player_name").alias(name)))
-    rows = picked.unionByName(default_rows).join(careers, name)
+    rows = picked.join(careers, name).unionByName(default_rows)
     order = [F.col(measure).desc_nulls_last(), F.col(name).asc_nulls_last()]
     rows = rows.withColumn("position", F.row_number().over(
         Window.partitionBy("selection_id").orderBy(*order)).cast("int"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.sizing import BROADCAST_ROW_LIMIT
 from crease.schemas import FEED
 from crease.sinks.tables import path_exists
 
@@ -24,14 +23,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The whole feed archive as a batch DataFrame.
 
     Parsing JSON is the costly step of every feed job and runs in the scan's
-    tasks.  An archive stored as a few large row groups gives fewer scan
-    tasks than the cluster has cores; such a scan is spread round-robin over
-    the default parallelism first.  A large archive splits into far more
-    tasks than that and is read as it is.
+    tasks.  A scan that would leave three quarters of the cores idle, such as
+    that of a file with one large row group, is spread over all of them first;
+    otherwise the shuffle would cost more than it gains.
     """
     feed = spark.read.schema(FEED).parquet(path)
     parallelism = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < parallelism:
+    if 4 * feed.rdd.getNumPartitions() <= parallelism:
         feed = feed.repartition(parallelism)
     return feed
 
@@ -39,8 +37,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
                      starting_offsets: str = "earliest",
-                     start_marker: str | None = None,
-                     min_partitions: int | None = None) -> DataFrame:
+                     start_marker: str | None = None) -> DataFrame:
     """Replay a feed archive folder as a stream.
 
     ``file_glob`` restricts the files read (for example one table file in a
@@ -48,9 +45,7 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
     added after the first start: the highest offset of every (topic,
     partition) present at that moment is stored at ``start_marker`` (keep it
     beside the query's checkpoint) and later starts reuse it, so a restart
-    neither skips nor repeats messages.  ``min_partitions`` spreads each
-    micro-batch over at least that many tasks before the messages are
-    parsed (a micro-batch of a few files would otherwise parse in a few tasks).
+    neither skips nor repeats messages.
     """
     reader = spark.readStream.schema(FEED)
     if file_glob:
@@ -60,8 +55,6 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
     stream = reader.parquet(folder)
     if topic:
         stream = stream.where(F.col("topic") == F.lit(topic))
-    if min_partitions:
-        stream = stream.repartition(min_partitions)
     if starting_offsets == "earliest":
         return stream
     if starting_offsets != "latest":
@@ -79,8 +72,7 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
          .write.mode("errorifexists").parquet(start_marker))
     # One row per (topic, partition) of the broker.
     marks = spark.read.parquet(start_marker)
-    joined = stream.join(F.broadcast(marks) if marks.count() <= BROADCAST_ROW_LIMIT else marks,
-                         ["topic", "partition_no"], "left")
+    joined = stream.join(marks, ["topic", "partition_no"], "left")
     return joined.where(F.col("start_offset").isNull()
                         | (F.col("msg_offset") > F.col("start_offset"))).drop("start_offset")
 

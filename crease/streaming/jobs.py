@@ -27,6 +27,7 @@ from crease.operators.matches import current_match_state, result_line
 from crease.operators.validate import validated_batting
 from crease.operators.windows import WATERMARK, WINDOW, batting_totals, bowling_totals
 from crease.schemas import BATTING_STATS_KEY, BOWLING_STATS_KEY
+from crease.session import DEFAULT_CONF
 from crease.streaming.writers import (
     append_changes_writer,
     replace_writer,
@@ -54,7 +55,8 @@ def bowling_window_stream(feed: DataFrame, rounded: bool = True, watermark: str
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STARTING = Lock()  # a query starting meanwhile would take the setting over
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STARTING = Lock()  # a query starting meanwhile would take the settings over
 
 
 def _start(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict,
@@ -64,17 +66,22 @@ def _start(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict,
     if name:
         w = w.queryName(name)
     # In update mode a batch without new data emits nothing; it would only
-    # evict expired state, which the next data batch does anyway.  The query
-    # keeps the setting it was started with, so the session's is restored.
+    # evict expired state, which the next data batch does anyway.  State lies
+    # in RocksDB, so it may outgrow the executors' memory.  The query keeps the
+    # settings it was started with, so the session's are restored.
     conf = df.sparkSession.conf
+    settings = {STATE_STORE: DEFAULT_CONF[STATE_STORE]}
+    if mode == "update":
+        settings[NO_DATA_BATCHES] = "false"
     with _STARTING:
-        before = conf.get(NO_DATA_BATCHES, "true")
-        if mode == "update":
-            conf.set(NO_DATA_BATCHES, "false")
+        before = {key: conf.get(key) for key in settings}
         try:
+            for key, value in settings.items():
+                conf.set(key, value)
             return w.start()
         finally:
-            conf.set(NO_DATA_BATCHES, before)
+            for key, value in before.items():
+                conf.set(key, value)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

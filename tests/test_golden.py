@@ -240,13 +240,13 @@ def test_scout_report_defaults_and_empty_selections(spark):
     cat = catalogue.numbered_catalogue(catalogue.player_roles(bat, bowl))
     # catalogue: 1 A batsman, 2 C bowler, 3 B all-rounder
     picks = spark.createDataFrame(
-        [(1, "batting", "2"), (2, "batting", "77"), (3, "bowling", "3,2"), (4, "batting", "3,1")],
+        [(1, "batting", "2"), (2, "batting", "77,99999999999999999999"), (3, "bowling", "3,2"), (4, "batting", "3,1")],
         "selection_id long, discipline string, picks string")
     rows, unknown = reports.scout_batting_report(picks, cat, bat)
     got = sorted((r.selection_id, r.position, r.player) for r in rows.collect())
     # 1: a bowler only -> no rows; 2: unknown only -> leaders; 4: B then A
     assert got == [(2, 1, "B"), (2, 2, "A"), (4, 1, "B"), (4, 2, "A")]
-    assert [tuple(r) for r in unknown.collect()] == [(2, 77)]
+    assert sorted(tuple(r) for r in unknown.collect()) == [(2, "77"), (2, "99999999999999999999")]
     brows, _ = reports.scout_bowling_report(picks, cat, bowl)
     got = sorted((r.selection_id, r.position, r.bowler, r.wicket_efficiency) for r in brows.collect())
     assert got == [(3, 1, "C", None), (3, 2, "B", 2.0)]
