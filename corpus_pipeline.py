@@ -35,13 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it; rows of one id
+    are taken alike."""
     rows, _ = jobs.mixed(docs.select("doc_id", "source", jobs.word_count("text").alias("size")))
-    taken = rows.where("copies > 0").select(
-        F.col("id").alias("taken_id"), "copies").dropDuplicates(["taken_id"])
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    taken = rows.where("copies > 0").groupBy("id").agg(F.max("copies").alias("copies")).select(
+        "id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])).select(
+        *(docs[c] for c in docs.columns))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
