@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.columns import overs_to_balls, ratio
+from crease.functions.columns import overs_to_balls, rate_hundredths, ratio
 from crease.operators.careers import named_card_rows
-from crease.operators.decode import decode_batting, decode_bowling, decode_match_stats, \
-    decode_match_summaries
+from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, decode_batting, \
+    decode_bowling, decode_match_stats, decode_match_summaries
 from crease.operators.matches import current_match_state
 from crease.operators.validate import validated_batting
+from crease.operators.windows import half_up_sql
 
 MESSAGE = ["topic", "partition_no", "msg_offset"]
 
@@ -67,6 +68,28 @@ def combined_careers(batting_card: DataFrame, bowling_card: DataFrame,
                     _rate("runs_conceded", "balls_bowled", 6).alias("economy")))
 
 
+def live_scorecard(feed: DataFrame) -> DataFrame:
+    """Each player's batting and bowling in each match, from both ball topics
+    of a feed table or stream.
+
+    Messages without match or name are left out, as are batting messages
+    without runs or balls.  A message read twice counts once however far apart
+    the copies are, so a stream remembers the position of every message.
+    """
+    batted = validated_batting(decode_batting(feed)).select(
+        *MESSAGE, "match_id", "player_name", "runs", F.col("balls").alias("balls_faced"))
+    bowled = decode_bowling(feed).select(
+        *MESSAGE, "match_id", F.col("bowler_name").alias("player_name"), "wickets",
+        "runs_conceded", F.lit(1).alias("balls_bowled"))
+    totals = (_union([batted, bowled]).where("match_id IS NOT NULL AND player_name IS NOT NULL")
+              .dropDuplicates(MESSAGE).groupBy("match_id", "player_name")
+              .agg(*(_total(c).alias(c) for c in (
+                  "runs", "balls_faced", "wickets", "runs_conceded", "balls_bowled"))))
+    return totals.select("match_id", "player_name", "runs", "balls_faced",
+                         rate_hundredths("runs", "balls_faced").alias("strike_rate"), "wickets",
+                         "runs_conceded", "balls_bowled")
+
+
 def season_trends(batting_card: DataFrame, bowling_card: DataFrame) -> DataFrame:
     """Each player's figures per season, with the change in runs and wickets
     since the last season they are found in (null in the first)."""
@@ -187,3 +210,23 @@ SELECT player_name, season, innings, runs,
   runs - lag(runs) OVER career AS runs_change, wickets - lag(wickets) OVER career AS wickets_change
 FROM seasons WINDOW career AS (PARTITION BY player_name ORDER BY season)
 """
+
+LIVE_SCORECARD_SQL = (
+    "WITH " + BATTING_ROWS_CTE + ",\n" + BOWLING_ROWS_CTE + """,
+balls AS (
+  SELECT DISTINCT 'batting' AS topic, partition_no, msg_offset, match_id, player_name,
+    greatest(runs, 0) AS runs, greatest(balls, 1) AS faced, NULL AS wickets, NULL AS conceded, 0 AS bowled
+  FROM batting_rows WHERE runs IS NOT NULL AND balls IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'bowling', partition_no, msg_offset, match_id, bowler_name, NULL, NULL, wickets,
+    runs_conceded, 1
+  FROM bowling_rows),
+totals AS (
+  SELECT match_id, player_name, CAST(coalesce(sum(runs), 0) AS BIGINT) AS runs,
+    CAST(coalesce(sum(faced), 0) AS BIGINT) AS balls_faced,
+    CAST(coalesce(sum(wickets), 0) AS BIGINT) AS wickets,
+    CAST(coalesce(sum(conceded), 0) AS BIGINT) AS runs_conceded,
+    CAST(sum(bowled) AS BIGINT) AS balls_bowled
+  FROM balls WHERE match_id IS NOT NULL AND player_name IS NOT NULL GROUP BY 1, 2)
+SELECT match_id, player_name, runs, balls_faced, """ + half_up_sql("runs", "balls_faced")
+    + """ AS strike_rate, wickets, runs_conceded, balls_bowled FROM totals""")

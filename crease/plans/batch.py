@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crease.operators import careers as car
 from crease.operators import catalogue as cat
 from crease.operators import reports as rep
-from crease.operators import replay, season, trends
+from crease.operators import forecast, replay, season, trends
 from crease.operators import windows as win
 from crease.operators.decode import (
     decode_batting,
@@ -88,6 +88,11 @@ def season_trends(spark: SparkSession, folder: str) -> DataFrame:
                                 table(spark, folder, "bowling_card"))
 
 
+def runs_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs to expect of every innings of the latest season on the scorecard."""
+    return forecast.runs_forecast(table(spark, folder, "batting_card"))
+
+
 def team_standings(spark: SparkSession, folder: str) -> DataFrame:
     """The season's table of teams from the match summaries."""
     return season.team_standings(feed(spark, folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from crease.operators import season
 from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, VALIDATED_ROWS_CTE, \
     decode_match_stats
 from crease.operators.matches import current_match_state as current_state
@@ -39,7 +40,7 @@ from crease.streaming import jobs
 from crease.streaming.writers import read_batches
 
 
-def _stream(spark: SparkSession, folder: str, topic: str, starting: str = "earliest",
+def _stream(spark: SparkSession, folder: str, topic: str | None = None, starting: str = "earliest",
             marker: str | None = None) -> DataFrame:
     return read_feed_stream(spark, folder, topic=topic, file_glob=feed_file_glob(),
                             starting_offsets=starting, start_marker=marker)
@@ -152,6 +153,15 @@ def current_match_state(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, f"{work}/match_state", ["match_id"], schema)
 
 
+def live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard of every match, kept current from both ball topics."""
+    work = scratch_dir(spark, "live_scorecard")
+    stream = _stream(spark, folder)
+    jobs.run(jobs.live_scorecard(stream, f"{work}/scorecard", f"{work}/checkpoint"))
+    return read_current(spark, f"{work}/scorecard", jobs.SCORECARD_KEY,
+                        season.live_scorecard(stream).schema)
+
+
 def timed_trigger_batting_stream(spark: SparkSession, folder: str,
                                  interval: str = "5 seconds") -> DataFrame:
     """The validated batting window stream on a processing-time trigger; the

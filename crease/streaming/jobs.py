@@ -17,6 +17,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crease.operators import season
 from crease.operators.decode import (
     decode_batting,
     decode_bowling,
@@ -35,6 +36,7 @@ from crease.streaming.writers import (
     upsert_writer,
 )
 
+SCORECARD_KEY = ("match_id", "player_name")
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -187,9 +189,17 @@ def match_state_stream(feed: DataFrame, table_dir: str, checkpoint: str,
                   "update", trigger)
 
 
+def live_scorecard(feed: DataFrame, table_dir: str, checkpoint: str,
+                   trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Keep every player's figures in every match current, from a feed stream
+    that holds both ball topics."""
+    return _start(season.live_scorecard(feed), upsert_writer(table_dir, SCORECARD_KEY), checkpoint,
+                  "update", trigger)
+
+
 __all__ = [
     "AVAILABLE_NOW", "append_closed_windows", "batting_window_stream",
     "bowling_window_stream", "changed_windows_per_trigger", "live_batting_stats",
-    "live_bowling_stats", "match_result_feed", "match_state_stream", "raw_topic_copy",
+    "live_bowling_stats", "live_scorecard", "match_result_feed", "match_state_stream", "raw_topic_copy",
     "replace_with_complete", "rows_dropped_by_watermark", "run", "upsert_windows",
 ]

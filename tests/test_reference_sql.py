@@ -15,6 +15,7 @@ from crease.sources import stored
 from tests.oracle import compare, data_dir
 
 JOBS = [
+    (streams.live_scorecard, season.LIVE_SCORECARD_SQL),
     (batch.decode_batting_events, decode.DECODE_BATTING_EVENTS_SQL),
     (batch.decode_bowling_events, decode.DECODE_BOWLING_EVENTS_SQL),
     (batch.decode_match_stats_job, decode.DECODE_MATCH_STATS_SQL),

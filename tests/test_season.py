@@ -8,9 +8,11 @@ from decimal import Decimal
 
 from pyarrow import parquet
 
-from crease.operators import season
-from crease.plans import streams
+from crease.operators import forecast, season
+from crease.plans import batch, streams
 from crease.schemas import FEED
+from crease.sinks.changes import read_current
+from crease.streaming import jobs
 
 T0 = 1704067200
 CARD = "name string, season int, runs int, ballsFaced int"
@@ -107,3 +109,49 @@ def test_streams_over_a_feed_without_the_topic_give_empty_tables(spark, scratch)
                 streams.stream_batting_windows, streams.stream_bowling_windows,
                 streams.current_match_state, streams.sink_stream_overwrite):
         assert job(spark, scratch).count() == 0
+
+
+def test_live_scorecard_counts_copies_once_across_batches_and_restarts(spark, scratch):
+    batches = [feed(spark, bat(0, "A", 4), bat(0, "A", 4), bat(1, "A", -1, balls=0), bowl(0, "A", 1)),
+               feed(spark, bat(0, "A", 4), bat(2, "A", 1, balls=2), bat(3, None, 6), bat(4, "B", 1, match=None)),
+               feed(spark, bowl(0, "A", 1), bowl(1, "C", None), bat(5, "D", None))]
+    expected = [("m1", "A", 5, 4, Decimal("125.00"), 1, 2, 1), ("m1", "C", 0, 0, None, 0, 2, 1)]
+    for messages in batches:
+        messages.write.mode("append").parquet(f"{scratch}/feed")
+        source = spark.readStream.schema(FEED).parquet(f"{scratch}/feed")
+        jobs.run(jobs.live_scorecard(source, f"{scratch}/table", f"{scratch}/checkpoint"))
+    whole = season.live_scorecard(spark.read.schema(FEED).parquet(f"{scratch}/feed"))
+    assert rows(whole, "player_name") == expected
+    assert rows(read_current(spark, f"{scratch}/table", jobs.SCORECARD_KEY, whole.schema),
+                "player_name") == expected
+
+
+INNINGS = "match_ref string, innings_no int, batting_position int, name string, team string, season int, runs int"
+
+
+def test_forecast_knows_players_but_not_the_season_itself(spark):
+    past = [("p", 1, 1, name, "T", 2020 + k % 2, runs + k % 5) for k in range(40)
+            for name, runs in (("strong", 60), ("weak", 5))]
+    now = [("n", 1, 1, "strong", "T", 2022, 0), ("n", 1, None, "new", None, 2022, 70),
+           ("n", 2, 1, "weak", "T", 2022, 9), ("n", 2, 1, None, "T", 2022, 9), ("n", 1, 1, "weak", "T", None, 9),
+           ("n", 1, 1, "weak", "T", 2022, None)]
+
+    def forecasts(now):
+        found = forecast.runs_forecast(spark.createDataFrame(past + now, INNINGS)).collect()
+        assert sorted(r.runs for r in found) == sorted(r[6] for r in now if r[5] and r[6] is not None)
+        return {r.player_name: round(r.forecast_runs, 6) for r in found}
+
+    first = forecasts(now)
+    assert abs(first["strong"] - 62) < 1 and abs(first["weak"] - 7) < 1
+    assert first["new"] == first[None] == 34.5
+    assert forecasts([(*r[:6], r[6] and r[6] + 50) for r in now]) == first
+    assert forecast.runs_forecast(spark.createDataFrame(now, INNINGS)).count() == 0
+
+
+def test_forecast_beats_the_mean_of_earlier_seasons(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    found = batch.runs_forecast(spark, folder).toPandas()
+    card = spark.read.parquet(f"{folder}/batting_card.parquet").where("runs IS NOT NULL").toPandas()
+    mean = card.runs[card.season < card.season.max()].mean()
+    assert len(found) == (card.season == card.season.max()).sum()
+    assert ((found.runs - found.forecast_runs)**2).mean() < ((found.runs - mean)**2).mean()
