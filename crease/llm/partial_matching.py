@@ -223,7 +223,8 @@ def text_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         nodes = nodes.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
                               .alias("key")).agg(F.sum("n").alias("n"))
     model = sc.broadcast(byte_model(*_table(nodes), order))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                               F.monotonically_increasing_id().alias("row")), "texts")
     n, v = total + ends, distinct + (ends > 0)
     parts = max(1, -(-distinct // PART_WORDS))
     scored = None
@@ -232,13 +233,13 @@ def text_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         table = sc.broadcast((keys, np.log10(seen + 1.0)))
         first = part == 0
         rows = texts.select(
-            "id", _word_scores(F.col("text"), table).alias("w"),
+            "row", "id", _word_scores(F.col("text"), table).alias("w"),
             (_code_length(F.col("text"), model) if first else F.lit(0.0)).alias("score"),
             (_n_words(F.col("text")) + 1 if first else F.lit(0)).cast("long").alias("n_tokens"))
         scored = rows if scored is None else scored.unionByName(rows)
-    scored = scored.select("id", "w.*", "score", "n_tokens")
+    scored = scored.select("row", "id", "w.*", "score", "n_tokens")
     if parts > 1:
-        scored = scored.groupBy("id").agg(*(F.sum(c).alias(c) for c in scored.columns[1:]))
+        scored = scored.groupBy("row", "id").agg(*(F.sum(c).alias(c) for c in scored.columns[2:]))
     return scored.select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(n).cast("long")

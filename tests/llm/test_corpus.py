@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -111,6 +113,22 @@ def test_byte_model_is_a_distribution():
         assert abs((10 ** model(after)).sum() - 1) < 1e-6
 
 
+def test_likelihood_answers_each_row_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(partial_matching, "PART_WORDS", 100)
+    rows = [*texts(), (3, "w1 w2 w3", "s0"), (3, "w1 w2 w3", "s0"), (None, "w5 unseen", "s0"), (None, None, "s0")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = partial_matching.text_likelihood(docs, docs.where("doc_id < 40")).collect()
+    seen = Counter(w for i, t, _ in rows if i is not None and i < 40 for w in t.lower().split())
+    ends = sum(i is not None and i < 40 for i, _, _ in rows)
+    total = np.log10(seen.total() + ends + len(seen) + 2)
+    expected = []
+    for i, text, _ in rows:
+        words = (text or "").lower().split()
+        score = sum(np.log10(seen[w] + 1) for w in words) + np.log10(ends + 1) - (len(words) + 1) * total
+        expected.append((str(i), len(words) + 1, sum(w in seen for w in words) + 1, round(score, 6)))
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == sorted(expected)
+
+
 def test_main_text_of_a_page_without_telling_tags():
     page = ('<body><div class="menu"><a href="/">Home</a> <a href="/n">News</a></div><div class="post">'
             "<h1>A title</h1><p>First &amp; long\n paragraph, with words.<p>Second one, also with words."
