@@ -4,7 +4,12 @@ The model counts which byte followed each context of up to ``ORDER`` bytes in
 the training texts.  A byte that a context has seen is predicted from its
 count; otherwise the context escapes to the next shorter one, with a
 probability that grows with its number of different followers, and bytes that
-it has already ruled out are excluded there.  Counting runs on Spark.
+it has already ruled out are excluded there.
+
+Counting runs on Spark, and the counts stay there: contexts of up to ``SHORT``
+bytes are few enough for every task, and longer ones are worked on in groups
+that share their last bytes.  Each distinct gram is given its probability once;
+blocks of texts then join those that they hold.
 """
 
 from __future__ import annotations
@@ -13,15 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crease.llm.storage import stored
 from crease.llm.textarrays import blocks, word_hashes
 
 ORDER = 5
-#: Distinct contexts with their next byte that a model may hold (16 bytes each).
-MOST_NODES = 8_000_000
+#: Context bytes of the part of the model that every task holds.  There are at
+#: most 2**24 different grams of so many, and as many that share one byte more.
+SHORT = 2
+#: Distinct grams that one task works out, on average.
+TASK_GRAMS = 1_000_000
+#: Bytes of text that are scored together.
+BLOCK = 32 << 20
+_ROW_BYTES = 64  # what a row counts besides its text
 #: Words whose counts one task looks up at a time (16 bytes each).
 PART_WORDS = 8_000_000
 #: Distinct keys that a counting task holds before it passes them on.
@@ -46,10 +60,28 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return value, firsts
 
 
-def _counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``kind`` (0: gram, 1: word), ``key`` and ``n`` over all texts."""
+def _blocked(texts: DataFrame) -> DataFrame:
+    """``texts`` with the number of their ``block``: rows that follow each
+    other and hold about ``BLOCK`` bytes."""
+    most = BLOCK
+
+    def number(batches):
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(
+                zero_copy_only=False).astype(np.int64) + _ROW_BYTES)
+            size = int(ends[-1]) if len(ends) else size
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + ends // most)],
+                                             [*batch.schema.names, "block"])
+
+    return texts.mapInArrow(number, StructType([*texts.schema, StructField("block", LongType())]))
+
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """``block``, ``kind`` (0: gram, 1: word), ``key`` and ``n``, how often the
+    key stands in the ``text`` of the block.  A key may come in several rows."""
     def count(batches):
-        held = [[], []]
+        held, block = [[], []], 0
 
         def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
             keys, n = (np.concatenate([h[i] for h in held[kind]]) for i in (0, 1))
@@ -60,29 +92,35 @@ def _counts(docs: DataFrame, text_col: str) -> DataFrame:
             return held[kind][0]
 
         def rows(kind: int):
-            keys, n = merged(kind)
+            keys, n = merged(kind) if held[kind] else ([], [])
             held[kind] = []
             for a in range(0, len(keys), 100_000):
                 k = keys[a:a + 100_000]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(k), kind, np.int32)), pa.array(k.view(np.int64)),
-                     pa.array(n[a:a + 100_000])], ["kind", "key", "n"])
+                    [pa.array(np.full(len(k), block)), pa.array(np.full(len(k), kind, np.int32)),
+                     pa.array(k.view(np.int64)), pa.array(n[a:a + 100_000])],
+                    ["block", "kind", "key", "n"])
 
         for batch in batches:
-            for data, offsets in blocks(batch.column(0)):
-                for kind, keys in enumerate((grams(data, offsets)[0],
-                                             word_hashes(data, offsets)[0])):
-                    if len(keys):
-                        held[kind].append(np.unique(keys, return_counts=True))
-                    if sum(len(h[0]) for h in held[kind]) > _HELD and len(
-                            merged(kind)[0]) > _HELD // 2:
-                        yield from rows(kind)
-        for kind in (0, 1):
-            if held[kind]:
-                yield from rows(kind)
-
-    counts = docs.select(text_col).mapInArrow(count, "kind int, key long, n long")
-    return counts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+            numbers = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a < b and numbers[a] != block:
+                    yield from rows(0)
+                    yield from rows(1)
+                    block = numbers[a]
+                for data, offsets in blocks(batch["text"].slice(a, b - a)):
+                    for kind, keys in enumerate((grams(data, offsets)[0],
+                                                 word_hashes(data, offsets)[0])):
+                        if len(keys):
+                            held[kind].append(np.unique(keys, return_counts=True))
+                        if sum(len(h[0]) for h in held[kind]) > _HELD and len(
+                                merged(kind)[0]) > _HELD // 2:
+                            yield from rows(kind)
+        yield from rows(0)
+        yield from rows(1)
+
+    return texts.select("text", "block").mapInArrow(count, "block long, kind int, key long, n long")
 
 
 @dataclass
@@ -123,10 +161,17 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def byte_model(keys: np.ndarray, counts: np.ndarray, order: int = ORDER) -> ByteModel:
-    """The model for counted grams of ``order`` context bytes."""
-    model = ByteModel([], [], [], [])
-    for k in range(order + 1):
+def byte_model(keys: np.ndarray, counts: np.ndarray, order: int = ORDER,
+               short: ByteModel | None = None) -> ByteModel:
+    """The model for counted grams of ``order`` context bytes.
+
+    ``short`` is a model of all texts with fewer context bytes, to which the
+    longer contexts are added.  The grams may then be a part of all, if it holds
+    every gram that shares the shortest added context with one of them.
+    """
+    model = ByteModel([], [], [], []) if short is None else ByteModel(
+        [*short.keys], [*short.seen], [*short.contexts], [*short.escape])
+    for k in range(len(model.keys), order + 1):
         own, place = np.unique(keys & _mask(k + 1), return_inverse=True)
         n = np.bincount(place, counts, len(own)).astype(float)
         context, of = np.unique(own >> np.uint64(8), return_inverse=True)
@@ -149,17 +194,41 @@ def _sum_by_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[firsts])
 
 
-def _code_length(text: Column, model) -> Column:
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+def _gram_values(counted: DataFrame) -> DataFrame:
+    """Log10 probability (``value``) of every gram ``key``, in a model of the
+    texts in which it stands ``n`` times; a gram may stand in none."""
+    short = counted.where("n > 0").groupBy(
+        F.col("key").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1)).alias("key")).agg(
+        F.sum("n").alias("n"))
+    short = counted.sparkSession.sparkContext.broadcast(byte_model(*_table(short), SHORT))
+
+    def values(part: pa.Table) -> pa.Table:
+        keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
+        model = byte_model(keys[n > 0], n[n > 0], short=short.value)
+        return pa.table({"key": part["key"], "value": model(keys)})
+
+    tasks = max(1, -(-counted.count() // TASK_GRAMS))
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    return (counted.select("key", "n", F.pmod(F.xxhash64(context), F.lit(tasks)).alias("task"))
+            .groupBy("task").applyInArrow(values, "key long, value double"))
+
+
+def _code_lengths(texts: DataFrame, values: DataFrame) -> DataFrame:
+    """``row`` and ``score`` of every text, from the values of its block's grams."""
+    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
+        keys = values["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, value = keys[order], values["value"].to_numpy()[order]
         out = [np.zeros(0)]
-        for data, offsets in blocks(texts):
-            keys, firsts = grams(data, offsets)
-            distinct, place = np.unique(keys, return_inverse=True)
-            out.append(_sum_by_text(model.value(distinct)[place], firsts))
-        return pa.array(np.concatenate(out))
+        for data, offsets in blocks(texts["text"]):
+            found, firsts = grams(data, offsets)
+            distinct, place = np.unique(found, return_inverse=True)
+            out.append(_sum_by_text(value[np.searchsorted(keys, distinct)][place], firsts))
+        return pa.table({"row": texts["row"], "score": np.concatenate(out)})
 
-    return score(text)
+    return (texts.select("block", "row", "text").groupBy("block")
+            .cogroup(values.select("block", "key", "value").groupBy("block"))
+            .applyInArrow(score, "row long, score double"))
 
 
 def _word_scores(text: Column, table) -> Column:
@@ -206,40 +275,38 @@ def text_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     and ``score`` (the byte model).  Letters A-Z count as a-z.  A null text
     counts as empty, and has only its end.
 
-    The byte model uses the longest context, of up to ``ORDER`` bytes, with
-    which it stays within ``MOST_NODES`` nodes; word counts are looked up in
-    parts of ``PART_WORDS``.  So what a task holds is bounded, and every word
-    and byte is scored, however large the corpus.
+    The byte model has contexts of up to ``ORDER`` bytes, and word counts are
+    looked up in parts of ``PART_WORDS``.  What a task holds is bounded, and
+    every word and byte is scored, however large the corpus.
     """
     sc = docs.sparkSession.sparkContext
-    counts = stored(_counts(training, text_col), "counts")
+    counts = stored(_counts(training.select(F.col(text_col).alias("text"),
+                                            F.lit(0).cast("long").alias("block")))
+                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     ends = training.count()
     words = counts.where("kind = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    order = ORDER
-    nodes = counts.where("kind = 0")
-    while order > 1 and nodes.count() > MOST_NODES:
-        order -= 1
-        nodes = nodes.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-                              .alias("key")).agg(F.sum("n").alias("n"))
-    model = sc.broadcast(byte_model(*_table(nodes), order))
-    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                               F.monotonically_increasing_id().alias("row")), "texts")
+    texts = stored(_blocked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                        F.monotonically_increasing_id().alias("row"))), "texts")
+    asked = stored(_counts(texts).where("kind = 0").select("block", "key"), "asked")
+    counted = stored(counts.where("kind = 0").select("key", "n").unionByName(
+        asked.select("key", F.lit(0).cast("long").alias("n"))).groupBy("key")
+        .agg(F.sum("n").alias("n")), "grams")
     n, v = total + ends, distinct + (ends > 0)
     parts = max(1, -(-distinct // PART_WORDS))
-    scored = None
+    scored = _code_lengths(texts, asked.join(_gram_values(counted), "key")).select(
+        "row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("gain"), "score",
+        F.lit(0).cast("long").alias("n_tokens"))
     for part in range(parts):
         keys, seen = _table(words.where(F.pmod("key", F.lit(parts)) == part))
         table = sc.broadcast((keys, np.log10(seen + 1.0)))
-        first = part == 0
-        rows = texts.select(
-            "row", "id", _word_scores(F.col("text"), table).alias("w"),
-            (_code_length(F.col("text"), model) if first else F.lit(0.0)).alias("score"),
-            (_n_words(F.col("text")) + 1 if first else F.lit(0)).cast("long").alias("n_tokens"))
-        scored = rows if scored is None else scored.unionByName(rows)
-    scored = scored.select("row", "id", "w.*", "score", "n_tokens")
-    if parts > 1:
-        scored = scored.groupBy("row", "id").agg(*(F.sum(c).alias(c) for c in scored.columns[2:]))
+        n_tokens = _n_words(F.col("text")) + 1 if part == 0 else F.lit(0)
+        scored = scored.unionByName(
+            texts.select("row", _word_scores(F.col("text"), table).alias("w"),
+                         F.lit(0.0).alias("score"), n_tokens.cast("long").alias("n_tokens"))
+            .select("row", "w.*", "score", "n_tokens"))
+    scored = scored.groupBy("row").agg(*(F.sum(c).alias(c) for c in scored.columns[1:])).join(
+        texts.select("row", "id"), "row")
     return scored.select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(n).cast("long")

@@ -129,6 +129,24 @@ def test_likelihood_answers_each_row_by_itself(spark, monkeypatch):
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == sorted(expected)
 
 
+def test_likelihood_uses_whole_contexts_in_groups_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(partial_matching, "MOST_NODES", 300, raising=False)
+    monkeypatch.setattr(partial_matching, "TASK_GRAMS", 300, raising=False)
+    monkeypatch.setattr(partial_matching, "BLOCK", 2000, raising=False)
+    rows = texts()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = partial_matching.text_likelihood(docs, docs.where("doc_id < 40")).collect()
+
+    def grams(some: list) -> np.ndarray:
+        data = [(t or "").encode() for t in some]
+        return partial_matching.grams(np.frombuffer(b"".join(data), np.uint8),
+                                      np.cumsum([0, *map(len, data)]))[0]
+
+    model = partial_matching.byte_model(*np.unique(grams([t for i, t, _ in rows if i < 40]), return_counts=True))
+    assert {r.doc_id: round(r.score, 6) for r in found} == {
+        i: round(float(model(grams([t])).sum()), 6) for i, t, _ in rows}
+
+
 def test_main_text_of_a_page_without_telling_tags():
     page = ('<body><div class="menu"><a href="/">Home</a> <a href="/n">News</a></div><div class="post">'
             "<h1>A title</h1><p>First &amp; long\n paragraph, with words.<p>Second one, also with words."
