@@ -9,7 +9,7 @@ it has already ruled out are excluded there.
 Counting runs on Spark, and the counts stay there: contexts of up to ``SHORT``
 bytes are few enough for every task, and longer ones are worked on in groups
 that share their last bytes.  Each distinct gram is given its probability once;
-blocks of texts then join those that they hold.
+blocks of texts then join the grams and words that they hold.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from crease.llm.storage import stored
 from crease.llm.textarrays import blocks, word_hashes
@@ -34,12 +34,10 @@ SHORT = 2
 #: Distinct grams that one task works out, on average.
 TASK_GRAMS = 1_000_000
 #: Bytes of text that are scored together.
-BLOCK = 32 << 20
+BLOCK = 64 << 20
 _ROW_BYTES = 64  # what a row counts besides its text
-#: Words whose counts one task looks up at a time (16 bytes each).
-PART_WORDS = 8_000_000
 #: Distinct keys that a counting task holds before it passes them on.
-_HELD = 4_000_000
+_HELD = 3_000_000
 _EDGE = 255  # no UTF-8 text holds this byte; it stands before and after a text
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -60,6 +58,13 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return value, firsts
 
 
+def _gathered(texts: DataFrame) -> DataFrame:
+    """``texts`` in tasks of most of a block, if its own are smaller: what many
+    texts have in common then counts once for all of them."""
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
+    return texts.coalesce(max(1, -(-(size or 0) // (BLOCK // 4 * 3))))
+
+
 def _blocked(texts: DataFrame) -> DataFrame:
     """``texts`` with the number of their ``block``: rows that follow each
     other and hold about ``BLOCK`` bytes."""
@@ -115,7 +120,7 @@ def _counts(texts: DataFrame) -> DataFrame:
                         if len(keys):
                             held[kind].append(np.unique(keys, return_counts=True))
                         if sum(len(h[0]) for h in held[kind]) > _HELD and len(
-                                merged(kind)[0]) > _HELD // 2:
+                                merged(kind)[0]) > _HELD // 3 * 2:
                             yield from rows(kind)
         yield from rows(0)
         yield from rows(1)
@@ -213,49 +218,37 @@ def _gram_values(counted: DataFrame) -> DataFrame:
             .groupBy("task").applyInArrow(values, "key long, value double"))
 
 
-def _code_lengths(texts: DataFrame, values: DataFrame) -> DataFrame:
-    """``row`` and ``score`` of every text, from the values of its block's grams."""
+def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
+    """For every text its ``n_tokens``, ``n_known`` (words that have a value),
+    ``gain`` (the sum of their values) and ``score`` (that of its grams), from
+    the values of its block."""
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        keys = values["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, value = keys[order], values["value"].to_numpy()[order]
-        out = [np.zeros(0)]
-        for data, offsets in blocks(texts["text"]):
-            found, firsts = grams(data, offsets)
-            distinct, place = np.unique(found, return_inverse=True)
-            out.append(_sum_by_text(value[np.searchsorted(keys, distinct)][place], firsts))
-        return pa.table({"row": texts["row"], "score": np.concatenate(out)})
-
-    return (texts.select("block", "row", "text").groupBy("block")
-            .cogroup(values.select("block", "key", "value").groupBy("block"))
-            .applyInArrow(score, "row long, score double"))
-
-
-def _word_scores(text: Column, table) -> Column:
-    """Words of each text in the table, and the sum of log10(count + 1)."""
-    @F.arrow_udf("n_known long, gain double")
-    def score(texts: pa.Array) -> pa.Array:
-        known, gain = [np.zeros(0, np.int64)], [np.zeros(0)]
-        words, logs = table.value
-        for data, offsets in blocks(texts):
-            hashes, firsts = word_hashes(data, offsets)
-            distinct, place = np.unique(hashes, return_inverse=True)
-            at = _find(words, distinct)
-            known.append(_sum_by_text((at >= 0)[place], firsts).astype(np.int64))
-            gain.append(_sum_by_text(np.where(at >= 0, logs[at], 0.0)[place], firsts))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(known)),
-                                           pa.array(np.concatenate(gain))], ["n_known", "gain"])
-
-    return score(text)
-
-
-def _n_words(text: Column) -> Column:
-    @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0, np.int64), *(
-            np.diff(word_hashes(data, offsets)[1]) for data, offsets in blocks(texts))]))
-
-    return count(text)
+        kinds, keys = values["kind"].to_numpy(), values["key"].to_numpy().view(np.uint64)
+        tables = []
+        for kind in (0, 1):
+            own = np.flatnonzero(kinds == kind)
+            own = own[np.argsort(keys[own])]
+            tables.append((keys[own], values["value"].to_numpy()[own]))
+        out = [np.zeros((4, 0))]
+        for data, offsets in (b for chunk in texts["text"].chunks for b in blocks(chunk)):
+            sums = []
+            for (known, value), (found, firsts) in zip(
+                    tables, (grams(data, offsets), word_hashes(data, offsets))):
+                distinct, place = np.unique(found, return_inverse=True)
+                at = _find(known, distinct)
+                each = np.zeros(len(distinct))
+                each[at >= 0] = value[at[at >= 0]]
+                sums += [_sum_by_text(each[place], firsts), _sum_by_text((at >= 0)[place], firsts)]
+            out.append(np.stack([np.diff(firsts) + 1, sums[3], sums[2], sums[0]]))
+        n_tokens, n_known, gain, total = np.concatenate(out, axis=1)
+        return pa.table({"id": texts["id"], "n_tokens": n_tokens.astype(np.int64),
+                         "n_known": n_known.astype(np.int64), "gain": gain, "score": total})
+
+    schema = StructType([texts.schema["id"], StructField("n_tokens", LongType()),
+                         StructField("n_known", LongType()), StructField("gain", DoubleType()),
+                         StructField("score", DoubleType())])
+    return (texts.groupBy("block").cogroup(values.groupBy("block"))
+            .applyInArrow(score, schema))
 
 
 def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -275,38 +268,26 @@ def text_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     and ``score`` (the byte model).  Letters A-Z count as a-z.  A null text
     counts as empty, and has only its end.
 
-    The byte model has contexts of up to ``ORDER`` bytes, and word counts are
-    looked up in parts of ``PART_WORDS``.  What a task holds is bounded, and
-    every word and byte is scored, however large the corpus.
+    The byte model has contexts of up to ``ORDER`` bytes.  What a task holds is
+    bounded, and every word and byte is scored, however large the corpus.
     """
-    sc = docs.sparkSession.sparkContext
-    counts = stored(_counts(training.select(F.col(text_col).alias("text"),
-                                            F.lit(0).cast("long").alias("block")))
+    learned = _gathered(training.select(F.col(text_col).alias("text")))
+    counts = stored(_counts(learned.withColumn("block", F.lit(0).cast("long")))
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     ends = training.count()
     words = counts.where("kind = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = stored(_blocked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                        F.monotonically_increasing_id().alias("row"))), "texts")
-    asked = stored(_counts(texts).where("kind = 0").select("block", "key"), "asked")
+    texts = stored(_blocked(_gathered(docs.select(F.col(id_col).alias("id"),
+                                                  F.col(text_col).alias("text")))), "texts")
+    asked = stored(_counts(texts).drop("n"), "asked")
     counted = stored(counts.where("kind = 0").select("key", "n").unionByName(
-        asked.select("key", F.lit(0).cast("long").alias("n"))).groupBy("key")
+        asked.where("kind = 0").select("key", F.lit(0).cast("long").alias("n"))).groupBy("key")
         .agg(F.sum("n").alias("n")), "grams")
+    values = _gram_values(counted).withColumn("kind", F.lit(0)).unionByName(
+        words.select("key", F.log10(F.col("n") + 1).alias("value"), "kind"))
+    scored = _scored(texts, asked.join(values, ["kind", "key"])
+                     .select("block", "kind", "key", "value"))
     n, v = total + ends, distinct + (ends > 0)
-    parts = max(1, -(-distinct // PART_WORDS))
-    scored = _code_lengths(texts, asked.join(_gram_values(counted), "key")).select(
-        "row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("gain"), "score",
-        F.lit(0).cast("long").alias("n_tokens"))
-    for part in range(parts):
-        keys, seen = _table(words.where(F.pmod("key", F.lit(parts)) == part))
-        table = sc.broadcast((keys, np.log10(seen + 1.0)))
-        n_tokens = _n_words(F.col("text")) + 1 if part == 0 else F.lit(0)
-        scored = scored.unionByName(
-            texts.select("row", _word_scores(F.col("text"), table).alias("w"),
-                         F.lit(0.0).alias("score"), n_tokens.cast("long").alias("n_tokens"))
-            .select("row", "w.*", "score", "n_tokens"))
-    scored = scored.groupBy("row").agg(*(F.sum(c).alias(c) for c in scored.columns[1:])).join(
-        texts.select("row", "id"), "row")
     return scored.select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(n).cast("long")

@@ -114,7 +114,7 @@ def test_byte_model_is_a_distribution():
 
 
 def test_likelihood_answers_each_row_by_itself(spark, monkeypatch):
-    monkeypatch.setattr(partial_matching, "PART_WORDS", 100)
+    monkeypatch.setattr(partial_matching, "BLOCK", 2000)
     rows = [*texts(), (3, "w1 w2 w3", "s0"), (3, "w1 w2 w3", "s0"), (None, "w5 unseen", "s0"), (None, None, "s0")]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = partial_matching.text_likelihood(docs, docs.where("doc_id < 40")).collect()
@@ -130,9 +130,8 @@ def test_likelihood_answers_each_row_by_itself(spark, monkeypatch):
 
 
 def test_likelihood_uses_whole_contexts_in_groups_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(partial_matching, "MOST_NODES", 300, raising=False)
-    monkeypatch.setattr(partial_matching, "TASK_GRAMS", 300, raising=False)
-    monkeypatch.setattr(partial_matching, "BLOCK", 2000, raising=False)
+    monkeypatch.setattr(partial_matching, "TASK_GRAMS", 300)
+    monkeypatch.setattr(partial_matching, "BLOCK", 2000)
     rows = texts()
     docs = spark.createDataFrame(rows, SCHEMA)
     found = partial_matching.text_likelihood(docs, docs.where("doc_id < 40")).collect()
@@ -147,6 +146,15 @@ def test_likelihood_uses_whole_contexts_in_groups_and_blocks(spark, monkeypatch)
         i: round(float(model(grams([t])).sum()), 6) for i, t, _ in rows}
 
 
+def test_likelihood_leaves_the_vocabulary_on_the_executors(spark, monkeypatch):
+    fetched, table = [], partial_matching._table
+    monkeypatch.setattr(partial_matching, "_table", lambda rows: fetched.append(rows.count()) or table(rows))
+    docs = spark.createDataFrame([(i, " ".join(str(k) for k in range(i * 100, i * 100 + 100)), "s0")
+                                  for i in range(100)], SCHEMA)
+    found = partial_matching.text_likelihood(docs, docs).collect()
+    assert {r.n_known for r in found} == {101} and max(fetched) < 2000
+
+
 def test_main_text_of_a_page_without_telling_tags():
     page = ('<body><div class="menu"><a href="/">Home</a> <a href="/n">News</a></div><div class="post">'
             "<h1>A title</h1><p>First &amp; long\n paragraph, with words.<p>Second one, also with words."
