@@ -7,8 +7,8 @@ from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text a browser doesn't show as page text.
-HIDDEN = frozenset("head script style template noscript title iframe object svg math select "
-                   "textarea button canvas audio video datalist".split())
+HIDDEN = frozenset("head script style template noscript title iframe object svg select "
+                   "textarea button canvas audio video datalist annotation annotation-xml".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
                    "thead tbody tfoot tr caption blockquote pre figure figcaption address header "

@@ -164,6 +164,14 @@ def test_main_text_of_a_page_without_telling_tags():
     assert main_text.extract(None, main_text.trained()) == ""
 
 
+def test_main_text_keeps_formulas():
+    page = ("<body><article><h1>A title</h1><p>The sum <math><semantics><mrow><mi>x</mi><mo>+</mo><mi>y</mi></mrow>"
+            "<annotation>x + y in source form</annotation></semantics></math> is known, as the text says.</p>"
+            "<p>Second paragraph, also with words.</p></article></body>")
+    assert main_text.extract(page, main_text.trained()) == (
+        "A title\n\nThe sum x+y is known, as the text says.\n\nSecond paragraph, also with words.")
+
+
 def test_classifiers_learn_and_spare_neutral_mentions(spark):
     rows = [(i, ("awful " if i % 4 == 0 else "") + " ".join(f"w{(i * k) % 97}" for k in range(1, 20))
              + (" muslim" if i % 8 == 0 else ""), "s") for i in range(400)]
