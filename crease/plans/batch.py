@@ -49,7 +49,7 @@ from crease.schemas import BATTING_REPORT_HEADERS, BATTING_STATS_KEY, BOWLING_RE
 from crease.session import scratch_dir
 from crease.sinks.reports import read_text_lines, with_headers, write_report_csv, \
     write_reports_per_key
-from crease.sinks.tables import publish, read_table
+from crease.sinks.tables import written
 from crease.sinks.upsert import upsert
 from crease.sources.stored import read_stored_table
 
@@ -77,9 +77,7 @@ def combined_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the career table by scorecards and live feed taken together."""
     careers = season.combined_careers(table(spark, folder, "batting_card"),
                                       table(spark, folder, "bowling_card"), feed(spark, folder))
-    target = f"{scratch_dir(spark, 'combined_careers')}/careers"
-    publish(careers, target)
-    return read_table(spark, target)
+    return written(careers, f"{scratch_dir(spark, 'combined_careers')}/careers")
 
 
 def season_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,14 +164,14 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.col("reason").isNotNull()
     laid = (tagged.withColumn("outcome", F.when(bad, F.lit("quarantine")).otherwise(F.lit("usable")))
             .withColumn("value", F.when(bad, F.col("value"))))
-    publish(laid, f"{work}/ball_messages", partition_by=["outcome"])
+    written(laid, f"{work}/ball_messages", ["outcome"])
     return ball_messages(spark, f"{work}/ball_messages", "quarantine")
 
 
 def ball_messages(spark: SparkSession, table_dir: str, outcome: str) -> DataFrame:
     """One outcome of a quarantine run: ``quarantine`` (raw messages with
     their reason) or ``usable`` (the decoded events passed on)."""
-    rows = read_table(spark, table_dir).where(F.col("outcome") == F.lit(outcome))
+    rows = spark.read.parquet(table_dir).where(F.col("outcome") == F.lit(outcome))
     return rows.select(*(QUARANTINE_COLUMNS if outcome == "quarantine" else USABLE_COLUMNS))
 
 
@@ -251,20 +249,17 @@ def career_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "career_batch_refresh")
     bat = table(spark, folder, "window_batting_store")
     bowl = table(spark, folder, "window_bowling_store")
-    publish(win.batting_rollup(bat), f"{work}/windowed_batting_analysis")
-    publish(car.career_batting(bat), f"{work}/batch_batting_analysis")
-    publish(car.career_bowling(bowl), f"{work}/batch_bowling_analysis")
-    return read_table(spark, f"{work}/batch_batting_analysis")
+    written(win.batting_rollup(bat), f"{work}/windowed_batting_analysis")
+    written(car.career_bowling(bowl), f"{work}/batch_bowling_analysis")
+    return written(car.career_batting(bat), f"{work}/batch_batting_analysis")
 
 
 def sink_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the batting career table with careers recomputed from the
-    stored windows (a new version; none of the old rows remain)."""
-    work = scratch_dir(spark, "sink_table_overwrite")
-    target = f"{work}/career_batting"
-    fresh = car.career_batting(table(spark, folder, "window_batting_store"))
-    publish(fresh, target)
-    return read_table(spark, target, seed=table_path(folder, "career_batting_store"))
+    """Replace a copy of the batting career table with careers recomputed from
+    the stored windows; none of the old rows remain."""
+    target = f"{scratch_dir(spark, 'sink_table_overwrite')}/career_batting"
+    written(table(spark, folder, "career_batting_store"), target)
+    return written(car.career_batting(table(spark, folder, "window_batting_store")), target)
 
 
 def window_store_replay_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,29 +270,25 @@ def window_store_replay_upsert(spark: SparkSession, folder: str) -> DataFrame:
     read the same rows and the feed is decoded only once.
     """
     work = scratch_dir(spark, "window_store_replay_upsert")
-    store = f"{work}/window_batting_store"
-    seed = table_path(folder, "window_batting_store")
-    publish(win.batting_windows_validated(_validated(spark, folder)), f"{work}/micro_batch")
-    updates = read_table(spark, f"{work}/micro_batch")
-    for _ in range(2):
-        current = read_table(spark, store, seed)
-        publish(upsert(current, updates, BATTING_STATS_KEY), store)
-    return read_table(spark, store)
+    stats = table(spark, folder, "window_batting_store")
+    updates = written(win.batting_windows_validated(_validated(spark, folder)),
+                      f"{work}/micro_batch")
+    for time in ("once", "twice"):
+        stats = written(upsert(stats, updates, BATTING_STATS_KEY), f"{work}/applied_{time}")
+    return stats
 
 
 def feed_to_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert validated feed windows into the stored statistics, then
     recompute batting careers from the merged table and publish both."""
     work = scratch_dir(spark, "feed_to_careers")
-    store = f"{work}/window_batting_store"
     # One row per (window, player) by construction of the aggregate, so the
     # updates need no separate uniqueness pass over the feed.
     updates = win.batting_windows_validated(_validated(spark, folder))
     merged = upsert(table(spark, folder, "window_batting_store"), updates, BATTING_STATS_KEY,
                     check_keys=False)
-    publish(merged, store)
-    publish(car.career_batting(read_table(spark, store)), f"{work}/batch_batting_analysis")
-    return read_table(spark, f"{work}/batch_batting_analysis")
+    stats = written(merged, f"{work}/window_batting_store")
+    return written(car.career_batting(stats), f"{work}/batch_batting_analysis")
 
 
 # --- Scorecards -------------------------------------------------------------
@@ -358,12 +349,8 @@ def _audit_row(card: DataFrame, merged: DataFrame, key: str, discipline: str) ->
 def _scorecard_import(spark: SparkSession, folder: str, discipline: str) -> DataFrame:
     work = scratch_dir(spark, f"scorecard_{discipline}_import")
     card, merged, key = _import(spark, folder, discipline)
-    target = f"{work}/career_{discipline}"
-    publish(merged, target)
-    result = read_table(spark, target)
-    audit = _audit_row(card, result, key, discipline)
-    publish(audit, f"{work}/import_audit")
-    row = read_table(spark, f"{work}/import_audit").first()
+    result = written(merged, f"{work}/career_{discipline}")
+    row = written(_audit_row(card, result, key, discipline), f"{work}/import_audit").first()
     log.info("%s import: %s rows read, %s names read, %s names stored", discipline,
              row["rows_read"], row["names_read"], row["names_stored"])
     return result
@@ -398,10 +385,8 @@ def sink_keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     updates = card.groupBy(F.col("name").alias("player_name")).agg(
         F.coalesce(F.sum("runs"), F.lit(0)).cast("long").alias("career_runs"),
         F.count(F.lit(1)).alias("innings_count"))
-    target = f"{work}/career_batting"
     merged = upsert(table(spark, folder, "career_batting_store"), updates, ["player_name"])
-    publish(merged, target)
-    return read_table(spark, target)
+    return written(merged, f"{work}/career_batting")
 
 
 # --- Catalogue and reports --------------------------------------------------
@@ -487,9 +472,8 @@ def _scout(spark: SparkSession, folder: str, discipline: str) -> DataFrame:
         cols = ["bowler", "wickets", "economy_rate", "best_figures", "spells", "runs_conceded",
                 "wicket_efficiency"]
         headers = BOWLING_REPORT_HEADERS
-    publish(rows, f"{work}/report_rows")
-    result = read_table(spark, f"{work}/report_rows")
-    publish(unknown, f"{work}/unknown_picks")
+    result = written(rows, f"{work}/report_rows")
+    written(unknown, f"{work}/unknown_picks")
     csv_rows = result.select("selection_id", "position",
                              *[F.col(c).alias(h) for c, h in zip(cols, headers)])
     write_reports_per_key(csv_rows, f"{work}/csv", "selection_id", ["position"])

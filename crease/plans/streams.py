@@ -34,7 +34,6 @@ from crease.schemas import (
 )
 from crease.session import scratch_dir
 from crease.sinks.changes import read_current
-from crease.sinks.tables import read_table
 from crease.sources.feed import read_feed_stream
 from crease.streaming import jobs
 from crease.streaming.writers import read_batches
@@ -52,7 +51,7 @@ def _batting_upsert(spark: SparkSession, folder: str, job: str, validated: bool,
     seed = table_path(folder, "window_batting_store") if seeded else None
     jobs.run(jobs.live_batting_stats(
         _stream(spark, folder, BATTING_TOPIC), f"{work}/window_batting_store",
-        f"{work}/checkpoint", seed=seed, validated=validated,
+        f"{work}/checkpoint", validated=validated,
         quarantine_dir=f"{work}/quarantine" if quarantine else None))
     return read_current(spark, f"{work}/window_batting_store", BATTING_STATS_KEY, BATTING_STATS, seed)
 
@@ -84,7 +83,7 @@ def live_bowling_stats(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "live_bowling_stats")
     seed = table_path(folder, "window_bowling_store")
     jobs.run(jobs.live_bowling_stats(_stream(spark, folder, BOWLING_TOPIC),
-                                     f"{work}/window_bowling_store", f"{work}/checkpoint", seed))
+                                     f"{work}/window_bowling_store", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/window_bowling_store", BOWLING_STATS_KEY, BOWLING_STATS, seed)
 
 
@@ -93,8 +92,7 @@ def stream_bowling_windows(spark: SparkSession, folder: str) -> DataFrame:
     unrounded double)."""
     work = scratch_dir(spark, "stream_bowling_windows")
     windows = jobs.bowling_window_stream(_stream(spark, folder, BOWLING_TOPIC), rounded=False)
-    jobs.run(jobs.upsert_windows(windows, f"{work}/windows", BOWLING_STATS_KEY,
-                                 f"{work}/checkpoint"))
+    jobs.run(jobs.upsert_windows(windows, f"{work}/windows", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/windows", BOWLING_STATS_KEY, windows.schema)
 
 
@@ -124,7 +122,7 @@ def sink_stream_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run(jobs.replace_with_complete(_stream(spark, folder, BATTING_TOPIC),
                                         f"{work}/batting_stats", f"{work}/checkpoint"))
     schema = jobs.batting_window_stream(_stream(spark, folder, BATTING_TOPIC)).schema
-    return read_table(spark, f"{work}/batting_stats", schema=schema)
+    return read_batches(spark, f"{work}/batting_stats", schema)
 
 
 def match_result_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Keyed tables kept current by appending what changed.
 
-A live job changes few rows of a large table at a time.  Each append writes
-only those rows, in a folder of their own beside the table's current version;
-stored files are neither read nor written.  Readers put the latest row of each
-changed key in place of the stored ones.  After ``FOLD_AFTER`` appends the
-changes are folded into a new version, so what readers merge and list stays
-bounded.
-
-A crash loses nothing: an unfinished append is repeated under a later number
-by the batch's replay, and an unfinished version isn't read.
+A live job changes few rows of a large table at a time, so each micro-batch
+appends only those rows, with the time they were written, to one Parquet
+table.  Readers take the latest row of each key.  Rows hold whole values, not
+increments: a batch that is written twice, by a replay or from a new
+checkpoint, leaves the table as it was.
+
+Clocks of drivers that take over from each other must agree to within the time
+between two micro-batches.
 """
 
 from __future__ import annotations
@@ -17,45 +16,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from crease.sinks.tables import current_path, current_version, folder_names, publish
+from crease.sinks.tables import path_exists
 from crease.sinks.upsert import upsert
 
-FOLD_AFTER = 500
-_NUMBER = "change_no"
+WRITTEN_AT = "written_at"
 
 
-def _changes_dir(spark: SparkSession, table_dir: str) -> str:
-    """Where the changes since the current version lie."""
-    return f"{table_dir}/since-{current_version(spark, table_dir) or 'seed'}"
-
-
-def append_changes(rows: DataFrame, table_dir: str, keys: Sequence[str], seed: str | None = None,
-                   fold_after: int = FOLD_AFTER) -> None:
-    """Put ``rows``, which are unique on ``keys`` and hold whole values, in
-    place of the table's rows of the same keys."""
-    spark = rows.sparkSession
-    folder = _changes_dir(spark, table_dir)
-    numbers = [int(name.partition("=")[2]) for name in folder_names(spark, folder)]
-    number = max(numbers, default=0) + 1
-    rows.write.mode("errorifexists").parquet(f"{folder}/{_NUMBER}={number}")
-    if number >= fold_after:
-        publish(read_current(spark, table_dir, keys, rows.schema, seed), table_dir)
+def append_changes(rows: DataFrame, table_dir: str) -> None:
+    """Append ``rows``, which are unique on the table's key."""
+    rows.withColumn(WRITTEN_AT, F.current_timestamp()).write.mode("append").parquet(table_dir)
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: StructType,
                  seed: str | None = None) -> DataFrame:
-    """The table with all changes so far.  ``schema`` is that of the changes;
-    a table without seed, version or changes is empty."""
-    base = current_path(spark, table_dir, seed)
-    folder = _changes_dir(spark, table_dir)
-    changes = spark.createDataFrame([], schema)
-    if folder_names(spark, folder):
-        numbered = StructType([*schema.fields, StructField(_NUMBER, LongType())])
-        changes = (spark.read.schema(numbered).parquet(folder).groupBy(*keys)
-                   .agg(F.max_by(F.struct(*schema.names), _NUMBER).alias("latest"))
-                   .select("latest.*"))
-    elif base:
-        return spark.read.parquet(base)
-    return upsert(spark.read.parquet(base), changes, keys, check_keys=False) if base else changes
+    """The latest row of each key, without the time it was written.
+
+    ``seed`` names a stored table that the changes started from: its rows stay
+    where no change has their key.  A table that nothing was written to is
+    empty.
+    """
+    latest = spark.createDataFrame([], schema)
+    if path_exists(spark, table_dir):
+        stamped = StructType([*schema.fields, StructField(WRITTEN_AT, TimestampType())])
+        latest = (spark.read.schema(stamped).parquet(table_dir).groupBy(*keys)
+                  .agg(F.max_by(F.struct(*schema.names), WRITTEN_AT).alias("latest"))
+                  .select("latest.*"))
+    return upsert(spark.read.parquet(seed), latest, keys, check_keys=False) if seed else latest

@@ -1,14 +1,4 @@
-"""Stored tables as immutable versions, published without overwriting a path
-that is being read.
-
-A table is a folder of version folders ``v00000001``, ``v00000002``, ...  A
-version is committed once Spark has written its ``_SUCCESS`` marker; readers
-take the newest committed version, or a seed path (the snapshot the table
-started from) when none exists.  Writing a new version never touches the one
-being read, so a job can read a table, merge into it and publish the result in
-one plan.  A writer that races another for the same version number fails
-instead of interleaving files.  Old versions are kept; retention is an
-operational choice outside these jobs.
+"""Stored tables as plain Parquet folders.
 
 File-system access goes through the Hadoop FileSystem of the session, so
 the same code works on HDFS, object stores and local disks.
@@ -16,71 +6,19 @@ the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"v\d{8}")
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of what lies in a folder; none if there is no such folder."""
-    fs, p = _fs(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of the version folders, newest first, committed or not."""
-    return sorted(filter(_VERSION.fullmatch, folder_names(spark, table_dir)), reverse=True)
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Name of the newest committed version.  Markers are looked up from the
-    newest folder on, so old versions cost no more than their names."""
-    return next((v for v in versions(spark, table_dir)
-                 if path_exists(spark, f"{table_dir}/{v}/_SUCCESS")), None)
-
-
-def current_path(spark: SparkSession, table_dir: str, seed: str | None = None) -> str | None:
-    """Path of the newest committed version, else ``seed``."""
-    version = current_version(spark, table_dir)
-    return f"{table_dir}/{version}" if version else seed
-
-
-def read_table(spark: SparkSession, table_dir: str, seed: str | None = None,
-               schema=None) -> DataFrame:
-    """The current version of a stored table (or its seed snapshot)."""
-    path = current_path(spark, table_dir, seed)
-    if path is None:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {table_dir} and no seed")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table and return its path.
 
-    The write replaces the table as a whole for readers: they see either the
-    previous version or this one, never a mixture.  ``partition_by`` lays
-    the version out in folders per value, so readers filtering on those
-    columns skip the other folders.
-    """
-    newest = next(iter(versions(df.sparkSession, table_dir)), "v0")
-    path = f"{table_dir}/v{int(newest[1:]) + 1:08d}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path``, which ``df`` must not read, by ``df``
+    and return it as stored.  ``partition_by`` lays it out in folders per
+    value, so readers filtering on those columns skip the other folders."""
+    df.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.parquet(path)

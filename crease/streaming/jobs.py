@@ -27,7 +27,6 @@ from crease.operators.decode import (
 from crease.operators.matches import current_match_state, result_line
 from crease.operators.validate import validated_batting
 from crease.operators.windows import WATERMARK, WINDOW, batting_totals, bowling_totals
-from crease.schemas import BATTING_STATS_KEY, BOWLING_STATS_KEY
 from crease.session import DEFAULT_CONF
 from crease.streaming.writers import (
     append_changes_writer,
@@ -102,36 +101,33 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
                for op in progress.get("stateOperators", []))
 
 
-def upsert_windows(windows: DataFrame, table_dir: str, keys, checkpoint: str,
-                   seed: str | None = None, trigger: dict = AVAILABLE_NOW,
+def upsert_windows(windows: DataFrame, table_dir: str, checkpoint: str,
+                   trigger: dict = AVAILABLE_NOW,
                    quarantine_dir: str | None = None) -> StreamingQuery:
-    """Keep a statistics table current: update mode, each micro-batch merged
-    by key (optionally diverting failed writes to ``quarantine_dir``)."""
-    writer = upsert_writer(table_dir, keys, seed)
+    """Keep a statistics table current: update mode, the changed windows of
+    each micro-batch appended (failed writes optionally to ``quarantine_dir``)."""
+    writer = upsert_writer(table_dir)
     if quarantine_dir:
         writer = tolerant(writer, quarantine_dir)
     return _start(windows, writer, checkpoint, "update", trigger)
 
 
-def live_batting_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
-                       validated: bool = False, trigger: dict = AVAILABLE_NOW,
-                       quarantine_dir: str | None = None, window: str = WINDOW,
-                       watermark: str = WATERMARK) -> StreamingQuery:
+def live_batting_stats(feed: DataFrame, table_dir: str, checkpoint: str, validated: bool = False,
+                       trigger: dict = AVAILABLE_NOW, quarantine_dir: str | None = None,
+                       window: str = WINDOW, watermark: str = WATERMARK) -> StreamingQuery:
     """Batting windows from a feed stream upserted into the batting
     statistics table, with the rate rounded to hundredths."""
     windows = batting_window_stream(feed, validated, True, watermark, window)
-    return upsert_windows(windows, table_dir, BATTING_STATS_KEY, checkpoint, seed,
-                          trigger, quarantine_dir)
+    return upsert_windows(windows, table_dir, checkpoint, trigger, quarantine_dir)
 
 
-def live_bowling_stats(feed: DataFrame, table_dir: str, checkpoint: str, seed: str | None = None,
+def live_bowling_stats(feed: DataFrame, table_dir: str, checkpoint: str,
                        trigger: dict = AVAILABLE_NOW, window: str = WINDOW,
                        watermark: str = WATERMARK) -> StreamingQuery:
     """Bowling windows from a feed stream upserted into the bowling
     statistics table, with economy rounded to hundredths."""
     windows = bowling_window_stream(feed, True, watermark, window)
-    return upsert_windows(windows, table_dir, BOWLING_STATS_KEY, checkpoint, seed,
-                          trigger)
+    return upsert_windows(windows, table_dir, checkpoint, trigger)
 
 
 def append_closed_windows(feed: DataFrame, out_dir: str, checkpoint: str,
@@ -185,7 +181,7 @@ def match_state_stream(feed: DataFrame, table_dir: str, checkpoint: str,
     """Keep the latest snapshot of every match current: streaming state per
     match, each changed match upserted into the table."""
     state = current_match_state(decode_match_stats(feed))
-    return _start(state, upsert_writer(table_dir, ["match_id"]), checkpoint,
+    return _start(state, upsert_writer(table_dir), checkpoint,
                   "update", trigger)
 
 
@@ -193,7 +189,7 @@ def live_scorecard(feed: DataFrame, table_dir: str, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keep every player's figures in every match current, from a feed stream
     that holds both ball topics."""
-    return _start(season.live_scorecard(feed), upsert_writer(table_dir, SCORECARD_KEY), checkpoint,
+    return _start(season.live_scorecard(feed), upsert_writer(table_dir), checkpoint,
                   "update", trigger)
 
 

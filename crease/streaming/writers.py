@@ -1,10 +1,10 @@
 """``foreachBatch`` writers for streaming statistics tables.
 
 Update mode emits the whole current totals of every window that changed in
-a micro-batch, so putting a batch in place of the stored rows by key is safe
-to repeat.  A batch replayed after a failure (Spark's sink guarantee is
-at-least-once) is put in place again, and appended rows go to a folder
-of their own that a replay overwrites.  Every micro-batch runs to its end,
+a micro-batch, so the latest row of a key holds.  A batch replayed after a
+failure (Spark's sink guarantee is at-least-once) repeats the same rows, and
+rows that must be appended once go to a folder of their own that a replay
+overwrites.  Every micro-batch runs to its end,
 because that is what saves its state; only then do empty ones write nothing.
 """
 
@@ -12,43 +12,43 @@ from __future__ import annotations
 
 import logging
 import traceback
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crease.sinks.changes import append_changes
-from crease.sinks.tables import path_exists, publish
+from crease.sinks.tables import path_exists
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
+ROWS_PER_FILE = 1_000_000
 
 
-def upsert_writer(table_dir: str, keys: Sequence[str], seed: str | None = None) -> BatchWriter:
-    """Put the rows of each non-empty micro-batch in place of those of the
-    same ``keys``; :func:`crease.sinks.changes.read_current` reads the table."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _each_non_empty(write: Callable[[DataFrame], None]) -> BatchWriter:
+    """Run every micro-batch to its end once and write those that have rows,
+    in no more files than the rows need."""
+    def writer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.count():
-                append_changes(batch, table_dir, keys, seed)
+            if rows := batch.count():
+                write(batch.coalesce(1 + rows // ROWS_PER_FILE))
         finally:
             batch.unpersist()
-    return write
+    return writer
+
+
+def upsert_writer(table_dir: str) -> BatchWriter:
+    """Append the changed rows of each micro-batch, whose latest values
+    :func:`crease.sinks.changes.read_current` reads."""
+    return _each_non_empty(lambda batch: append_changes(batch, table_dir))
 
 
 def replace_writer(table_dir: str) -> BatchWriter:
-    """Replace the whole table with each non-empty micro-batch (complete mode)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.count():
-                publish(batch, table_dir)
-        finally:
-            batch.unpersist()
-    return write
+    """Replace the whole table with each micro-batch (complete mode)."""
+    return _each_non_empty(lambda batch: batch.write.mode("overwrite").parquet(table_dir))
 
 
 def _write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -57,13 +57,8 @@ def _write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     the folder: it stays the same over restarts, and a new checkpoint, whose
     batches count from 0 again, gets another."""
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    batch = batch.persist()
-    try:
-        if batch.count():
-            batch.write.mode("overwrite").parquet(
-                f"{table_dir.rstrip('/')}/batch_id={batch_id}/{query}")
-    finally:
-        batch.unpersist()
+    folder = f"{table_dir.rstrip('/')}/batch_id={batch_id}/{query}"
+    _each_non_empty(lambda rows: rows.write.mode("overwrite").parquet(folder))(batch, batch_id)
 
 
 def append_changes_writer(table_dir: str) -> BatchWriter:

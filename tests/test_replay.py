@@ -13,7 +13,6 @@ from crease.functions.columns import rate_hundredths
 from crease.schemas import BATTING_STATS, BATTING_STATS_KEY, FEED
 from crease.sinks.reports import plain_numbers
 from crease.sinks.changes import append_changes, read_current
-from crease.sinks.tables import versions
 from crease.streaming import jobs
 from crease.streaming.writers import upsert_writer
 
@@ -33,7 +32,7 @@ def stream(spark, folder):
 def test_restart_after_a_failure_between_publishing_and_commit(spark, scratch):
     feed, table, checkpoint = (f"{scratch}/{x}" for x in ("feed", "table", "checkpoint"))
     add_balls(spark, feed, "A", 0)
-    write = upsert_writer(table, BATTING_STATS_KEY)
+    write = upsert_writer(table)
 
     def failing(batch, batch_id):
         write(batch, batch_id)
@@ -44,7 +43,7 @@ def test_restart_after_a_failure_between_publishing_and_commit(spark, scratch):
                              jobs.AVAILABLE_NOW))
     add_balls(spark, feed, "B", 1)
     for _ in range(2):
-        jobs.run(jobs.upsert_windows(stream(spark, feed), table, BATTING_STATS_KEY, checkpoint))
+        jobs.run(jobs.upsert_windows(stream(spark, feed), table, checkpoint))
     rows = {(r.player_name, r.total_runs) for r in read_current(spark, table, BATTING_STATS_KEY, BATTING_STATS).collect()}
     assert rows == {("A", 4), ("B", 4)}
 
@@ -54,8 +53,7 @@ def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, scratch):
     for name in ("A", "B"):
         feed = f"{scratch}/feed{name}"
         add_balls(spark, feed, name, 0)
-        jobs.run(jobs.upsert_windows(stream(spark, feed), table, BATTING_STATS_KEY,
-                                     f"{scratch}/c{name}"))
+        jobs.run(jobs.upsert_windows(stream(spark, feed), table, f"{scratch}/c{name}"))
         jobs.run(jobs.changed_windows_per_trigger(
             spark.readStream.schema(FEED).parquet(feed), changes, f"{scratch}/d{name}",
             jobs.AVAILABLE_NOW))
@@ -68,7 +66,7 @@ def files(folder):
     return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
 
 
-def test_changes_leave_stored_files_alone_until_they_are_folded_in(spark, scratch):
+def test_appended_changes_give_the_latest_row_of_each_key(spark, scratch):
     table, schema = f"{scratch}/table", "name string, runs long"
     seed = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], schema)
     seed.write.parquet(f"{scratch}/seed")
@@ -79,19 +77,13 @@ def test_changes_leave_stored_files_alone_until_they_are_folded_in(spark, scratc
 
     assert current() == [("A", 1), ("A", 2), ("B", 3), ("None", 4)]
     expected = {"B": 3}
-    for number, change in enumerate([[("A", 5), (None, 6)], [("A", 7)], [("C", 8)], [("A", 9)]], 1):
+    for change in ([("A", 5), (None, 6)], [("A", 7)], [("C", 8)], [("C", 8)], [("A", 9)]):
         before = files(scratch)
-        append_changes(spark.createDataFrame(change, schema).coalesce(1), table, ["name"],
-                       f"{scratch}/seed", fold_after=3)
+        append_changes(spark.createDataFrame(change, schema).coalesce(1), table)
         assert before.items() <= files(scratch).items()
-        if number != 3:
-            assert len(files(scratch)) - len(before) <= 2
+        assert len(files(scratch)) == len(before) + 1
         expected |= {str(name): runs for name, runs in change}
         assert current() == sorted(expected.items())
-    assert versions(spark, table) == ["v00000001"]
-    # A version whose writer died has no marker: its table and changes still count.
-    Path(f"{table}/v00000002").mkdir()
-    assert current() == sorted(expected.items())
 
 
 def test_rates_round_from_the_exact_quotient(spark):

@@ -143,15 +143,15 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
                           BATTING_STATS).write.parquet(seed)
     write_batches(spark, f"{scratch}/once", BATCHES)
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/once"), f"{scratch}/t1",
-                                     f"{scratch}/ck1", seed=seed, validated=True))
+                                     f"{scratch}/ck1", validated=True))
     uninterrupted = _store_rows(stats(spark, f"{scratch}/t1", seed))
 
     write_batches(spark, f"{scratch}/twice", BATCHES[:2])
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
-                                     f"{scratch}/ck2", seed=seed, validated=True))
+                                     f"{scratch}/ck2", validated=True))
     write_batches(spark, f"{scratch}/twice", BATCHES[2:], first_index=2, first_offset=5)
     jobs.run(jobs.live_batting_stats(_source(spark, f"{scratch}/twice"), f"{scratch}/t2",
-                                     f"{scratch}/ck2", seed=seed, validated=True))
+                                     f"{scratch}/ck2", validated=True))
     resumed = _store_rows(stats(spark, f"{scratch}/t2", seed))
     assert resumed == uninterrupted
     assert uninterrupted == [("00:00", "A", 7, 3, Decimal("233.33")),
@@ -164,7 +164,7 @@ def test_upsert_stream_survives_a_restart(spark, scratch):
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame([(T0, T0 + dt.timedelta(minutes=15), "A", 4, 2, None)],
                                   BATTING_STATS)
-    write = upsert_writer(f"{scratch}/t", BATTING_STATS_KEY)
+    write = upsert_writer(f"{scratch}/t")
     write(batch, 0)
     write(batch, 0)
     write(batch.limit(0), 1)
