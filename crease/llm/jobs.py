@@ -3,12 +3,16 @@ for every row."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import (fingerprints, main_text, near_duplicates, packing, partial_matching,
+from crease.llm import (byte_pairs, fingerprints, main_text, near_duplicates, packing, partial_matching,
                         quality, sharding, source_mix as mixing, toxicity, vector_duplicates)
 
+#: Rank file of the vocabulary that documents are encoded with.
+RANKS = "byte_bpe_50k.tiktoken"
 #: Sources in order weigh so much in a mix, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -121,6 +125,18 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+                    ) -> DataFrame:
+    """Token ids of every document as digests, with that of the text that they
+    decode to.  The vocabulary's folder may come from ``TOKENIZER_DIR``."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANKS}"
+    ids, decode = F.col("ids"), byte_pairs.decoder(docs, ranks)
+    return byte_pairs.encode_texts(docs, ranks).select(
+        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2(decode(ids), 256).alias("decoded_sha256"))
+
+
 def toxicity_of(docs: DataFrame, spark: SparkSession, tables_dir: str) -> Column:
     """Toxicity of the texts of ``docs``, learned from four fifths of the labels."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~in_fold("doc_id", 5, 0))

@@ -60,7 +60,7 @@ def folders(spark, tmp_path_factory):
     (jobs.source_mix, "documents"), (jobs.document_fingerprints, "documents"),
     (jobs.document_shards, "documents"), (jobs.document_likelihood, "documents"),
     (jobs.document_quality, "documents"), (jobs.document_toxicity, "documents"),
-    (jobs.near_duplicate_embeddings, "embeddings")])
+    (jobs.near_duplicate_embeddings, "embeddings"), (jobs.document_tokens, "documents")])
 def test_jobs_answer_for_every_row(spark, folders, job, table):
     key = spark.read.parquet(f"{folders['odd']}/{table}.parquet").columns[0]
     expected = [r[0] for r in spark.read.parquet(f"{folders['odd']}/{table}.parquet").select(key).collect()]
