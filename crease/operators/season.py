@@ -118,19 +118,24 @@ def latest_summaries(feed: DataFrame, usable: str = "true") -> DataFrame:
                  .alias("last")).select("match_id", "last.*"))
 
 
-def team_standings(feed: DataFrame) -> DataFrame:
-    """The season's table of teams, with how often a won toss led to a win.
+def match_outcomes(feed: DataFrame) -> DataFrame:
+    """The last summary of each match between two different teams, with whether
+    it was ``tied`` or ``decided``.
 
-    Summaries without two different teams are ignored.  Without a winner among
-    the two teams a match has no result; a tie is one whoever is named winner.
+    Without a winner among the two teams a match has no result; a tie is one
+    whoever is named winner.
     """
     tied = F.coalesce(F.col("result_type") == "tie", F.lit(False))
     decided = (~tied & F.coalesce(F.col("result_type") != "no result", F.lit(True))
                & F.coalesce(F.col("match_winner").isin(F.col("team1"), F.col("team2")),
                             F.lit(False)))
-    sides = (latest_summaries(feed, "team1 != team2")
-             .withColumn("tied", tied).withColumn("decided", decided)
-             .withColumn("team", F.explode(F.array("team1", "team2"))))
+    return latest_summaries(feed, "team1 != team2").withColumns({"tied": tied, "decided": decided})
+
+
+def team_standings(feed: DataFrame) -> DataFrame:
+    """The season's table of teams, with how often a won toss led to a win.
+    Matches count as in :func:`match_outcomes`."""
+    sides = match_outcomes(feed).withColumn("team", F.explode(F.array("team1", "team2")))
     won = F.col("decided") & (F.col("match_winner") == F.col("team"))
     toss = F.coalesce(F.col("toss_winner") == F.col("team"), F.lit(False))
     teams = sides.groupBy("team").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crease.operators import careers as car
 from crease.operators import catalogue as cat
 from crease.operators import reports as rep
-from crease.operators import forecast, replay, season, trends
+from crease.operators import forecast, innings, ratings, replay, season, timelines, trends
 from crease.operators import windows as win
 from crease.operators.decode import (
     decode_batting,
@@ -96,6 +96,34 @@ def team_standings(spark: SparkSession, folder: str) -> DataFrame:
     return season.team_standings(feed(spark, folder))
 
 
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of the teams by their results and opponents."""
+    return ratings.team_ratings(feed(spark, folder))
+
+
+def result_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The first team's chance to win each match of the latest month."""
+    return ratings.result_forecast(feed(spark, folder))
+
+
+def innings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of innings runs by season, team and overall,
+    from stored summaries that later seasons can be added to."""
+    summaries = innings.innings_summaries(table(spark, folder, "batting_card"))
+    return innings.innings_quantiles(
+        written(summaries, f"{scratch_dir(spark, 'innings_quantiles')}/summaries"))
+
+
+def fielding_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Catches, stumpings and run-outs of every fielder on the scorecards."""
+    return innings.fielding_records(table(spark, folder, "batting_card"))
+
+
+def team_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's best eleven of the latest season on the scorecards."""
+    return innings.team_selection(table(spark, folder, "batting_card"), table(spark, folder, "bowling_card"))
+
+
 def match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Result, last score and leading players of every summarised match."""
     return season.match_report(feed(spark, folder))
@@ -524,6 +552,21 @@ def player_match_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.player_match_trend(_validated(spark, folder))
 
 
+def score_at_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    """Fall of wickets: the match score last known when each wicket fell."""
+    return timelines.score_at_wicket(feed(spark, folder))
+
+
+def batting_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's spells at bat, split where 10 minutes pass without a ball."""
+    return timelines.batting_spells(_validated(spark, folder))
+
+
+def wicket_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bowler's longest run of balls with a wicket, to find hat-tricks."""
+    return timelines.wicket_runs(decode_bowling(feed(spark, folder)))
+
+
 # --- Watermark replay -------------------------------------------------------
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from crease.operators import season
+from crease.operators import season, timelines
 from crease.operators.decode import BATTING_ROWS_CTE, BOWLING_ROWS_CTE, VALIDATED_ROWS_CTE, \
     decode_match_stats
 from crease.operators.matches import current_match_state as current_state
@@ -36,7 +36,7 @@ from crease.session import scratch_dir
 from crease.sinks.changes import read_current
 from crease.sources.feed import read_feed_stream
 from crease.streaming import jobs
-from crease.streaming.writers import read_batches
+from crease.streaming.writers import read_archive, read_batches
 
 
 def _stream(spark: SparkSession, folder: str, topic: str | None = None, starting: str = "earliest",
@@ -160,6 +160,40 @@ def live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
                         season.live_scorecard(stream).schema)
 
 
+def silent_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches that sent no message for more than 15 minutes."""
+    work = scratch_dir(spark, "silent_matches")
+    stream = _stream(spark, folder)
+    jobs.run(jobs.match_activity(stream, f"{work}/activity", f"{work}/checkpoint"))
+    return timelines.silences(read_current(spark, f"{work}/activity", timelines.ACTIVITY_KEY,
+                                           timelines.match_activity(stream).schema))
+
+
+def _player_seconds(spark: SparkSession, folder: str, job: str, topic: str | None, bowling: bool) -> DataFrame:
+    work = scratch_dir(spark, job)
+    stream = _stream(spark, folder, topic)
+    jobs.run(jobs.player_seconds(stream, f"{work}/seconds", f"{work}/checkpoint", bowling=bowling))
+    return read_current(spark, f"{work}/seconds", timelines.SECONDS_KEY,
+                        timelines.player_seconds(stream, bowling=bowling).schema)
+
+
+def milestone_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """When batters reached 50, 100, 150 and 200 runs in a match."""
+    return timelines.milestones(_player_seconds(spark, folder, "milestone_feed", BATTING_TOPIC, False))
+
+
+def batter_bowler_duels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batter's runs against each bowler, matched by time."""
+    return timelines.duels(_player_seconds(spark, folder, "batter_bowler_duels", None, True))
+
+
+def feed_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole feed archived by topic and day, each message once."""
+    work = scratch_dir(spark, "feed_archive")
+    jobs.run(jobs.feed_archive(_stream(spark, folder), f"{work}/archive", f"{work}/checkpoint"))
+    return read_archive(spark, f"{work}/archive")
+
+
 def timed_trigger_batting_stream(spark: SparkSession, folder: str,
                                  interval: str = "5 seconds") -> DataFrame:
     """The validated batting window stream on a processing-time trigger; the
@@ -211,6 +245,12 @@ CONFIGURED_BATTING_STREAM_SQL = (
     "SELECT w.* FROM w, v WHERE w.window_end <= v.hi - INTERVAL 1 MINUTE"
 )
 
+FEED_ARCHIVE_SQL = (
+    "SELECT DISTINCT ON (topic, partition_no, msg_offset) topic, partition_no, msg_offset, "
+    "timezone('UTC', received_at) AS received_at, value, "
+    "CAST(timezone('UTC', received_at) AS DATE) AS archive_date FROM feed_messages"
+)
+
 READ_FEED_TOPIC_SQL = (
     "SELECT topic, partition_no, msg_offset, timezone('UTC', received_at) AS received_at, value "
     "FROM feed_messages WHERE topic = 'batting-balls'"

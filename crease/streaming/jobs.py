@@ -17,7 +17,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crease.operators import season
+from crease.operators import season, timelines
 from crease.operators.decode import (
     decode_batting,
     decode_bowling,
@@ -30,11 +30,14 @@ from crease.operators.windows import WATERMARK, WINDOW, batting_totals, bowling_
 from crease.session import DEFAULT_CONF
 from crease.streaming.writers import (
     append_changes_writer,
+    archive_writer,
     replace_writer,
     tolerant,
     upsert_writer,
 )
 
+#: How late a message may come and still count where every message should.
+LONGEST_DELAY = "21 days"
 SCORECARD_KEY = ("match_id", "player_name")
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -193,9 +196,30 @@ def live_scorecard(feed: DataFrame, table_dir: str, checkpoint: str,
                   "update", trigger)
 
 
+def match_activity(feed: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                   watermark: str = LONGEST_DELAY) -> StreamingQuery:
+    """Keep the minutes in which each match sent messages current."""
+    return _start(timelines.match_activity(feed, watermark), upsert_writer(table_dir), checkpoint, "update",
+                  trigger)
+
+
+def player_seconds(feed: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                   watermark: str = LONGEST_DELAY, bowling: bool = True) -> StreamingQuery:
+    """Keep what each player did in each second of a match current."""
+    return _start(timelines.player_seconds(feed, watermark, bowling), upsert_writer(table_dir), checkpoint,
+                  "update", trigger)
+
+
+def feed_archive(feed: DataFrame, archive_dir: str, checkpoint: str,
+                 trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Archive every message of the feed once, by topic and day."""
+    return _start(feed, archive_writer(archive_dir), checkpoint, "append", trigger)
+
+
 __all__ = [
     "AVAILABLE_NOW", "append_closed_windows", "batting_window_stream",
-    "bowling_window_stream", "changed_windows_per_trigger", "live_batting_stats",
-    "live_bowling_stats", "live_scorecard", "match_result_feed", "match_state_stream", "raw_topic_copy",
+    "bowling_window_stream", "changed_windows_per_trigger", "feed_archive", "live_batting_stats",
+    "live_bowling_stats", "live_scorecard", "match_activity", "match_result_feed", "match_state_stream",
+    "player_seconds", "raw_topic_copy",
     "replace_with_complete", "rows_dropped_by_watermark", "run", "upsert_windows",
 ]

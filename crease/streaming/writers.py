@@ -16,8 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
+from crease.functions.columns import utc_date
+from crease.schemas import FEED
 from crease.sinks.changes import append_changes
 from crease.sinks.tables import path_exists
 
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 ROWS_PER_FILE = 1_000_000
+MESSAGE = ["topic", "partition_no", "msg_offset"]
+ARCHIVE = StructType([*FEED.fields, StructField("archive_date", DateType())])
 
 
 def _each_non_empty(write: Callable[[DataFrame], None]) -> BatchWriter:
@@ -69,6 +73,27 @@ def append_changes_writer(table_dir: str) -> BatchWriter:
     return write
 
 
+def archive_writer(archive_dir: str) -> BatchWriter:
+    """Add the messages that the archive doesn't hold yet, in a folder for each
+    topic and day of arrival.  A message read again, in the same micro-batch or
+    any later one, is left out; only the days of the micro-batch are looked at."""
+    def write(batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("archive_date", utc_date("received_at")).dropDuplicates(MESSAGE)
+        days = [day for day, in rows.select("archive_date").distinct().collect()]
+        held = read_archive(spark, archive_dir).where(F.col("archive_date").isin(days))
+        new = rows.join(held.select(MESSAGE), MESSAGE, "left_anti").select(ARCHIVE.names)
+        part = F.pmod(F.xxhash64(*MESSAGE), F.lit(1 + batch.count() // ROWS_PER_FILE))
+        (new.repartition("topic", "archive_date", part).write.mode("append")
+         .partitionBy("topic", "archive_date").parquet(archive_dir))
+    return _each_non_empty(write)
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archived messages; filters on topic and day skip the other folders."""
+    return read_batches(spark, archive_dir, ARCHIVE)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """The rows of all micro-batches written so far; none is an empty table.
     With a ``batch_id`` in ``schema`` it is read from the folder names."""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from crease.operators import careers, catalogue, decode, matches, replay, reports, season, trends, \
-    validate, windows
+from crease.operators import careers, catalogue, decode, innings, matches, replay, reports, season, timelines, \
+    trends, validate, windows
 from crease.plans import batch, streams
 from crease.sources import stored
 from tests.oracle import compare, data_dir
@@ -68,6 +68,11 @@ JOBS = [
     (batch.current_match_state_batch, matches.CURRENT_MATCH_STATE_SQL),
     (batch.player_match_trend, trends.PLAYER_MATCH_TREND_SQL),
     (batch.season_trends, season.SEASON_TRENDS_SQL),
+    (batch.fielding_records, innings.FIELDING_RECORDS_SQL),
+    (batch.team_selection, innings.TEAM_SELECTION_SQL),
+    (batch.score_at_wicket, timelines.SCORE_AT_WICKET_SQL),
+    (batch.batting_spells, timelines.BATTING_SPELLS_SQL),
+    (batch.wicket_runs, timelines.WICKET_RUNS_SQL),
     (batch.stream_late_data, replay.STREAM_LATE_DATA_SQL),
     (batch.stream_bowling_late_data, replay.STREAM_BOWLING_LATE_DATA_SQL),
     (batch.stream_window_updates, replay.STREAM_WINDOW_UPDATES_SQL),
@@ -88,6 +93,10 @@ STREAM_JOBS = [
     (streams.match_result_feed, matches.MATCH_RESULT_FEED_SQL),
     (streams.read_feed_topic, streams.READ_FEED_TOPIC_SQL),
     (streams.current_match_state, matches.CURRENT_MATCH_STATE_SQL),
+    (streams.silent_matches, timelines.SILENT_MATCHES_SQL),
+    (streams.milestone_feed, timelines.MILESTONES_SQL),
+    (streams.batter_bowler_duels, timelines.DUELS_SQL),
+    (streams.feed_archive, streams.FEED_ARCHIVE_SQL),
 ]
 
 
