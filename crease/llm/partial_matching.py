@@ -14,6 +14,7 @@ blocks of texts then join the grams and words that they hold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,7 @@ BLOCK = 64 << 20
 _ROW_BYTES = 64  # what a row counts besides its text
 #: Distinct keys that a counting task holds before it passes them on.
 _HELD = 3_000_000
+_TEXT = 2  # kind of a row that holds a text; grams are 0, words 1
 _EDGE = 255  # no UTF-8 text holds this byte; it stands before and after a text
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -221,33 +223,50 @@ def _gram_values(counted: DataFrame) -> DataFrame:
 def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
     """For every text its ``n_tokens``, ``n_known`` (words that have a value),
     ``gain`` (the sum of their values) and ``score`` (that of its grams), from
-    the values of its block."""
-    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        kinds, keys = values["kind"].to_numpy(), values["key"].to_numpy().view(np.uint64)
-        tables = []
-        for kind in (0, 1):
-            own = np.flatnonzero(kinds == kind)
-            own = own[np.argsort(keys[own])]
-            tables.append((keys[own], values["value"].to_numpy()[own]))
-        out = [np.zeros((4, 0))]
-        for data, offsets in (b for chunk in texts["text"].chunks for b in blocks(chunk)):
-            sums = []
-            for (known, value), (found, firsts) in zip(
-                    tables, (grams(data, offsets), word_hashes(data, offsets))):
-                distinct, place = np.unique(found, return_inverse=True)
-                at = _find(known, distinct)
-                each = np.zeros(len(distinct))
-                each[at >= 0] = value[at[at >= 0]]
-                sums += [_sum_by_text(each[place], firsts), _sum_by_text((at >= 0)[place], firsts)]
-            out.append(np.stack([np.diff(firsts) + 1, sums[3], sums[2], sums[0]]))
-        n_tokens, n_known, gain, total = np.concatenate(out, axis=1)
-        return pa.table({"id": texts["id"], "n_tokens": n_tokens.astype(np.int64),
-                         "n_known": n_known.astype(np.int64), "gain": gain, "score": total})
-
-    schema = StructType([texts.schema["id"], StructField("n_tokens", LongType()),
-                         StructField("n_known", LongType()), StructField("gain", DoubleType()),
-                         StructField("score", DoubleType())])
-    return (texts.groupBy("block").cogroup(values.groupBy("block"))
+    the values of its block.
+
+    A block's values come before its texts and in order, so a task holds the
+    keys and values of one block once, and a batch of its texts at a time.
+    """
+    id_type = texts.schema["id"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list] = [[], []]
+        tables = None
+        for batch in batches:
+            kinds = batch["kind"].to_numpy()
+            first_text = int(np.searchsorted(kinds, _TEXT))
+            for kind in (0, 1):
+                a, b = np.searchsorted(kinds[:first_text], [kind, kind + 1])
+                if a < b:
+                    parts[kind].append([batch[c].slice(a, b - a).to_numpy().copy() for c in ("key", "value")])
+            batch = batch.slice(first_text)
+            if not len(batch):
+                continue
+            if tables is None:
+                tables = []
+                while parts:
+                    own = parts.pop(0) or [[np.zeros(0, np.int64), np.zeros(0)]]
+                    tables.append([np.concatenate(x) for x in zip(*own)])
+            out = []
+            for data, offsets in blocks(batch["text"]):
+                sums = []
+                for (known, value), (found, firsts) in zip(
+                        tables, (grams(data, offsets), word_hashes(data, offsets))):
+                    distinct, place = np.unique(found.view(np.int64), return_inverse=True)
+                    at = _find(known, distinct)
+                    each = np.where(at >= 0, value[at] if len(value) else 0.0, 0.0)
+                    sums += [_sum_by_text(each[place], firsts), _sum_by_text((at >= 0)[place], firsts)]
+                out.append(np.stack([np.diff(firsts) + 1, sums[3], sums[2], sums[0]]))
+            n_tokens, n_known, gain, total = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)),
+                 pa.array(gain), pa.array(total)], schema.names)
+
+    schema = StructType([id_type, StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+                         StructField("gain", DoubleType()), StructField("score", DoubleType())])
+    rows = values.unionByName(texts.withColumn("kind", F.lit(_TEXT)), allowMissingColumns=True)
+    return (rows.repartition("block").sortWithinPartitions("block", "kind", "key").groupBy("block")
             .applyInArrow(score, schema))
 
 
