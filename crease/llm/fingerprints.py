@@ -21,6 +21,7 @@ from crease.llm.textarrays import SHINGLE_BITS, blocks, list_array, shingle_sets
 SKETCH_SIZE = 256
 SHINGLE_WORDS = 5
 CELL_BYTES = 16 << 20
+MOST_CELLS = 16_384
 
 
 def sketch(text: Column, size: int = SKETCH_SIZE, words: int = SHINGLE_WORDS) -> Column:
@@ -86,7 +87,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id and text of each row, with ``next_text``, the text of the row with
     the next higher id; the last row is followed by the first.
 
-    Rows are cut into ranges of about ``CELL_BYTES`` of text, and the first row
+    Rows are cut into ranges of about ``CELL_BYTES`` of text (more if there would
+    be over ``MOST_CELLS`` of them), and the first row
     of each range is also put at the end of the range before it.  So texts
     are shuffled once and no task orders the whole table.  Null ids come
     first, and rows of equal id are ordered by text.
@@ -94,8 +96,9 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.coalesce(F.col("id").cast("long"), F.lit(-(1 << 63))))
     sizes = rows.select("key", (F.octet_length("text") + 1).cast("long").alias("size"))
-    cells = max(1, (sizes.agg(F.sum("size")).first()[0] or 0) // CELL_BYTES)
-    cuts = splitters(sizes, "key", "size", "key", cells) if cells > 1 else []
+    total = int(sizes.agg(F.sum("size")).first()[0] or 0)
+    cells = min(MOST_CELLS, total // CELL_BYTES)
+    cuts = splitters(sizes, "key", "size", "key", cells, total) if cells > 1 else []
     rows = rows.withColumn("cell", range_index(F.col("key"), cuts))
     firsts = sorted((r["key"], r["cell"]) for r in rows.groupBy("cell").agg(F.min("key").alias("key"))
                     .collect())
