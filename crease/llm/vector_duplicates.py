@@ -1,6 +1,7 @@
 """Near-duplicate vectors by spherical k-means cells.
 
-Every vector belongs to the cell of its nearest centroid, and cosines are
+The vectors of each label have cells of their own; a label of few vectors is one
+cell.  Every vector belongs to the cell of its nearest centroid, and cosines are
 computed as blocked matrix products within cells.  Two close vectors can lie
 on either side of a border between cells.  A vector's distance to the border
 follows from its products with the two centroids, so a vector that a partner
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.blockpairs import block_pairs
@@ -24,7 +25,7 @@ from crease.llm.components import connected_components
 from crease.llm.near_duplicates import hang_together
 from crease.llm.storage import stored
 
-CELL_ROWS = 4096
+CELL_ROWS = 8192
 SAMPLE_ROWS = 20_000
 MAX_CELLS = 1_000
 ROUNDS = 12
@@ -48,20 +49,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _cells(vectors, centroids: dict[int, np.ndarray], least_cosine: float):
+def _cells(labels: Column, vectors: Column, centroids: dict[tuple[int, int], np.ndarray],
+           least_cosine: float) -> Column:
     """Cells in which each vector is compared; its own comes first."""
     reach = np.sqrt(max(0.0, 2 - 2 * least_cosine)) + 1e-9
 
     @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
+    def cells(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         out = np.empty(len(vectors), object)
-        sizes = vectors.value_lengths().to_numpy()
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            if size not in centroids:
-                out[rows] = [[0]] * len(rows)
+        out[:] = [[0]] * len(vectors)
+        sizes, labels = vectors.value_lengths().to_numpy(), labels.to_numpy()
+        for (label, size), own in centroids.items():
+            rows = np.flatnonzero((sizes == size) & (labels == label))
+            if not len(rows):
                 continue
-            own = centroids[size]
             apart = np.linalg.norm(own[:, None] - own[None], axis=2)
             x = _matrix(vectors.take(pa.array(rows)))
             near = x / np.linalg.norm(x, axis=1, keepdims=True) @ own.T
@@ -72,7 +73,7 @@ def _cells(vectors, centroids: dict[int, np.ndarray], least_cosine: float):
                 out[row] = [int(h), *np.flatnonzero(v).tolist()]
         return pa.array(out.tolist(), pa.list_(pa.int32()))
 
-    return cells(vectors)
+    return cells(labels, vectors)
 
 
 def _cell_links(least_cosine: float):
@@ -119,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id",
     A vector that is null, empty or zero, or holds a null or non-finite
     component, is linked with nothing, as is a row without label or id.  Only
     vectors of equal length are compared.  The centroids are fitted to at most
-    ``SAMPLE_ROWS`` vectors; they decide the speed, not the result.
+    ``SAMPLE_ROWS`` vectors of each label; they decide the speed, not the result.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
@@ -133,14 +134,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id",
         F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("size", F.size("vector")), "vectors")
     centroids = {}
-    for size, n in members.groupBy("size").count().collect():
-        k = min(-(-n // CELL_ROWS), MAX_CELLS)
-        if k > 1:
-            sample = (members.where(F.col("size") == size).orderBy(F.xxhash64("id"))
-                      .limit(SAMPLE_ROWS).select("vector").toArrow())
-            x = _matrix(sample["vector"].combine_chunks())
-            centroids[size] = spherical_kmeans(x / np.linalg.norm(x, axis=1, keepdims=True), k)
-    placed = (members.withColumn("cells", _cells(F.col("vector"), centroids, least_cosine))
+    large = members.groupBy("label", "size").count().where(F.col("count") > CELL_ROWS)
+    for label, size, n in large.collect():
+        sample = (members.where((F.col("label") == label) & (F.col("size") == size))
+                  .orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow())
+        x = _matrix(sample["vector"].combine_chunks())
+        centroids[label, size] = spherical_kmeans(x / np.linalg.norm(x, axis=1, keepdims=True),
+                                                  min(-(-n // CELL_ROWS), MAX_CELLS))
+    placed = (members.withColumn("cells", _cells(F.col("label"), F.col("vector"), centroids, least_cosine))
               .select("*", F.posexplode("cells").alias("at", "cell"))
               .withColumn("visits", F.col("at") > 0).drop("at", "cells"))
     found = stored(block_pairs(stored(placed, "cells"), ["label", "size", "cell"]).groupBy("task")
