@@ -32,7 +32,6 @@ IDENTITY_TERMS = (
      "old", "young"),
 )
 MOST_TRAINING_ROWS = 20_000
-MOST_WORDS = 1_000
 LEAST_EVIDENCE = 20.0
 PENALTY, SWAP_PENALTY = 1.0, 100.0
 STEPS = 400
@@ -69,7 +68,7 @@ def fit(x: np.ndarray, y: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndar
         swaps.append((columns, SWAP_PENALTY * seen))
         scale[columns[0]] *= 1000  # the neutral word carries no weight of its own
     # Few texts hold any of the words, so equal rows are fitted as one.
-    _, first, place = np.unique(np.packbits(x > 0, axis=1), axis=0, return_index=True,
+    _, first, place = np.unique(np.packbits(x, axis=1), axis=0, return_index=True,
                                 return_inverse=True)
     times, y = np.bincount(place.ravel()), np.bincount(place.ravel(), y)
     x = x[first].astype(float)
@@ -98,7 +97,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     likely it is toxic.
 
     ``labels`` holds the ids and labels to learn from, of which at most
-    ``MOST_TRAINING_ROWS`` are used (those of the smallest id hashes).  Only
+    ``MOST_TRAINING_ROWS`` are used (those of the smallest id hashes).  Every word
+    with enough evidence in them counts.  A repeated label counts as often.  Only
     the text decides a score.  A null or empty text has no words, so it scores
     as a text without any telling word.
     """
@@ -119,13 +119,13 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     telling = [r[0] for r in sample.select("y", F.explode("words").alias("word")).groupBy("word")
                .agg(F.sum("y").alias("a"), F.count("*").alias("n"))
                .withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-               .orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).select("word").collect()]
+               .select("word").collect()]
     groups = [_hashes(terms) for terms in IDENTITY_TERMS]
     vocabulary = np.unique(np.concatenate([np.array(telling, np.int64), *groups]))
     rows = sample.orderBy("id").select("y", F.array_intersect(
         "words", F.lit(vocabulary)).alias("words")).toArrow()
     found = rows["words"].combine_chunks()
-    x = np.zeros((len(rows), len(vocabulary)), np.float32)
+    x = np.zeros((len(rows), len(vocabulary)), bool)
     if len(rows):
         x[np.repeat(np.arange(len(rows)), found.value_lengths().to_numpy()),
           np.searchsorted(vocabulary, found.flatten().to_numpy())] = 1
