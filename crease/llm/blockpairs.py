@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1024
 TASK_ROWS = 4096
+SALTS = 64
 
 
 def block_pairs(members: DataFrame, group: list[str]) -> DataFrame:
@@ -22,7 +23,13 @@ def block_pairs(members: DataFrame, group: list[str]) -> DataFrame:
         F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n_blocks"))
     rows = sizes.agg(F.sum(F.col("n") * F.col("n_blocks"))).first()[0] or 0
     tasks = max(1, -(-int(rows) // TASK_ROWS))
-    return (members.join(sizes.drop("n"), group)
+    # Only groups of several blocks are looked up, and the rows of each are dealt
+    # to many tasks for it.
+    salt = F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>")
+    large = sizes.where("n_blocks > 1").select(*group, "n_blocks", F.explode(salt).alias("salt"))
+    return (members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+            .join(large, [*group, "salt"], "left").drop("salt")
+            .withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
             .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .withColumn("left", F.least("block", "other"))

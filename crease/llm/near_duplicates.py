@@ -180,8 +180,8 @@ def _family_links(percent: int):
 def _linked(families: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between members of the same family that join all that
     their similarities join."""
-    needed = families.select("id").distinct()
-    sets = texts.join(needed, "id").select("id", _sets(F.col("text"), words).alias("shingles"))
+    compared = texts.join(families.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = compared.select("id", _sets(F.col("text"), words).alias("shingles"))
     return (block_pairs(families, ["family"]).join(sets, "id").groupBy("task")
             .applyInArrow(_family_links(percent), "a long, b long"))
 
@@ -209,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = keys.groupBy("key").agg(F.min("id").alias("family"), F.max("id").alias("last"))
     families = stored(keys.join(shared.where("family < last"), "key")
                       .select("family", "id").distinct(), "families")
-    groups = connected_components(_linked(families, texts.dropDuplicates(["id"]), words, percent))
+    groups = connected_components(_linked(families, texts, words, percent))
     of_set = first.join(groups, first["first"] == groups["node"], "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     return (signed.select("id", *same).join(of_set, same, "left")
