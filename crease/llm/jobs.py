@@ -105,15 +105,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in sequences of 2,048 words, equal texts kept apart."""
-    return packed(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """All documents in sequences of 2,048 words, near duplicates (80 % of their
+    five-word shingles) kept apart."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    groups = near_duplicates.near_duplicate_groups(docs).where("component_id IS NOT NULL").select(
+        "doc_id", "component_id").distinct()
+    return _packed(_sizes(docs).join(groups, "doc_id", "left").withColumn(
+        "cluster", F.coalesce("component_id", "cluster")))
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """Where the words of documents go; equal texts are copies of each other."""
-    return packing.pack_documents(
-        docs.select("doc_id", "source", word_count("text").alias("words"),
-                    F.xxhash64("text").alias("cluster")), "doc_id", "words", "source", "cluster")
+    return _packed(_sizes(docs))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "source", word_count("text").alias("words"),
+                       F.xxhash64("text").alias("cluster"))
+
+
+def _packed(sizes: DataFrame) -> DataFrame:
+    return packing.pack_documents(sizes, "doc_id", "words", "source", "cluster")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.storage import stored
+
 CAPACITY = 2048
 MOST_SOURCES = 4
 TASK_WORDS = 2_000_000
@@ -84,9 +86,9 @@ def pack_documents(docs: DataFrame, id_col: str, words_col: str, source_col: str
     Documents without words (or null counts) get one row with a null bin.  A
     null source or cluster is a value like any other.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(words_col, F.lit(0)).cast("long")
-                       .alias("words"), F.xxhash64(source_col).alias("source"),
-                       F.xxhash64(cluster_col).alias("cluster"))
+    rows = stored(docs.select(
+        F.col(id_col).alias("id"), F.coalesce(words_col, F.lit(0)).cast("long").alias("words"),
+        F.xxhash64(source_col).alias("source"), F.xxhash64(cluster_col).alias("cluster")), "sizes")
     total = rows.agg(F.sum("words"), F.count("*")).first()
     tasks = max(1, (total[0] or 0) // TASK_WORDS, total[1] // TASK_PIECES)
     pieces = (rows.where("words > 0")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from crease.llm import (fingerprints, main_text, near_duplicates, packing, partial_matching,
+from crease.llm import (blockpairs, fingerprints, main_text, near_duplicates, packing, partial_matching,
                         quality, sharding, source_mix, toxicity, vector_duplicates)
 
 SCHEMA = "doc_id long, text string, source string"
@@ -34,8 +35,12 @@ def shingles(text: str | None, size: int) -> set:
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [1024, 8])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(blockpairs, "BLOCK_ROWS", block_rows)
     rows = texts()
+    base = rows[0][1].split()  # a family of several blocks
+    rows += [(100 + i, " ".join([*base[:i], f"other{i}", *base[i + 1:]]), "s0") for i in range(50)]
     sets = {i: shingles(t, 3) for i, t, _ in rows}
     group = {i: i for i in sets}
     for _ in sets:
@@ -58,18 +63,30 @@ def test_empty_tables(spark):
     assert packing.pack_documents(sized, "doc_id", "n", "source", "text").count() == 0
 
 
-def test_vectors_match_all_pairs(spark):
-    draw = np.random.default_rng(2)
-    x = draw.normal(size=(80, 8))
-    x[40:] = x[:40] + draw.normal(size=(40, 8)) * 0.15
+def smallest_reachable(close: np.ndarray) -> list[int]:
+    group = np.arange(len(close))
+    for _ in group:
+        group = np.where(close, group, len(close)).min(axis=1)
+    return group.tolist()
+
+
+@pytest.mark.parametrize("cell_rows, block_rows", [(8192, 1024), (60, 16)])
+def test_vectors_match_all_pairs(spark, monkeypatch, cell_rows, block_rows):
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(blockpairs, "BLOCK_ROWS", block_rows)
+    draw, n = np.random.default_rng(2), 600
+    x = draw.normal(size=(n, 6))
+    x[n // 2:] = x[:n // 2] + draw.normal(size=(n // 2, 6)) * 0.15
+    x[:90] = x[0] + draw.normal(size=(90, 6)) * 0.1  # a large group
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(x)]
-    rows += [(80, None, 0), (81, [0.0] * 8, 0), (82, [float("nan")] * 8, 1), (83, x[0].tolist(), None)]
+    rows += [(n, None, 0), (n + 1, [0.0] * 6, 0), (n + 2, [float("nan")] * 6, 1), (n + 3, x[0].tolist(), None)]
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    close = (unit @ unit.T >= 0.98) & (np.arange(80)[:, None] % 2 == np.arange(80) % 2)
+    close = (unit @ unit.T >= 0.98) & (np.arange(n)[:, None] % 2 == np.arange(n) % 2)
     found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(
         rows, "vec_id long, embedding array<double>, label int")).collect()
-    assert {r.vec_id: r.n_links for r in found} == {
-        **{i: int(close[i].sum()) - 1 for i in range(80)}, 80: 0, 81: 0, 82: 0, 83: 0}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        **{i: (int(close[i].sum()) - 1, c) for i, c in enumerate(smallest_reachable(close))},
+        **{i: (0, i) for i in range(n, n + 4)}}
 
 
 def test_shards_are_even_and_slots_have_no_gaps(spark):
@@ -89,6 +106,24 @@ def test_quotas_and_overlapping_sources():
     assert sum(taken) == 30 and max(taken) <= 10
 
 
+def test_copies_of_other_texts_stay_together_beside_a_hot_one(spark):
+    rows = [(i, 5 if i % 3 == 0 else 10 + i // 6, 100) for i in range(6000)]
+    found = sharding.shard_rows(spark.createDataFrame(rows, "id long, key long, n long"), 8, "key", "n", "id").collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(r.key, set()).add(r.shard)
+    assert len(shards[5]) > 1 and sum(len(s) > 1 for k, s in shards.items() if k != 5) <= 7
+
+
+def test_successors_cross_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "CELL_BYTES", 200)
+    draw = np.random.default_rng(8)
+    rows = [(int(i), f"text {i} " + "x" * int(draw.integers(0, 60)), "s") for i in draw.permutation(400)]
+    found = fingerprints.with_next(spark.createDataFrame(rows, SCHEMA), "doc_id", "text").collect()
+    text = {i: t for i, t, _ in rows}
+    assert {r.id: r.next_text for r in found} == {i: text[(i + 1) % 400] for i in text}
+
+
 def test_packing_keeps_copies_apart_and_takes_the_tightest_bin():
     bins = packing.best_fit([60, 50, 40, 40], [0, 1, 0, 2], [0, 1, 2, 0], capacity=100)
     assert bins == [0, 1, 0, 1]
