@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.blockpairs import block_pairs
+from crease.llm.blockpairs import BLOCK_ROWS, SALTS, block_pairs
 from crease.llm.components import connected_components
 from crease.llm.storage import stored
 from crease.llm.textarrays import blocks, list_array, mix, shingle_sets
@@ -204,15 +204,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     .select("id", "s.*"), "signed")
     same = ["n", "set_a", "set_b"]
     first = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy(*same)
-                   .agg(F.min_by("keys", "id").alias("keys"), F.min("id").alias("first")), "first")
+                   .agg(F.min_by("keys", "id").alias("keys"), F.min("id").alias("first"),
+                        F.count("*").alias("rows")), "first")
     keys = first.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("family"), F.max("id").alias("last"))
     families = stored(keys.join(shared.where("family < last"), "key")
                       .select("family", "id").distinct(), "families")
     groups = connected_components(_linked(families, texts, words, percent))
     of_set = first.join(groups, first["first"] == groups["node"], "left").select(
-        *same, F.coalesce("component", "first").alias("component_id"))
-    return (signed.select("id", *same).join(of_set, same, "left")
+        *same, "rows", F.coalesce("component", "first").alias("component"))
+    # The rows of a text with very many copies are dealt to many tasks, each of
+    # which gets its component; the second join then leaves them where they are.
+    salts = F.sequence(F.lit(1).cast("long"), F.lit(SALTS).cast("long"))
+    often = of_set.where(F.col("rows") > BLOCK_ROWS).select(
+        *same, F.explode(salts).alias("salt"), F.col("component").alias("often"))
+    rows = signed.select("id", *same, (F.pmod(F.xxhash64("id"), F.lit(SALTS)) + 1).alias("salt")).join(
+        often, [*same, "salt"], "left")
+    rows = rows.withColumn("salt", F.when(F.col("often").isNull(), 0).otherwise(F.col("salt")))
+    others = of_set.select(*same, F.lit(0).cast("long").alias("salt"), "component")
+    return (rows.join(others, [*same, "salt"], "left")
+            .withColumn("component_id", F.coalesce("often", "component"))
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
                     .alias("component_id"))

@@ -38,7 +38,8 @@ def shingles(text: str | None, size: int) -> set:
 @pytest.mark.parametrize("block_rows", [1024, 8])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(blockpairs, "BLOCK_ROWS", block_rows)
-    rows = texts()
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    rows = texts() + [(200 + i, "many copies of one text", "s0") for i in range(20)]
     base = rows[0][1].split()  # a family of several blocks
     rows += [(100 + i, " ".join([*base[:i], f"other{i}", *base[i + 1:]]), "s0") for i in range(50)]
     sets = {i: shingles(t, 3) for i, t, _ in rows}
