@@ -16,6 +16,9 @@ sets reaches a threshold; linked documents form groups.
   blocks of bounded size, and each block returns only which documents hang
   together.  Pairs are never written out, and documents with equal sets are
   one member.
+* In a family of several blocks, all members are compared with the first
+  document, and only those that are not linked with it with the rest.  So the
+  comparisons of many near copies of a text grow with their number.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.blockpairs import BLOCK_ROWS, SALTS, block_pairs
+from crease.llm.blockpairs import BLOCK_ROWS, SALTS, in_blocks, in_tasks, with_group_value
 from crease.llm.components import connected_components
 from crease.llm.storage import stored
 from crease.llm.textarrays import blocks, list_array, mix, shingle_sets
@@ -177,13 +180,53 @@ def _family_links(percent: int):
     return links
 
 
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of ``left`` and ``right`` blocks that
+    their similarities join."""
+    compared = texts.join(pairs.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = compared.select("id", _sets(F.col("text"), words).alias("shingles"))
+    tasks = in_tasks(pairs, ["family"], pairs.count())
+    return tasks.join(sets, "id").groupBy("task").applyInArrow(_family_links(percent), "a long, b long")
+
+
+def with_first(members: DataFrame) -> DataFrame:
+    """The comparisons of a family's members with its first document, or with
+    each other if the family has one block."""
+    several, first = F.col("n_blocks") > 1, F.col("id") == F.col("family")
+    own = F.array("block")
+    return (members.withColumn("right", F.explode(F.when(
+                several & first, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own)))
+            .withColumn("left", F.when(several, -1).otherwise(0))
+            .withColumn("block", F.when(several & first, -1).otherwise(F.col("block"))))
+
+
+def with_others(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """The comparisons of the members ``apart`` with each other and with all
+    other members of their family."""
+    n_apart = apart.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n_apart"))
+    rows = with_group_value(members, n_apart, ["family"], "inner").join(
+        apart.withColumn("apart", F.lit(True)), ["family", "id"], "left")
+    block = F.when(F.col("apart"), F.pmod(F.xxhash64("id"), "n_apart").cast("int")).otherwise(
+        F.col("n_apart") + F.col("block"))
+    last = F.col("n_apart") - 1 + F.when(F.col("apart"), F.col("n_blocks")).otherwise(0)
+    return (rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .withColumn("left", F.least("block", "other"))
+            .withColumn("right", F.greatest("block", "other")))
+
+
 def _linked(families: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between members of the same family that join all that
     their similarities join."""
-    compared = texts.join(families.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sets = compared.select("id", _sets(F.col("text"), words).alias("shingles"))
-    return (block_pairs(families, ["family"]).join(sets, "id").groupBy("task")
-            .applyInArrow(_family_links(percent), "a long, b long"))
+    members = in_blocks(families, ["family"])
+    links = stored(_links(with_first(members), texts, words, percent), "links_with_first")
+    large = members.where("n_blocks > 1")
+    apart = stored(large.where("id != family").join(
+        links, (F.col("id") == F.col("a")) & (F.col("family") == F.col("b")), "left_anti")
+        .select("family", "id"), "apart")
+    if apart.isEmpty():
+        return links
+    return links.union(_links(with_others(large, apart), texts, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -42,6 +42,9 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
     rows = texts() + [(200 + i, "many copies of one text", "s0") for i in range(20)]
     base = rows[0][1].split()  # a family of several blocks
     rows += [(100 + i, " ".join([*base[:i], f"other{i}", *base[i + 1:]]), "s0") for i in range(50)]
+    for i in range(40):  # a chain, most of whose documents are not like its first
+        base[i % 59 + 1] = f"step{i}"
+        rows.append((300 + i, " ".join(base), "s0"))
     sets = {i: shingles(t, 3) for i, t, _ in rows}
     group = {i: i for i in sets}
     for _ in sets:
