@@ -27,6 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ from crease.llm.textarrays import blocks, list_array, mix, shingle_sets
 POSITIONS = 40
 POSITION_BITS = 16
 MISS_RATE = 1e-5
+#: Most rows of the bitmap of compared documents: 16 MB.
+MARKS = 1 << 20
 _COLUMNS = 4096
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,14 +98,14 @@ def _signed(texts: Column, words: int, percent: int) -> Column:
     return signed(texts)
 
 
-def _sets(texts: Column, words: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([
-            list_array(values, firsts, pa.int64()) for values, firsts in
-            (shingle_sets(data, offsets, words) for data, offsets in blocks(texts))])
-
-    return sets(texts)
+def _flat_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of all texts, one after the other, and where each begins."""
+    values, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for data, offsets in blocks(texts):
+        found, firsts = shingle_sets(data, offsets, words)
+        values.append(found)
+        sizes.append(np.diff(firsts))
+    return np.concatenate(values), np.cumsum(np.concatenate(sizes))
 
 
 def intersections(left: np.ndarray, left_at: np.ndarray, right: np.ndarray,
@@ -144,16 +147,14 @@ def hang_together(rows: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _family_links(percent: int):
+def _family_links(words: int, percent: int):
     """Links within the families of one task; see ``_linked``."""
     def links(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([("family", "ascending"), ("left", "ascending"),
-                                                ("right", "ascending"), ("id", "ascending")])
-        family, left, right, block, ids = (table[c].to_numpy() for c in
+        flat, firsts = _flat_sets(table["text"], words)
+        order = pc.sort_indices(table, [(c, "ascending") for c in ("family", "left", "right", "id")])
+        family, left, right, block, ids = (table[c].to_numpy()[order] for c in
                                            ("family", "left", "right", "block", "id"))
-        shingles = table["shingles"].combine_chunks()
-        at = shingles.offsets.to_numpy().astype(np.int64)
-        flat = shingles.values.to_numpy()
+        starts, lengths = firsts[:-1][order], np.diff(firsts)[order]
         new = (np.diff(family) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)
         cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(ids)]])
         found = []
@@ -163,9 +164,9 @@ def _family_links(percent: int):
                 continue
             sets = []
             for side in sides:
-                sizes = at[side + 1] - at[side]
+                sizes = lengths[side]
                 ends = np.cumsum(sizes)
-                take = np.arange(ends[-1]) + np.repeat(at[side] - ends + sizes, sizes)
+                take = np.arange(ends[-1]) + np.repeat(starts[side] - ends + sizes, sizes)
                 sets += [flat[take], np.concatenate([[0], ends])]
             common = intersections(*sets)
             union = np.diff(sets[1])[:, None] + np.diff(sets[3])[None, :] - common
@@ -180,13 +181,30 @@ def _family_links(percent: int):
     return links
 
 
+def _most_others_left_out(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose id is not among ``ids``.
+
+    The ids are marked in a bitmap of ``64 * MARKS`` hashes, which has at most
+    ``MARKS`` rows and so can be broadcast.  It spares the shuffle of texts
+    that are not compared; the more ids there are, the more others pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * MARKS))
+    marks = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("mark")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits"))
+    return (texts.withColumn("place", place).withColumn("mark", F.shiftright("place", 6))
+            .join(F.broadcast(marks), "mark")
+            .where(F.getbit("bits", F.col("place").bitwiseAND(F.lit(63)).cast("int")) == 1)
+            .select(texts.columns))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all members of ``left`` and ``right`` blocks that
     their similarities join."""
-    compared = texts.join(pairs.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sets = compared.select("id", _sets(F.col("text"), words).alias("shingles"))
+    ids = pairs.select("id").distinct()
+    compared = _most_others_left_out(texts, ids).join(ids, "id", "left_semi").dropDuplicates(["id"])
     tasks = in_tasks(pairs, ["family"], pairs.count())
-    return tasks.join(sets, "id").groupBy("task").applyInArrow(_family_links(percent), "a long, b long")
+    return tasks.join(compared, "id").groupBy("task").applyInArrow(
+        _family_links(words, percent), "a long, b long")
 
 
 def with_first(members: DataFrame) -> DataFrame:
