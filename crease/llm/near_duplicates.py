@@ -200,8 +200,8 @@ def _most_others_left_out(texts: DataFrame, ids: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all members of ``left`` and ``right`` blocks that
     their similarities join."""
-    ids = pairs.select("id").distinct()
-    compared = _most_others_left_out(texts, ids).join(ids, "id", "left_semi").dropDuplicates(["id"])
+    # A semi join with the ids here would be planned before the bitmap and shuffle all texts.
+    compared = _most_others_left_out(texts, pairs.select("id").distinct()).dropDuplicates(["id"])
     tasks = in_tasks(pairs, ["family"], pairs.count())
     return tasks.join(compared, "id").groupBy("task").applyInArrow(
         _family_links(words, percent), "a long, b long")
