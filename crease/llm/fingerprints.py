@@ -83,6 +83,18 @@ def encoded(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda x: F.lower(F.lpad(F.hex(x), 13, "0"))), "")
 
 
+def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with ``<column>_fingerprint`` for every named text column and, for
+    each of ``others``, ``near_<column>``: how alike it is to ``text``."""
+    columns = [text, *others]
+    rows = rows.select("*", *(sketch(F.col(c)).alias(f"{c}_sketch") for c in columns))
+    own = F.col(f"{text}_sketch")
+    return rows.withColumns({
+        **{f"{c}_fingerprint": encoded(F.col(f"{c}_sketch")) for c in columns},
+        **{f"near_{c}": resemblance(own, F.col(f"{c}_sketch")) for c in others},
+    }).drop(*(f"{c}_sketch" for c in columns))
+
+
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id and text of each row, with ``next_text``, the text of the row with
     the next higher id; the last row is followed by the first.

@@ -46,12 +46,10 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
         base[i % 59 + 1] = f"step{i}"
         rows.append((300 + i, " ".join(base), "s0"))
     sets = {i: shingles(t, 3) for i, t, _ in rows}
-    group = {i: i for i in sets}
-    for _ in sets:
-        for i in sets:
-            for j in sets:
-                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
+    ids = sorted(sets)
+    close = np.array([[bool(sets[i]) and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])
+                       for j in ids] for i in ids]) | np.eye(len(ids), dtype=bool)
+    group = {i: ids[c] for i, c in zip(ids, smallest_reachable(close))}
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words=3,
                                                   percent=85).collect()
     assert {r.doc_id: r.component_id for r in found} == group
@@ -128,6 +126,15 @@ def test_successors_cross_ranges(spark, monkeypatch):
     assert {r.id: r.next_text for r in found} == {i: text[(i + 1) % 400] for i in text}
 
 
+def test_compared_texts_match_their_shingle_sets(spark):
+    rows = [(a[1], b[1]) for a, b in zip(texts(), texts()[1:])]
+    found = fingerprints.compared(spark.createDataFrame(rows, "a string, b string"), "a", ["b"]).collect()
+    for r in found:
+        a, b = shingles(r.a, 5), shingles(r.b, 5)
+        assert r.near_b == (len(a & b) / len(a | b) if a | b else 1.0)
+        assert (r.a_fingerprint == r.b_fingerprint) == (a == b)
+
+
 def test_packing_keeps_copies_apart_and_takes_the_tightest_bin():
     bins = packing.best_fit([60, 50, 40, 40], [0, 1, 0, 2], [0, 1, 2, 0], capacity=100)
     assert bins == [0, 1, 0, 1]
