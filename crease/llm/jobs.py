@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import (byte_pairs, fingerprints, main_text, near_duplicates, packing, partial_matching,
-                        quality, sharding, source_mix as mixing, toxicity, vector_duplicates)
+from crease.llm import (byte_pairs, main_text, near_duplicates, packing, partial_matching, quality,
+                        sharding, source_mix as mixing, toxicity, vector_duplicates)
 
 #: Rank file of the vocabulary that documents are encoded with.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -62,28 +62,6 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of the same text with its second
-    half replaced by the beginning of the next document, and how alike they
-    and the next document's are."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half),
-                      F.substring(F.col("next_text"), F.lit(1), half))
-    rows = fingerprints.with_next(docs, "doc_id", "text").withColumn("edited", edited)
-    rows = rows.select("*", *(fingerprints.sketch(F.col(c)).alias(f"{c}_sketch")
-                              for c in ("text", "edited", "next_text")))
-    own, changed, following = (F.col(f"{c}_sketch") for c in ("text", "edited", "next_text"))
-    return rows.select(
-        F.col("id").alias("doc_id"), n.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.encoded(own).alias("fingerprint"),
-        fingerprints.encoded(changed).alias("edited_fingerprint"),
-        fingerprints.resemblance(own, changed).alias("near_edited"),
-        fingerprints.resemblance(own, following).alias("near_next"))
-
-
 def mixed(docs: DataFrame) -> tuple[DataFrame, dict]:
     """The mix of documents with a ``source`` and a ``size`` in words."""
     return mixing.mix_sources(docs.withColumn("sources", F.array("source")), "doc_id", "size",

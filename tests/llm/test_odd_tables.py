@@ -57,8 +57,8 @@ def folders(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job, table", [
     (jobs.page_main_text, "pages"), (jobs.near_duplicate_documents, "documents"),
-    (jobs.source_mix, "documents"), (jobs.document_fingerprints, "documents"),
-    (jobs.document_shards, "documents"), (jobs.document_likelihood, "documents"),
+    (jobs.source_mix, "documents"), (jobs.document_shards, "documents"),
+    (jobs.document_likelihood, "documents"),
     (jobs.document_quality, "documents"), (jobs.document_toxicity, "documents"),
     (jobs.near_duplicate_embeddings, "embeddings"), (jobs.document_tokens, "documents")])
 def test_jobs_answer_for_every_row(spark, folders, job, table):
@@ -66,7 +66,7 @@ def test_jobs_answer_for_every_row(spark, folders, job, table):
     expected = [r[0] for r in spark.read.parquet(f"{folders['odd']}/{table}.parquet").select(key).collect()]
     found = job(spark, folders["odd"]).collect()
     assert sorted(str(r[key]) for r in found) == sorted(map(str, expected))
-    for name in ("score", "base_score", "near_next"):
+    for name in ("score", "base_score"):
         if name in (found[0].asDict()):
             assert all(r[name] is not None and np.isfinite(r[name]) for r in found)
     assert job(spark, folders["empty"]).collect() == []
