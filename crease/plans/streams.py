@@ -21,7 +21,7 @@ from crease.operators.windows import (
     half_up_sql,
 )
 from crease.plans.batch import VALIDATED_STORE_MERGE_SQL, store_merge_sql
-from crease.plans.tables import feed_file_glob, table_path
+from crease.plans.tables import feed_stream_path, table_path
 from crease.schemas import (
     BATTING_STATS,
     BATTING_STATS_KEY,
@@ -41,7 +41,7 @@ from crease.streaming.writers import read_archive, read_batches
 
 def _stream(spark: SparkSession, folder: str, topic: str | None = None, starting: str = "earliest",
             marker: str | None = None) -> DataFrame:
-    return read_feed_stream(spark, folder, topic=topic, file_glob=feed_file_glob(),
+    return read_feed_stream(spark, feed_stream_path(folder), topic=topic,
                             starting_offsets=starting, start_marker=marker)
 
 

@@ -21,7 +21,7 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, table_path(folder, FEED_TABLE))
 
 
-def feed_file_glob() -> str:
-    """File-name filter that picks the feed table out of the folder when the
-    folder is replayed as a stream."""
-    return f"{FEED_TABLE}.parquet"
+def feed_stream_path(folder: str) -> str:
+    """The feed table as a path that can be replayed as a stream, whether it is a
+    folder of part files or one file, which a stream accepts only by pattern."""
+    return table_path(folder, FEED_TABLE).removesuffix("t") + "[t]"

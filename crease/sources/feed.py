@@ -35,21 +35,17 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
-                     file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                     starting_offsets: str = "earliest",
+                     max_files_per_trigger: int | None = None, starting_offsets: str = "earliest",
                      start_marker: str | None = None) -> DataFrame:
     """Replay a feed archive folder as a stream.
 
-    ``file_glob`` restricts the files read (for example one table file in a
-    folder of tables).  ``starting_offsets="latest"`` delivers only messages
-    added after the first start: the highest offset of every (topic,
-    partition) present at that moment is stored at ``start_marker`` (keep it
-    beside the query's checkpoint) and later starts reuse it, so a restart
-    neither skips nor repeats messages.
+    ``starting_offsets="latest"`` delivers only messages added after the first
+    start: the highest offset of every (topic, partition) present at that
+    moment is stored at ``start_marker`` (keep it beside the query's
+    checkpoint) and later starts reuse it, so a restart neither skips nor
+    repeats messages.
     """
     reader = spark.readStream.schema(FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
@@ -62,10 +58,7 @@ def read_feed_stream(spark: SparkSession, folder: str, topic: str | None = None,
     if not start_marker:
         raise ValueError("starting_offsets='latest' needs a start_marker path")
     if not path_exists(spark, start_marker):
-        archive = spark.read.schema(FEED)
-        if file_glob:
-            archive = archive.option("pathGlobFilter", file_glob)
-        batch = archive.parquet(folder)
+        batch = spark.read.schema(FEED).parquet(folder)
         if topic:
             batch = batch.where(F.col("topic") == F.lit(topic))
         (batch.groupBy("topic", "partition_no").agg(F.max("msg_offset").alias("start_offset"))

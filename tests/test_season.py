@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyarrow import parquet
 
 from crease.operators import forecast, season
@@ -155,3 +156,16 @@ def test_forecast_beats_the_mean_of_earlier_seasons(spark, data_root):
     mean = card.runs[card.season < card.season.max()].mean()
     assert len(found) == (card.season == card.season.max()).sum()
     assert ((found.runs - found.forecast_runs)**2).mean() < ((found.runs - mean)**2).mean()
+
+
+@pytest.mark.parametrize("last, settings, closed", [
+    (660, {}, [(0, "A", 5), (300, "A", 6), (300, "B", 2)]),  # the watermark reaches the end of the second window
+    (659, {}, [(0, "A", 5)]),  # one second short of it
+    (720, {"window": "10 minutes", "watermark": "2 minutes"}, [(0, "A", 11), (0, "B", 2)])])
+def test_closed_windows_follow_the_settings(spark, scratch, last, settings, closed):
+    balls = [("A", 4, 30), ("A", 1, 299), ("A", 6, 300), ("B", 2, 420), ("C", 3, last)]
+    feed(spark, *(("batting-balls", i, {"player_name": name, "runs": runs, "balls": 1, "timestamp": T0 + at})
+                  for i, (name, runs, at) in enumerate(balls))).write.parquet(f"{scratch}/feed_messages.parquet")
+    found = streams.configured_batting_stream(spark, scratch, **settings).selectExpr(
+        f"unix_timestamp(window_start) - {T0}", "player_name", "total_runs").collect()
+    assert sorted(map(tuple, found)) == closed
