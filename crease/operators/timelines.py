@@ -153,18 +153,24 @@ def duels(seconds: DataFrame, reach_seconds: int = REACH_SECONDS) -> DataFrame:
 
     A batter's ball belongs to the bowler who bowled nearest in time in the same
     match, at most ``reach_seconds`` before or after; of equally near ones to the
-    earlier, then to the first name.  The nearest bowler is worked out for each
-    second around a bowled ball, so no ball is paired with more than one.
+    earlier, then to the first name.  Bowled seconds are listed once for each
+    cell of time that they reach, so a ball looks for its bowler in one short
+    list, and no ball is paired with more than one.
     """
-    bowled = seconds.where("bowled > 0").groupBy("match_id", "event_time").agg(
-        F.min("player_name").alias("bowler"))
-    near = (bowled.withColumn("off", F.explode(F.sequence(F.lit(-reach_seconds), F.lit(reach_seconds))))
-            .groupBy("match_id", F.timestamp_seconds(F.unix_seconds("event_time") + F.col("off"))
-                     .alias("event_time"))
-            .agg(F.min(F.struct(F.abs("off").alias("apart"), F.col("event_time").alias("at"), "bowler"))
-                 .alias("nearest")))
-    return (seconds.where("balls > 0").join(near, ["match_id", "event_time"])
-            .groupBy(F.col("player_name").alias("batter"), F.col("nearest.bowler").alias("bowler"))
+    size, at = 4 * reach_seconds, F.unix_seconds("event_time")
+    reached = F.array(*(F.floor((F.col("at") + off) / size) for off in (-reach_seconds, reach_seconds)))
+    bowled = (seconds.where("bowled > 0").groupBy("match_id", at.alias("at"))
+              .agg(F.min("player_name").alias("bowler"))
+              .select("match_id", F.explode(F.array_distinct(reached)).alias("cell"), "at", "bowler")
+              .groupBy("match_id", "cell").agg(F.collect_list(F.struct("at", "bowler")).alias("balls_near")))
+    batted = seconds.where("balls > 0").select(
+        "match_id", F.floor(at / size).alias("cell"), at.alias("second"), "player_name", "runs", "balls")
+    nearest = F.array_min(F.transform("balls_near", lambda ball: F.struct(
+        F.abs(ball["at"] - F.col("second")).alias("apart"), ball["at"].alias("at"), ball["bowler"].alias("bowler"))))
+    return (batted.join(bowled, ["match_id", "cell"])
+            .select(F.col("player_name").alias("batter"), nearest.alias("nearest"), "runs", "balls")
+            .where(F.col("nearest.apart") <= reach_seconds)
+            .groupBy("batter", F.col("nearest.bowler").alias("bowler"))
             .agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls_faced")))
 
 

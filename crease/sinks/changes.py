@@ -40,7 +40,8 @@ def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], schem
     latest = spark.createDataFrame([], schema)
     if path_exists(spark, table_dir):
         stamped = StructType([*schema.fields, StructField(WRITTEN_AT, TimestampType())])
+        values = [name for name in schema.names if name not in keys]
         latest = (spark.read.schema(stamped).parquet(table_dir).groupBy(*keys)
-                  .agg(F.max_by(F.struct(*schema.names), WRITTEN_AT).alias("latest"))
-                  .select("latest.*"))
+                  .agg(F.max_by(F.struct(*values), WRITTEN_AT).alias("latest"))
+                  .select(*(F.col(name if name in keys else f"latest.{name}") for name in schema.names)))
     return upsert(spark.read.parquet(seed), latest, keys, check_keys=False) if seed else latest

@@ -90,6 +90,24 @@ def test_duels_go_to_the_nearest_bowler(feed):
     assert sorted(map(tuple, found)) == [("Ann", "Abe", 6, 1), ("Ann", "Bob", 5, 2)]
 
 
+def most_rows(plan) -> int:
+    """Rows that the largest step of a plan gave when it ran."""
+    name, metrics, children = plan.nodeName(), plan.metrics(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return most_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return most_rows(plan.plan())
+    own = metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else 0
+    return max([own, *(most_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_duels_do_not_multiply_bowled_balls(feed):
+    rows = [f(i, 50 * i) for i in range(200) for f in (bowled, ball)]
+    duels = timelines.duels(timelines.player_seconds(feed(rows)))
+    assert [r.balls_faced for r in duels.collect()] == [200]
+    assert 200 < most_rows(duels._jdf.queryExecution().executedPlan()) <= 2 * len(rows)
+
+
 def test_archive_holds_each_message_once(spark, scratch, feed):
     first, again = [ball(1, 0), ball(1, 0), score(1, 0, 1, 1)], [ball(1, 0), ball(2, 0)]
     for number, rows in enumerate((first, again)):
