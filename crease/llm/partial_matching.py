@@ -8,34 +8,40 @@ it has already ruled out are excluded there.
 
 Counting runs on Spark, and the counts stay there: contexts of up to ``SHORT``
 bytes are few enough for every task, and longer ones are worked on in groups
-that share their last bytes.  Each distinct gram is given its probability once;
-blocks of texts then join the grams and words that they hold.
+that share their last bytes.  Blocks of texts ask these groups for the probability of
+each distinct gram that they hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from crease.llm.storage import stored
-from crease.llm.textarrays import blocks, word_hashes
+from crease.llm.textarrays import blocks, list_array, word_hashes
 
 ORDER = 5
 #: Context bytes of the part of the model that every task holds.  There are at
 #: most 2**24 different grams of so many, and as many that share one byte more.
 SHORT = 2
-#: Distinct grams that one task works out, on average.
-TASK_GRAMS = 1_000_000
+#: Distinct grams and words that are worked on together, on average.
+TASK_GRAMS = 300_000
+#: Groups of grams and words for each block of texts that asks for them.
+BLOCK_GROUPS = 6
 #: Bytes of text that are scored together.
 BLOCK = 64 << 20
+#: Bytes of rows that a task takes from Spark at a time.
+BATCH = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64  # what a row counts besides its text
 #: Distinct keys that a counting task holds before it passes them on.
 _HELD = 3_000_000
@@ -54,10 +60,10 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     padded[np.arange(len(data)) + ORDER * (text + 1)] = _FOLD[data]
     firsts = offsets + np.arange(len(offsets))
     at = np.arange(firsts[-1]) + np.repeat(ORDER + (ORDER - 1) * np.arange(len(n)), n + 1)
-    value = padded[at]
+    value = padded.copy()
     for k in range(1, ORDER + 1):
-        value = value | padded[at - k] << np.uint64(8 * k)
-    return value, firsts
+        value[k:] |= padded[:-k] << np.uint64(8 * k)
+    return value[at], firsts
 
 
 def _gathered(texts: DataFrame) -> DataFrame:
@@ -201,23 +207,88 @@ def _sum_by_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[firsts])
 
 
-def _gram_values(counted: DataFrame) -> DataFrame:
-    """Log10 probability (``value``) of every gram ``key``, in a model of the
-    texts in which it stands ``n`` times; a gram may stand in none."""
-    short = counted.where("n > 0").groupBy(
-        F.col("key").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1)).alias("key")).agg(
+def _gram_sums(known: np.ndarray, value: np.ndarray, found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text's grams, all of which are known.
+
+    A gram leaves room for the number of its text, so that plain numbers are
+    sorted, which is much faster than sorting places.
+    """
+    n = len(firsts) - 1
+    bits = np.uint64(64 - 8 * (ORDER + 1))
+    assert n <= 1 << int(bits)
+    pairs = np.sort(found << bits | np.repeat(np.arange(n, dtype=np.uint64), np.diff(firsts)))
+    found = pairs >> bits
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    each = np.repeat(value[_find(known, found[first].view(np.int64))], np.diff(np.append(first, len(found))))
+    return np.bincount((pairs & np.uint64((1 << int(bits)) - 1)).astype(np.int64), each, n)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark hands rows to Python in batches of ``BATCH`` bytes: with
+    its usual ones, long texts take more memory than the model."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
+def _values(counts: DataFrame, asked: DataFrame, n_blocks: int) -> DataFrame:
+    """Values of the ``asked`` keys: ``keys`` and their ``values`` in lists, of
+    which a ``block`` and ``kind`` have several.  A gram's value is its log10
+    probability in a model of the counted ones, that of a counted word
+    log10(n + 1); other words have none.
+
+    Grams that share the shortest context outside ``SHORT`` are worked on
+    together.  Their counts come before what is asked, so a task holds the model
+    of one group and a batch of questions at a time.
+    """
+    low = F.lit((1 << 8 * (SHORT + 1)) - 1)
+    short = counts.where("kind = 0").groupBy(F.col("key").bitwiseAND(low).alias("key")).agg(
         F.sum("n").alias("n"))
-    short = counted.sparkSession.sparkContext.broadcast(byte_model(*_table(short), SHORT))
+    short = counts.sparkSession.sparkContext.broadcast(byte_model(*_table(short), SHORT))
 
-    def values(part: pa.Table) -> pa.Table:
-        keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
-        model = byte_model(keys[n > 0], n[n > 0], short=short.value)
-        return pa.table({"key": part["key"], "value": model(keys)})
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)]]
+        model = None
+        for batch in batches:
+            counted = batch["block"].null_count
+            if counted:
+                held.append([batch[c].slice(0, counted).to_numpy().copy() for c in ("kind", "key", "n")])
+            batch = batch.slice(counted)
+            if not len(batch):
+                continue
+            if model is None:
+                kind, key, n = (np.concatenate(x) for x in zip(*held))
+                held, gram = [], kind == 0
+                model = byte_model(key[gram].view(np.uint64), n[gram], short=short.value)
+                order = np.argsort(key[~gram])
+                words, gains = key[~gram][order], np.log10(n[~gram][order] + 1)
+            block, kind, key = (batch[c].to_numpy() for c in ("block", "kind", "key"))
+            cuts = [0, *(np.flatnonzero((np.diff(block) != 0) | (np.diff(kind) != 0)) + 1), len(key)]
+            found = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                own = np.sort(key[a:b])
+                if kind[a] == 0:
+                    found.append((own, model(own.view(np.uint64))))
+                else:
+                    at = _find(words, own)
+                    found.append((own[at >= 0], gains[at[at >= 0]]))
+            ends = np.cumsum([0, *(len(keys) for keys, _ in found)])
+            keys, value = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block[cuts[:-1]]), pa.array(kind[cuts[:-1]]), list_array(keys, ends, pa.int64()),
+                 list_array(value, ends, pa.float64())], ["block", "kind", "keys", "values"])
 
-    tasks = max(1, -(-counted.count() // TASK_GRAMS))
-    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
-    return (counted.select("key", "n", F.pmod(F.xxhash64(context), F.lit(tasks)).alias("task"))
-            .groupBy("task").applyInArrow(values, "key long, value double"))
+    # A block may ask for every key again, so the groups also grow in number with the blocks.
+    tasks = -(-counts.count() // TASK_GRAMS) + BLOCK_GROUPS * n_blocks
+    group = F.when(F.col("kind") == 0, F.shiftright("key", 8).bitwiseAND(low)).otherwise(F.col("key"))
+    return (counts.unionByName(asked, allowMissingColumns=True)
+            .withColumn("task", F.pmod(F.xxhash64("kind", group), F.lit(tasks)))
+            .repartition("task").sortWithinPartitions("task", F.asc_nulls_first("block"), "kind").groupBy("task")
+            .applyInArrow(values, "block long, kind int, keys array<long>, values array<double>"))
 
 
 def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
@@ -225,8 +296,8 @@ def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
     ``gain`` (the sum of their values) and ``score`` (that of its grams), from
     the values of its block.
 
-    A block's values come before its texts and in order, so a task holds the
-    keys and values of one block once, and a batch of its texts at a time.
+    A block's values come before its texts, so a task holds the keys and values
+    of one block once, and a batch of its texts at a time.
     """
     id_type = texts.schema["id"]
 
@@ -235,29 +306,33 @@ def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
         tables = None
         for batch in batches:
             kinds = batch["kind"].to_numpy()
-            first_text = int(np.searchsorted(kinds, _TEXT))
             for kind in (0, 1):
-                a, b = np.searchsorted(kinds[:first_text], [kind, kind + 1])
+                a, b = np.searchsorted(kinds, [kind, kind + 1])
                 if a < b:
-                    parts[kind].append([batch[c].slice(a, b - a).to_numpy().copy() for c in ("key", "value")])
-            batch = batch.slice(first_text)
+                    parts[kind].append([batch[c].slice(a, b - a).flatten().to_numpy().copy()
+                                        for c in ("keys", "values")])
+            batch = batch.slice(int(np.searchsorted(kinds, _TEXT)))
             if not len(batch):
                 continue
             if tables is None:
                 tables = []
                 while parts:
                     own = parts.pop(0) or [[np.zeros(0, np.int64), np.zeros(0)]]
-                    tables.append([np.concatenate(x) for x in zip(*own)])
+                    keys, value = (np.concatenate(x) for x in zip(*own))
+                    del own
+                    order = np.argsort(keys)
+                    tables.append((keys[order], value[order]))
+                    del keys, value, order
             out = []
             for data, offsets in blocks(batch["text"]):
-                sums = []
-                for (known, value), (found, firsts) in zip(
-                        tables, (grams(data, offsets), word_hashes(data, offsets))):
-                    distinct, place = np.unique(found.view(np.int64), return_inverse=True)
-                    at = _find(known, distinct)
-                    each = np.where(at >= 0, value[at] if len(value) else 0.0, 0.0)
-                    sums += [_sum_by_text(each[place], firsts), _sum_by_text((at >= 0)[place], firsts)]
-                out.append(np.stack([np.diff(firsts) + 1, sums[3], sums[2], sums[0]]))
+                total = _gram_sums(*tables[0], *grams(data, offsets))
+                found, firsts = word_hashes(data, offsets)
+                known, value = tables[1]
+                distinct, place = np.unique(found.view(np.int64), return_inverse=True)
+                at = _find(known, distinct)
+                each = np.where(at >= 0, value[at] if len(value) else 0.0, 0.0)
+                out.append(np.stack([np.diff(firsts) + 1, _sum_by_text((at >= 0)[place], firsts),
+                                     _sum_by_text(each[place], firsts), total]))
             n_tokens, n_known, gain, total = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)),
@@ -266,7 +341,7 @@ def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
     schema = StructType([id_type, StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                          StructField("gain", DoubleType()), StructField("score", DoubleType())])
     rows = values.unionByName(texts.withColumn("kind", F.lit(_TEXT)), allowMissingColumns=True)
-    return (rows.repartition("block").sortWithinPartitions("block", "kind", "key").groupBy("block")
+    return (rows.repartition("block").sortWithinPartitions("block", "kind").groupBy("block")
             .applyInArrow(score, schema))
 
 
@@ -290,22 +365,16 @@ def text_likelihood(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     The byte model has contexts of up to ``ORDER`` bytes.  What a task holds is
     bounded, and every word and byte is scored, however large the corpus.
     """
-    learned = _gathered(training.select(F.col(text_col).alias("text")))
-    counts = stored(_counts(learned.withColumn("block", F.lit(0).cast("long")))
-                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+    with _small_batches(docs.sparkSession):
+        learned = _gathered(training.select(F.col(text_col).alias("text")))
+        counts = stored(_counts(learned.withColumn("block", F.lit(0).cast("long")))
+                        .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+        texts = stored(_blocked(_gathered(docs.select(F.col(id_col).alias("id"),
+                                                      F.col(text_col).alias("text")))), "texts")
+        n_blocks = 1 + texts.select("block").distinct().count()
+        scored = stored(_scored(texts, _values(counts, _counts(texts).drop("n"), n_blocks)), "scores")
     ends = training.count()
-    words = counts.where("kind = 1")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = stored(_blocked(_gathered(docs.select(F.col(id_col).alias("id"),
-                                                  F.col(text_col).alias("text")))), "texts")
-    asked = stored(_counts(texts).drop("n"), "asked")
-    counted = stored(counts.where("kind = 0").select("key", "n").unionByName(
-        asked.where("kind = 0").select("key", F.lit(0).cast("long").alias("n"))).groupBy("key")
-        .agg(F.sum("n").alias("n")), "grams")
-    values = _gram_values(counted).withColumn("kind", F.lit(0)).unionByName(
-        words.select("key", F.log10(F.col("n") + 1).alias("value"), "kind"))
-    scored = _scored(texts, asked.join(values, ["kind", "key"])
-                     .select("block", "kind", "key", "value"))
+    total, distinct = counts.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, v = total + ends, distinct + (ends > 0)
     return scored.select(
         F.col("id").alias(id_col), "n_tokens",

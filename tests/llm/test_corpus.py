@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,17 @@ def test_likelihood_uses_whole_contexts_in_groups_and_blocks(spark, monkeypatch)
         i: round(float(model(grams([t])).sum()), 6) for i, t, _ in rows}
 
 
+def test_likelihood_takes_long_texts_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('words ', 2000) AS text")
+    with partial_matching._small_batches(spark):
+        sizes = docs.mapInArrow(lambda batches: (b.select(["id"]).slice(0, 1).set_column(0, "id", pa.array([b.nbytes]))
+                                                 for b in batches), "id long").collect()
+    assert len(sizes) > 5 and max(r.id for r in sizes) < 2 * partial_matching.BATCH
+    assert spark.conf.get(key) == before
+
+
 def test_likelihood_leaves_the_vocabulary_on_the_executors(spark, monkeypatch):
     fetched, table = [], partial_matching._table
     monkeypatch.setattr(partial_matching, "_table", lambda rows: fetched.append(rows.count()) or table(rows))
