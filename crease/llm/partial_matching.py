@@ -44,7 +44,11 @@ BATCH = 4 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64  # what a row counts besides its text
 #: Distinct keys that a counting task holds before it passes them on.
-_HELD = 3_000_000
+_HELD = 2_000_000
+#: Keys that it gathers before it adds them to those.
+_FRESH = 500_000
+#: Bytes of text whose grams are worked out at once, which takes many times their size.
+_RUN = 1 << 18
 _TEXT = 2  # kind of a row that holds a text; grams are 0, words 1
 _EDGE = 255  # no UTF-8 text holds this byte; it stands before and after a text
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -54,16 +58,18 @@ _FOLD[65:91] += 32
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of each text and its end: the byte with the ``ORDER``
     before it as one number, and where each text's begin."""
-    n = np.diff(offsets)
-    text = np.repeat(np.arange(len(n)), n)
-    padded = np.full(len(data) + ORDER * (len(n) + 1), _EDGE, np.uint64)
-    padded[np.arange(len(data)) + ORDER * (text + 1)] = _FOLD[data]
-    firsts = offsets + np.arange(len(offsets))
-    at = np.arange(firsts[-1]) + np.repeat(ORDER + (ORDER - 1) * np.arange(len(n)), n + 1)
-    value = padded.copy()
+    ends = offsets[1:] + ORDER * np.arange(1, len(offsets))
+    inside = np.ones(len(data) + ORDER * len(offsets), bool)
+    inside[:ORDER] = False
+    for k in range(ORDER):
+        inside[ends + k] = False
+    padded = np.full(len(inside), _EDGE, np.uint8)
+    padded[inside] = _FOLD[data]
+    inside[ends] = True
+    value = padded.astype(np.uint64)
     for k in range(1, ORDER + 1):
-        value[k:] |= padded[:-k] << np.uint64(8 * k)
-    return value[at], firsts
+        value[k:] |= np.left_shift(padded[:-k], 8 * k, dtype=np.uint64)
+    return value[inside], offsets + np.arange(len(offsets))
 
 
 def _gathered(texts: DataFrame) -> DataFrame:
@@ -90,50 +96,69 @@ def _blocked(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(number, StructType([*texts.schema, StructField("block", LongType())]))
 
 
+def _added(keys: np.ndarray, n: np.ndarray, more: np.ndarray, m: np.ndarray
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending ``keys`` and their counts ``n``, with the counts ``m`` of
+    ``more`` keys added.
+
+    Only the added ones are sorted, so this takes little memory besides the result.
+    """
+    order = np.argsort(more, kind="stable")
+    more, m = more[order], m[order]
+    first = np.flatnonzero(np.concatenate([[True], more[1:] != more[:-1]]))
+    more, m = more[first], np.add.reduceat(m, first)
+    at = _find(keys, more)
+    n[at[at >= 0]] += m[at >= 0]
+    more, m = more[at < 0], m[at < 0]
+    at = np.searchsorted(keys, more)
+    return np.insert(keys, at, more), np.insert(n, at, m)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``_counts`` for the texts of one task."""
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    held, fresh, block = [none, none], [[], []], 0
+
+    def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
+        if fresh[kind]:
+            more, m = (np.concatenate(x) for x in zip(*fresh[kind]))
+            fresh[kind] = []
+            held[kind] = _added(*held[kind], more, m)
+        return held[kind]
+
+    def rows(kind: int):
+        keys, n = merged(kind)
+        held[kind] = none
+        for a in range(0, len(keys), 100_000):
+            k = keys[a:a + 100_000]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(k), block)), pa.array(np.full(len(k), kind, np.int32)),
+                 pa.array(k.view(np.int64)), pa.array(n[a:a + 100_000])],
+                ["block", "kind", "key", "n"])
+
+    for batch in batches:
+        numbers = batch["block"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b and numbers[a] != block:
+                yield from rows(0)
+                yield from rows(1)
+                block = numbers[a]
+            for data, offsets in blocks(batch["text"].slice(a, b - a), _RUN):
+                for kind, keys in enumerate((grams(data, offsets)[0],
+                                             word_hashes(data, offsets)[0])):
+                    if len(keys):
+                        fresh[kind].append(np.unique(keys, return_counts=True))
+                    if sum(len(f[0]) for f in fresh[kind]) > _FRESH and len(merged(kind)[0]) > _HELD:
+                        yield from rows(kind)
+    yield from rows(0)
+    yield from rows(1)
+
+
 def _counts(texts: DataFrame) -> DataFrame:
     """``block``, ``kind`` (0: gram, 1: word), ``key`` and ``n``, how often the
     key stands in the ``text`` of the block.  A key may come in several rows."""
-    def count(batches):
-        held, block = [[], []], 0
-
-        def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate([h[i] for h in held[kind]]) for i in (0, 1))
-            order = np.argsort(keys)
-            keys, n = keys[order], n[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            held[kind] = [(keys[first], np.add.reduceat(n, first))]
-            return held[kind][0]
-
-        def rows(kind: int):
-            keys, n = merged(kind) if held[kind] else ([], [])
-            held[kind] = []
-            for a in range(0, len(keys), 100_000):
-                k = keys[a:a + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(k), block)), pa.array(np.full(len(k), kind, np.int32)),
-                     pa.array(k.view(np.int64)), pa.array(n[a:a + 100_000])],
-                    ["block", "kind", "key", "n"])
-
-        for batch in batches:
-            numbers = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a < b and numbers[a] != block:
-                    yield from rows(0)
-                    yield from rows(1)
-                    block = numbers[a]
-                for data, offsets in blocks(batch["text"].slice(a, b - a)):
-                    for kind, keys in enumerate((grams(data, offsets)[0],
-                                                 word_hashes(data, offsets)[0])):
-                        if len(keys):
-                            held[kind].append(np.unique(keys, return_counts=True))
-                        if sum(len(h[0]) for h in held[kind]) > _HELD and len(
-                                merged(kind)[0]) > _HELD // 3 * 2:
-                            yield from rows(kind)
-        yield from rows(0)
-        yield from rows(1)
-
-    return texts.select("text", "block").mapInArrow(count, "block long, kind int, key long, n long")
+    return texts.select("text", "block").mapInArrow(_count, "block long, kind int, key long, n long")
 
 
 @dataclass
@@ -321,10 +346,12 @@ def _scored(texts: DataFrame, values: DataFrame) -> DataFrame:
                     keys, value = (np.concatenate(x) for x in zip(*own))
                     del own
                     order = np.argsort(keys)
-                    tables.append((keys[order], value[order]))
+                    keys = keys[order]
+                    value = value[order]
+                    tables.append((keys, value))
                     del keys, value, order
             out = []
-            for data, offsets in blocks(batch["text"]):
+            for data, offsets in blocks(batch["text"], _RUN):
                 total = _gram_sums(*tables[0], *grams(data, offsets))
                 found, firsts = word_hashes(data, offsets)
                 known, value = tables[1]

@@ -52,8 +52,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up_to(_BASE), up_to(pow(_BASE, -1, 1 << 64))
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bytes, offsets) of successive runs of texts; null counts as empty."""
+def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, offsets) of successive runs of texts, of ``most`` bytes or one
+    text; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_binary())
@@ -64,7 +65,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
         last = min(max(last, first + 1), first + BLOCK_TEXTS, len(texts))
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -204,6 +205,21 @@ def test_likelihood_takes_long_texts_in_small_batches(spark):
     assert spark.conf.get(key) == before
 
 
+def test_likelihood_counts_many_different_grams_in_little_memory():
+    # Random letters, made up for the test: nearly every gram is new.
+    letters = np.random.default_rng(1).integers(97, 123, (12, 1 << 20), np.uint8)
+    batches = (pa.RecordBatch.from_arrays([pa.array([row.tobytes().decode()]), pa.array([0])], ["text", "block"])
+               for row in letters)
+    tracemalloc.start()
+    try:
+        n = sum(b["n"].to_numpy()[b["kind"].to_numpy() == 0].sum() for b in partial_matching._count(batches))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == letters.size + len(letters)
+    assert peak < 230 << 20
+
+
 def test_likelihood_leaves_the_vocabulary_on_the_executors(spark, monkeypatch):
     fetched, table = [], partial_matching._table
     monkeypatch.setattr(partial_matching, "_table", lambda rows: fetched.append(rows.count()) or table(rows))
