@@ -9,33 +9,43 @@ texts of no more than ``size`` shingles they are exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from crease.llm.sharding import range_index, splitters
 from crease.llm.textarrays import SHINGLE_BITS, blocks, list_array, shingle_sets
 
 SKETCH_SIZE = 256
 SHINGLE_WORDS = 5
-CELL_BYTES = 16 << 20
+#: Bytes of text in a range of ids, which comes to Python at once.
+CELL_BYTES = 4 << 20
 MOST_CELLS = 16_384
+#: Rows whose texts are compared at once.
+COMPARED_ROWS = 256
+
+
+def _smallest(texts: pa.Array, size: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of texts one after the other, and where each begins."""
+    found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for data, offsets in blocks(texts):
+        values, firsts = shingle_sets(data, offsets, words)
+        n = np.diff(firsts)
+        found.append(values[np.arange(len(values)) - np.repeat(firsts[:-1], n) < size])
+        sizes.append(np.minimum(n, size))
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
 
 
 def sketch(text: Column, size: int = SKETCH_SIZE, words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a text; that of a null or blank text is empty."""
     @F.arrow_udf("array<long>")
     def smallest(texts: pa.Array) -> pa.Array:
-        out = [pa.array([], pa.list_(pa.int64()))]
-        for data, offsets in blocks(texts):
-            values, firsts = shingle_sets(data, offsets, words)
-            sizes = np.diff(firsts)
-            keep = np.arange(len(values)) - np.repeat(firsts[:-1], sizes) < size
-            at = np.concatenate([[0], np.cumsum(np.minimum(sizes, size))])
-            out.append(list_array(values[keep], at, pa.int64()))
-        return pa.concat_arrays(out)
+        return list_array(*_smallest(texts, size, words), pa.int64())
 
     return smallest(text)
 
@@ -83,21 +93,59 @@ def encoded(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda x: F.lower(F.lpad(F.hex(x), 13, "0"))), "")
 
 
-def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+def _encoded(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """``encoded`` for sketches one after the other."""
+    digits = np.frombuffer(values.astype(">u8").tobytes().hex().encode(), np.uint8)
+    digits = np.ascontiguousarray(digits.reshape(-1, 16)[:, 3:])
+    return pa.StringArray.from_buffers(len(firsts) - 1, pa.py_buffer((firsts * 13).astype(np.int32)),
+                                       pa.py_buffer(digits))
+
+
+def _resemblances(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], size: int) -> np.ndarray:
+    """``resemblance`` for sketches one after the other."""
+    edges = np.arange(len(a[1]), dtype=np.uint64)
+    keyed = np.concatenate([np.repeat(edges[:-1] << np.uint64(SHINGLE_BITS), np.diff(firsts)) | values
+                            for values, firsts in (a, b)])
+    union, times = np.unique(keyed, return_counts=True)
+    row = (union >> np.uint64(SHINGLE_BITS)).astype(np.int64)
+    firsts = np.searchsorted(row, edges)
+    both = (times == 2) & (np.arange(len(union)) - firsts[row] < size)
+    sizes = np.minimum(np.diff(firsts), size)
+    return np.where(sizes == 0, 1.0, np.bincount(row[both], minlength=len(sizes)) / np.maximum(sizes, 1))
+
+
+def compared(rows: DataFrame, text: str, others: list[str], wanted: list[str] | None = None,
+             group: str | None = None) -> DataFrame:
     """``rows`` with ``<column>_fingerprint`` for every named text column and, for
-    each of ``others``, ``near_<column>``: how alike it is to ``text``."""
+    each of ``others``, ``near_<column>``: how alike it is to ``text``.
+
+    Only the columns in ``wanted`` are returned, if given.  Rows come to Python in
+    batches, which never hold rows of two ``group`` values: groups of a few
+    megabytes keep memory low.  Sketches are made and dropped for a few rows at a
+    time, as they can take more memory than the texts."""
     columns = [text, *others]
-    rows = rows.select("*", *(sketch(F.col(c)).alias(f"{c}_sketch") for c in columns))
-    own = F.col(f"{text}_sketch")
-    return rows.withColumns({
-        **{f"{c}_fingerprint": encoded(F.col(f"{c}_sketch")) for c in columns},
-        **{f"near_{c}": resemblance(own, F.col(f"{c}_sketch")) for c in others},
-    }).drop(*(f"{c}_sketch" for c in columns))
+    added = StructType([*(StructField(f"{c}_fingerprint", StringType()) for c in columns),
+                        *(StructField(f"near_{c}", DoubleType()) for c in others)])
+    schema = StructType([f for f in [*rows.schema, *added] if wanted is None or f.name in wanted])
+    names = schema.names
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), COMPARED_ROWS):
+                part = batch.slice(first, COMPARED_ROWS)
+                found = {c: _smallest(part[c], SKETCH_SIZE, SHINGLE_WORDS) for c in columns}
+                values = dict(zip(part.schema.names, part.columns))
+                values |= {f"{c}_fingerprint": _encoded(*found[c]) for c in columns if f"{c}_fingerprint" in names}
+                values |= {f"near_{c}": pa.array(_resemblances(found[text], found[c], SKETCH_SIZE)) for c in others}
+                yield pa.RecordBatch.from_arrays([values[name] for name in names], names)
+
+    return rows.groupBy(group).applyInArrow(compare, schema) if group else rows.mapInArrow(compare, schema)
 
 
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id and text of each row, with ``next_text``, the text of the row with
-    the next higher id; the last row is followed by the first.
+    the next higher id; the last row is followed by the first.  ``cell`` is the
+    row's range of ids.
 
     Rows are cut into ranges of about ``CELL_BYTES`` of text (more if there would
     be over ``MOST_CELLS`` of them), and the first row
@@ -124,4 +172,4 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .alias("at")).select("id", "text", "key", "at.*")
     order = W.partitionBy("cell").orderBy("again", "key", "text")
     return (both.withColumn("next_text", F.lead("text").over(order)).where(~F.col("again"))
-            .select("id", "text", "next_text"))
+            .select("id", "text", "next_text", "cell"))

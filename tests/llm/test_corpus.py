@@ -137,6 +137,21 @@ def test_compared_texts_match_their_shingle_sets(spark):
         assert (r.a_fingerprint == r.b_fingerprint) == (a == b)
 
 
+@pytest.mark.parametrize("group", [None, "part"])
+def test_compared_texts_match_their_sketches(spark, monkeypatch, group):
+    monkeypatch.setattr(fingerprints, "COMPARED_ROWS", 7)
+    long = " ".join(f"w{i}" for i in range(900))  # more shingles than a sketch holds
+    rows = [(i % 3, a[1], b[1]) for i, (a, b) in enumerate(zip(texts(), texts()[1:]))]
+    rows += [(None, long, long.replace("w4", "v4")), (1, long, long), (2, long, None), (2, None, "")]
+    rows = spark.createDataFrame(rows, "part int, a string, b string")
+    found = fingerprints.compared(rows, "a", ["b"], group=group)
+    a, b = fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))
+    expected = rows.select("*", fingerprints.encoded(a), fingerprints.encoded(b), fingerprints.resemblance(a, b))
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+    some = fingerprints.compared(rows, "a", ["b"], ["part", "near_b"], group)
+    assert Counter(map(tuple, some.collect())) == Counter((r.part, r.near_b) for r in found.collect())
+
+
 def test_packing_keeps_copies_apart_and_takes_the_tightest_bin():
     bins = packing.best_fit([60, 50, 40, 40], [0, 1, 0, 2], [0, 1, 2, 0], capacity=100)
     assert bins == [0, 1, 0, 1]
